@@ -29,13 +29,6 @@ def parsed_document(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
 
 
-def is_json_object(value: Column, doc: Column) -> Column:
-    """True when ``doc`` parsed and its top-level value is an object."""
-    return doc.isNotNull() & F.coalesce(
-        F.regexp_like(value_text(value), F.lit(r"^[ \t\r\n]*\{")), F.lit(False)
-    )
-
-
 def record_reject_reason(value: Column, doc: Column) -> Column:
     """Why a record is unusable, or null when its value is a JSON object."""
     return (
@@ -43,7 +36,8 @@ def record_reject_reason(value: Column, doc: Column) -> Column:
         .when(F.length(value) == 0, F.lit("value is empty"))
         .when(~F.is_valid_utf8(value_text(value)), F.lit("value is not valid UTF-8"))
         .when(doc.isNull(), F.lit("value is not valid JSON"))
-        .when(~is_json_object(value, doc), F.lit("JSON value is not an object"))
+        .when(~F.coalesce(F.regexp_like(value_text(value), F.lit(r"^[ \t\r\n]*\{")), F.lit(False)),
+              F.lit("JSON value is not an object"))
     )
 
 
@@ -57,8 +51,17 @@ def envelope_type(doc: Column) -> Column:
     return F.try_variant_get(doc, "$.type", "string")
 
 
-def _kind(element: Column, field: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(element, f"$.{field}", "variant"))
+# The trade fields as variants; a non-object element gives null, a missing field null.
+TRADE_STRUCT = "struct<p: variant, s: variant, t: variant, v: variant>"
+
+
+def trade_struct(element: Column) -> Column:
+    """A trade element's p, s, t, v as variants (null when the element is not an object).
+
+    Extracting the four fields once and checking their JSON kinds on these
+    small values keeps each element to one walk of its object.
+    """
+    return F.try_variant_get(element, "$", TRADE_STRUCT)
 
 
 def _is_number(kind: Column) -> Column:
@@ -69,41 +72,31 @@ def _colons(s: Column) -> Column:
     return F.length(s) - F.length(F.replace(s, F.lit(":"), F.lit("")))
 
 
-def trade_problem(element: Column) -> Column:
-    """Why a trade element is rejected, or null when it is accepted."""
-    s = F.try_variant_get(element, "$.s", "string")
+def trade_problem(trade: Column) -> Column:
+    """Why a trade (from ``trade_struct``) is rejected, or null when it is accepted."""
+    kind = {name: F.schema_of_variant(trade[name]) for name in ("p", "s", "t", "v")}
     return (
-        F.when(element.isNull(), F.lit("trade is null"))
-        .when(
-            ~F.coalesce(F.schema_of_variant(element).startswith("OBJECT"), F.lit(False)),
-            F.lit("trade is not a JSON object"),
-        )
-        .when(~_is_number(_kind(element, "p")), F.lit("price missing or not a JSON number"))
-        .when(~_is_number(_kind(element, "v")), F.lit("volume missing or not a JSON number"))
-        .when(
-            ~F.coalesce(_kind(element, "t") == INTEGER_KIND, F.lit(False)),
-            F.lit("time missing or not an integer"),
-        )
-        .when(
-            ~F.coalesce(_kind(element, "s") == "STRING", F.lit(False)),
-            F.lit("symbol missing or not a string"),
-        )
-        .when(_colons(s) > 1, F.lit("symbol has more than one colon"))
+        F.when(trade.isNull(), F.lit("trade is not a JSON object"))
+        .when(~_is_number(kind["p"]), F.lit("price missing or not a JSON number"))
+        .when(~_is_number(kind["v"]), F.lit("volume missing or not a JSON number"))
+        .when(~F.coalesce(kind["t"] == INTEGER_KIND, F.lit(False)), F.lit("time missing or not an integer"))
+        .when(~F.coalesce(kind["s"] == "STRING", F.lit(False)), F.lit("symbol missing or not a string"))
+        .when(_colons(F.try_variant_get(trade["s"], "$", "string")) > 1, F.lit("symbol has more than one colon"))
     )
 
 
 def is_accepted_trade(element: Column) -> Column:
-    """True when the trade element passes every check."""
-    return trade_problem(element).isNull()
+    """True when a raw trade element passes every check."""
+    return trade_problem(trade_struct(element)).isNull()
 
 
-def trade_fields(element: Column) -> dict[str, Column]:
-    """Typed trade fields of an accepted element; extra fields are dropped."""
+def trade_fields(trade: Column) -> dict[str, Column]:
+    """Typed fields of an accepted trade (from ``trade_struct``); extra fields are dropped."""
     return {
-        "p": F.try_variant_get(element, "$.p", "double"),
-        "s": F.try_variant_get(element, "$.s", "string"),
-        "t": F.try_variant_get(element, "$.t", "bigint"),
-        "v": F.try_variant_get(element, "$.v", "double"),
+        "p": F.try_variant_get(trade["p"], "$", "double"),
+        "s": F.try_variant_get(trade["s"], "$", "string"),
+        "t": F.try_variant_get(trade["t"], "$", "bigint"),
+        "v": F.try_variant_get(trade["v"], "$", "double"),
     }
 
 

@@ -48,16 +48,24 @@ def _objects(parsed: DataFrame) -> DataFrame:
 
 
 def trade_elements(parsed: DataFrame) -> DataFrame:
-    """One row per element of every ``data`` array, with its problem (null if accepted)."""
-    exploded = _objects(parsed).select(
+    """One row per element of every ``data`` array, with its fields and problem (null if accepted).
+
+    Records that are not JSON objects have no ``data`` array and so no rows.
+    The outer explode plus a position filter keeps the optimizer from adding
+    an inferred filter that would re-parse every record.
+    """
+    exploded = parsed.select(
         "topic",
         "partition",
         "offset",
         "timestamp",
         "type",
-        F.posexplode("elements").alias("pos", "element"),
+        F.posexplode_outer("elements").alias("pos", "element"),
+    ).where(F.col("pos").isNotNull())
+    trades = exploded.select(
+        "topic", "partition", "offset", "timestamp", "type", "pos", E.trade_struct(F.col("element")).alias("trade")
     )
-    return exploded.withColumn("problem", E.trade_problem(F.col("element")))
+    return trades.withColumn("problem", E.trade_problem(F.col("trade")))
 
 
 def accepted_trades(parsed: DataFrame) -> DataFrame:
@@ -66,7 +74,7 @@ def accepted_trades(parsed: DataFrame) -> DataFrame:
     Columns: timestamp, topic, partition, offset, pos, type, p, s, t, v.
     """
     elements = trade_elements(parsed).where(F.col("problem").isNull())
-    fields = E.trade_fields(F.col("element"))
+    fields = E.trade_fields(F.col("trade"))
     return elements.select(
         "timestamp",
         "topic",
@@ -139,7 +147,7 @@ def encode_envelopes(parsed: DataFrame) -> DataFrame:
     """
 
     def as_trade(element):
-        fields = E.trade_fields(element)
+        fields = E.trade_fields(E.trade_struct(element))
         return F.struct(*[fields[name].alias(name) for name in ("p", "s", "t", "v")])
 
     kept = F.transform(F.filter("elements", E.is_accepted_trade), as_trade)

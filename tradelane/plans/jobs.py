@@ -14,7 +14,7 @@ from tradelane.plans import batch_jobs, feed_jobs, serving
 from tradelane.schemas import DAILY_RANGE, HOURLY_VOLUME, MASTER_COLUMNS
 from tradelane.session import new_work_dir
 from tradelane.sources import connectors, storage
-from tradelane.sources.feed import read_feed_stream, read_table
+from tradelane.sources.feed import read_feed_stream, read_feed_table, read_table
 from tradelane.streaming import feed_stream, price_tracker
 
 FEED_FILE = "feed_messages.parquet"
@@ -73,7 +73,7 @@ def incremental_daily_range(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "daily-range") + "/daily_range_by_exchange"
     batch_jobs.store_daily_range(spark, read_table(spark, folder, "trade_master"), path)
     new_rows = batch_jobs.master_rows(
-        envelopes.accepted_trades(envelopes.parse_records(read_table(spark, folder, "feed_messages")))
+        envelopes.accepted_trades(envelopes.parse_records(read_feed_table(spark, folder)))
     )
     return batch_jobs.refresh_daily_range(spark, path, new_rows).to(DAILY_RANGE)
 
@@ -94,13 +94,13 @@ def catalog_table(spark: SparkSession, folder: str, database: str = "tradelane_r
 def feed_relay(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid feed message fanned out to the speed and batch topic folders."""
     out = new_work_dir(spark, "relay")
-    return feed_jobs.relay_feed(spark, read_table(spark, folder, "feed_messages"), out)
+    return feed_jobs.relay_feed(spark, read_feed_table(spark, folder), out)
 
 
 def resumable_drain(spark: SparkSession, folder: str, cap: int = 5000) -> DataFrame:
     """The feed drained in runs of at most ``cap`` counted envelopes, with each trade's run."""
     work = new_work_dir(spark, "drain")
-    return feed_jobs.drain_runs(spark, read_table(spark, folder, "feed_messages"), f"{work}/out", f"{work}/state", cap)
+    return feed_jobs.drain_runs(spark, read_feed_table(spark, folder), f"{work}/out", f"{work}/state", cap)
 
 
 def stream_trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +137,7 @@ def stream_price_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def console_preview(spark: SparkSession, folder: str, rows: int = 20) -> DataFrame:
     """Print parsed trades and the hourly view for people watching a run; returns the view."""
-    trades = envelopes.flatten_trades(read_table(spark, folder, "feed_messages"))
+    trades = envelopes.flatten_trades(read_feed_table(spark, folder))
     hourly = views.hourly_volume(read_table(spark, folder, "trade_master"))
     trades.show(rows, truncate=False)
     hourly.orderBy("date", "hour", "s").show(rows, truncate=False)
@@ -203,6 +203,6 @@ def speed_layer_into(spark: SparkSession, folder: str, live_table: str) -> DataF
 
 def price_change_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Tracked price changes of the folder's feed, with their arrival keys."""
-    trades = envelopes.accepted_trades(envelopes.parse_records(read_table(spark, folder, "feed_messages")))
+    trades = envelopes.accepted_trades(envelopes.parse_records(read_feed_table(spark, folder)))
     return ticks.price_changes(trades)
 

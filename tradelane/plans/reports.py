@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from tradelane.functions.symbols import SUBSCRIBED_SYMBOLS, TRACKED_SYMBOLS, in_symbols
 from tradelane.operators import envelopes, feed_health, history, ticks, views
 from tradelane.schemas import TRADE_COLUMNS
-from tradelane.sources.feed import read_table
+from tradelane.sources.feed import read_feed_table, read_table
 
 
 def _parsed_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return envelopes.parse_records(read_table(spark, folder, "feed_messages"))
+    return envelopes.parse_records(read_feed_table(spark, folder))
 
 
 def _trades(spark: SparkSession, folder: str) -> DataFrame:

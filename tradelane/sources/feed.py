@@ -19,9 +19,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores over all cores.
+
+    JSON validation is the costly per-record step. A large feed already scans
+    as thousands of splits and is left alone; a few large row groups would
+    otherwise be parsed by a few tasks while the other cores idle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Feed records landed as Parquet (a file or a folder of files)."""
-    return spark.read.schema(FEED_RECORD).parquet(path)
+    """Feed records landed as Parquet (a file or a folder of files), spread over the cores."""
+    return spread_small_scan(spark, spark.read.schema(FEED_RECORD).parquet(path))
+
+
+def read_feed_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``feed_messages`` table of a folder, spread over the cores."""
+    return spread_small_scan(spark, read_table(spark, folder, "feed_messages"))
 
 
 def read_feed_stream(
