@@ -204,3 +204,81 @@ def normalize_pairs(master: DataFrame) -> DataFrame:
         F.col("crypto_pair")
     )
     return master.select("p", "exchange", pair.alias("crypto_pair"), "t", "v")
+
+
+# --- DuckDB statements of the views, over the master registered as ``trade_master`` ----------
+
+# Trade time rounded to the nearest second (ties to even) as a UTC timestamp.
+ROUNDED_TRADE_TIME_SQL = """
+make_timestamp((t // 1000 + CASE WHEN t % 1000 > 500 OR (t % 1000 = 500 AND (t // 1000) % 2 = 1)
+                                 THEN 1 ELSE 0 END) * 1000000)
+"""
+
+HOURLY_VOLUME_SQL = f"""
+SELECT CAST(ts AS DATE) AS date, CAST(hour(ts) AS INTEGER) AS hour, exchange AS s, SUM(v) AS sum_v
+FROM (SELECT {ROUNDED_TRADE_TIME_SQL} AS ts, exchange, v FROM trade_master)
+GROUP BY ALL
+"""
+
+HOURLY_VOLUME_NEW_YORK_SQL = f"""
+SELECT CAST(ts AS DATE) AS date, CAST(hour(ts) AS INTEGER) AS hour, exchange AS s, SUM(v) AS sum_v
+FROM (SELECT timezone('America/New_York', timezone('UTC', {ROUNDED_TRADE_TIME_SQL})) AS ts, exchange, v
+      FROM trade_master)
+GROUP BY ALL
+"""
+
+PAIR_MEANS_SQL = """
+SELECT AVG(p) AS p,
+       make_timestamp(CAST((SUM(CAST(t AS HUGEINT)) * 1000) // COUNT(t) AS BIGINT)) AS t,
+       AVG(v) AS v,
+       COALESCE(crypto_pair, 'None') AS crypto_pair
+FROM trade_master
+WHERE COALESCE(crypto_pair, 'None') <> '1'
+GROUP BY COALESCE(crypto_pair, 'None')
+"""
+
+DAILY_RANGE_BY_EXCHANGE_SQL = f"""
+SELECT CAST({ROUNDED_TRADE_TIME_SQL} AS DATE) AS date, exchange AS s, MAX(p) AS max_price, MIN(p) AS min_price
+FROM trade_master GROUP BY ALL
+"""
+
+DAILY_RANGE_BY_PAIR_SQL = f"""
+SELECT CAST({ROUNDED_TRADE_TIME_SQL} AS DATE) AS date, COALESCE(crypto_pair, 'None') AS s,
+       MAX(p) AS max_price, MIN(p) AS min_price
+FROM trade_master GROUP BY ALL
+"""
+
+VOLUME_PROFILE_SQL = f"""
+SELECT s, hour, SUM(sum_v) AS sum_v FROM ({HOURLY_VOLUME_SQL})
+WHERE s IS NOT NULL AND s <> 'IC MARKETS'
+GROUP BY ALL
+"""
+
+TRADE_SIZE_BY_PAIR_SQL = f"""
+SELECT crypto_pair, SUM(v) AS v FROM ({PAIR_MEANS_SQL})
+WHERE crypto_pair IS DISTINCT FROM 'None'
+GROUP BY ALL
+"""
+
+TIME_COVERAGE_SQL = f"""
+SELECT CAST({ROUNDED_TRADE_TIME_SQL} AS DATE) AS date, exchange AS s, COUNT(*) AS trades, SUM(v) AS sum_v,
+       MIN(t) AS first_t, MAX(t) AS last_t
+FROM trade_master GROUP BY ALL
+"""
+
+DUPLICATE_PROFILE_SQL = """
+SELECT exchange, COALESCE(crypto_pair, 'None') AS pair_label, SUM(copies) AS rows, COUNT(*) AS distinct_rows,
+       SUM(copies) - COUNT(*) AS repeated_rows
+FROM (SELECT p, exchange, crypto_pair, t, v, COUNT(*) AS copies FROM trade_master GROUP BY ALL)
+GROUP BY ALL
+"""
+
+SAME_TIME_PRICE_CONFLICTS_SQL = """
+SELECT exchange, crypto_pair, t, COUNT(*) AS n_rows, COUNT(DISTINCT p) AS n_prices, MIN(p) AS min_p, MAX(p) AS max_p
+FROM trade_master GROUP BY ALL HAVING COUNT(DISTINCT p) >= 2
+"""
+
+NORMALIZED_PAIRS_SQL = """
+SELECT p, exchange, CASE WHEN crypto_pair = 'None' THEN NULL ELSE crypto_pair END AS crypto_pair, t, v
+FROM trade_master
+"""
