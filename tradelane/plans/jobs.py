@@ -206,3 +206,21 @@ def price_change_rows(spark: SparkSession, folder: str) -> DataFrame:
     trades = envelopes.accepted_trades(envelopes.parse_records(read_feed_table(spark, folder)))
     return ticks.price_changes(trades)
 
+
+
+# DuckDB statements of what the storage round trips return, over the given tables.
+MASTER_ROWS_SQL = "SELECT p, exchange, crypto_pair, t, v FROM trade_master"
+
+MASTER_BY_DATE_SQL = """
+SELECT p, exchange, crypto_pair, t, v,
+       CAST(make_timestamp((t // 1000 + CASE WHEN t % 1000 > 500 OR (t % 1000 = 500 AND (t // 1000) % 2 = 1)
+                                            THEN 1 ELSE 0 END) * 1000000) AS DATE) AS date
+FROM trade_master
+"""
+
+NATION_SQL = "SELECT n_nationkey, n_name, n_regionkey FROM nation"
+
+MASTER_SCHEMA_SQL = """
+SELECT * FROM (VALUES ('p', 'double', 0), ('exchange', 'string', 1), ('crypto_pair', 'string', 2),
+                      ('t', 'bigint', 3), ('v', 'double', 4)) AS c(col_name, data_type, position)
+"""
