@@ -122,6 +122,12 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     return records.unionByName(trades)
 
 
+def accepted_structs(elements):
+    """The accepted trades of a ``data`` array, in order, each cast once to its field struct."""
+    structs = F.transform(elements, E.trade_struct)
+    return F.filter(structs, lambda trade: E.trade_problem(trade).isNull())
+
+
 def envelope_counts(parsed: DataFrame) -> DataFrame:
     """Per JSON-object record: the elements it carries and how many are accepted.
 
@@ -129,7 +135,7 @@ def envelope_counts(parsed: DataFrame) -> DataFrame:
     """
     objects = _objects(parsed)
     n_elements = F.coalesce(F.size("elements"), F.lit(0))
-    n_accepted = F.coalesce(F.size(F.filter("elements", E.is_accepted_trade)), F.lit(0))
+    n_accepted = F.coalesce(F.size(accepted_structs(F.col("elements"))), F.lit(0))
     return objects.select(
         "partition",
         "offset",
@@ -144,18 +150,19 @@ def encode_envelopes(parsed: DataFrame) -> DataFrame:
 
     One row per record with at least one accepted trade: partition, offset,
     value (JSON text with ``data`` = [{p, s, t, v}, ...] in array order and ``type``).
+    Trades are validated in the code-generated explode and regrouped per
+    record; a group is one envelope, so no group is large.
     """
-
-    def as_trade(element):
-        fields = E.trade_fields(E.trade_struct(element))
-        return F.struct(*[fields[name].alias(name) for name in ("p", "s", "t", "v")])
-
-    kept = F.transform(F.filter("elements", E.is_accepted_trade), as_trade)
-    envelopes = _objects(parsed).select("partition", "offset", "type", kept.alias("data"))
-    return envelopes.where(F.size("data") > 0).select(
+    trades = accepted_trades(parsed)
+    grouped = trades.groupBy("partition", "offset").agg(
+        F.first("type").alias("type"),
+        F.sort_array(F.collect_list(F.struct("pos", "p", "s", "t", "v"))).alias("items"),
+    )
+    data = F.transform("items", lambda item: F.struct(*[item[name].alias(name) for name in ("p", "s", "t", "v")]))
+    return grouped.select(
         "partition",
         "offset",
-        F.to_json(F.struct("data", "type"), {"ignoreNullFields": "false"}).alias("value"),
+        F.to_json(F.struct(data.alias("data"), "type"), {"ignoreNullFields": "false"}).alias("value"),
     )
 
 

@@ -27,9 +27,8 @@ from tradelane.functions.timecols import (
     rounded_epoch_seconds,
     utc_date_of_millis,
 )
-from tradelane.functions.envelope import is_accepted_trade
 from tradelane.operators import ordered
-from tradelane.operators.envelopes import RECORD_ORDER, counted_envelopes
+from tradelane.operators.envelopes import RECORD_ORDER, accepted_structs, counted_envelopes
 
 # Offsets per chunk when walking a topic partition in offset order.
 OFFSET_CHUNK = 1_000_000
@@ -113,7 +112,7 @@ def duplicate_envelopes(parsed: DataFrame, chunk_seconds: int = ordered.DEFAULT_
     seen more than once are numbered, with chunked windows so that one
     envelope re-sent a huge number of times still spreads over many tasks.
     """
-    has_trades = F.size(F.filter("elements", is_accepted_trade)) > 0
+    has_trades = F.size(accepted_structs(F.col("elements"))) > 0
     records = parsed.where(F.col("reject_reason").isNull() & F.coalesce(has_trades, F.lit(False))).select(
         "timestamp", "partition", "offset", "value"
     )

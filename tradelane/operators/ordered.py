@@ -6,10 +6,13 @@ each key into *chunks* of its ordering (for example one hour of arrival time):
 
 1. the window runs per ``(key, chunk)``, so a hot key spreads over many tasks;
 2. a small per-``(key, chunk)`` table carries what a chunk needs from the
-   chunks before it (the last row, a running maximum, a row count);
+   chunks before it (the last row, a running maximum, a row count). It is a
+   grouped aggregate, so each input partition sends at most one row per
+   ``(key, chunk)`` through the shuffle;
 3. the carry is joined back on ``(key, chunk)``. The big side is already
    hash-partitioned on those columns by the window, so it is not shuffled again,
-   and adaptive execution may broadcast the carry table when it is small.
+   and adaptive execution broadcasts the carry table when its measured size is
+   small (its size grows with keys x chunks, not with trades).
 
 The chunk column must be non-decreasing in the ordering within a key, which
 holds for any floor of the leading order column.
@@ -65,14 +68,13 @@ def previous_row(
         *[F.lag(v).over(w).alias(f"__lag_{v}") for v in values],
         F.lag(F.lit(1)).over(w).isNull().alias("__first_in_chunk"),
     )
-    # Aggregating the windowed frame lets both branches share one shuffle.
-    tails = lagged.groupBy(*part).agg(
-        F.max_by(F.struct(*values), F.struct(*order)).alias("__tail")
-    )
+    # Each chunk's last row, aggregated partially on the map side: the shuffle
+    # carries at most one row per (key, chunk) from each input partition.
+    tails = df.groupBy(*part).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("__tail"))
     by_chunk = (Window.partitionBy(*keys) if keys else Window).orderBy(chunk)
     carry = tails.select(*part, F.lag("__tail").over(by_chunk).alias("__carry"))
     joined = _join_on(lagged, carry, part)
-    out = joined.select(
+    return joined.select(
         *df.columns,
         *[
             F.when(F.col("__first_in_chunk"), F.col("__carry")[v])
@@ -81,7 +83,6 @@ def previous_row(
             for v in values
         ],
     )
-    return out
 
 
 def prior_max(
@@ -97,7 +98,7 @@ def prior_max(
     part = keys + [chunk]
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     inner = df.select("*", F.max(value).over(w).alias("__inner_max"))
-    chunk_max = inner.groupBy(*part).agg(F.max(value).alias("__chunk_max"))
+    chunk_max = df.groupBy(*part).agg(F.max(value).alias("__chunk_max"))
     before = (
         (Window.partitionBy(*keys) if keys else Window)
         .orderBy(chunk)
@@ -105,9 +106,7 @@ def prior_max(
     )
     carry = chunk_max.select(*part, F.max("__chunk_max").over(before).alias("__carry_max"))
     joined = _join_on(inner, carry, part)
-    return joined.select(
-        *df.columns, F.greatest("__inner_max", "__carry_max").alias(name)
-    )
+    return joined.select(*df.columns, F.greatest("__inner_max", "__carry_max").alias(name))
 
 
 def row_index(
@@ -122,7 +121,7 @@ def row_index(
     part = keys + [chunk]
     w = Window.partitionBy(*part).orderBy(*order)
     inner = df.select("*", (F.row_number().over(w) - 1).cast("long").alias("__inner_idx"))
-    counts = inner.groupBy(*part).agg(F.count(F.lit(1)).alias("__n"))
+    counts = df.groupBy(*part).agg(F.count(F.lit(1)).alias("__n"))
     before = (
         (Window.partitionBy(*keys) if keys else Window)
         .orderBy(chunk)
@@ -132,6 +131,4 @@ def row_index(
         *part, F.coalesce(F.sum("__n").over(before), F.lit(0)).cast("long").alias("__carry_n")
     )
     joined = _join_on(inner, carry, part)
-    return joined.select(
-        *df.columns, (F.col("__inner_idx") + F.col("__carry_n")).alias(name)
-    )
+    return joined.select(*df.columns, (F.col("__inner_idx") + F.col("__carry_n")).alias(name))

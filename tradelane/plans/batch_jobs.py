@@ -22,6 +22,7 @@ from tradelane.functions.symbols import exchange_of, pair_of
 from tradelane.operators import envelopes, views
 from tradelane.schemas import DAILY_RANGE, HOURLY_VOLUME, MASTER, MASTER_COLUMNS, PAIR_MEANS
 from tradelane.sources import storage
+from tradelane.sources.feed import spread_small_scan
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +53,7 @@ def ingest_records(
     spark: SparkSession, records: DataFrame, master_table: str, quarantine_table: str, batch_tag: str
 ) -> None:
     """Validate one batch of feed records; write master rows and quarantine rows under ``batch_tag``."""
-    parsed = envelopes.parse_records(records).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = envelopes.parse_records(spread_small_scan(spark, records)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         storage.write_table_batch(spark, master_rows(envelopes.accepted_trades(parsed)), master_table, batch_tag)
         storage.write_table_batch(spark, envelopes.quarantine(parsed), quarantine_table, batch_tag)

@@ -81,15 +81,14 @@ def drain_runs(
 
     Counted envelopes are numbered once in arrival order and the numbering is
     saved under ``state_dir``. Run ``n`` (from 1) writes the accepted trades of
-    envelopes ``cap*(n-1) .. cap*n-1`` to ``<out_dir>/run_no=<n>`` and then
-    appends ``n`` to the commit log. A restart reads the log and continues
-    with the next run; a run that failed before its commit is rewritten in
-    full. ``max_runs`` stops early (the next call resumes). Returns all
+    envelopes ``cap*(n-1) .. cap*n-1`` to ``<out_dir>/run_no=<n>``; the write
+    job's commit marker records the run as done. A restart skips committed
+    runs and continues with the next; a run that failed before its commit is
+    rewritten in full. ``max_runs`` stops early (the next call resumes). Returns all
     drained trades with their run number.
     """
     plan_path = f"{state_dir}/numbered"
-    log_path = f"{state_dir}/commits"
-    if not _exists(spark, plan_path):
+    if not _exists(spark, f"{plan_path}/_SUCCESS"):
         parsed = envelopes.parse_records(feed)
         numbered = feed_health.ingest_batches(parsed, batch_size=cap).select(
             "partition", "offset", (F.col("batch_no") + 1).alias("run_no")
@@ -100,16 +99,17 @@ def drain_runs(
         ).partitionBy("run_no").parquet(plan_path)
     plan = spark.read.parquet(plan_path)
     last_run = plan.agg(F.max("run_no")).first()[0] or 0
-    done = spark.read.parquet(log_path).agg(F.max("run_no")).first()[0] if _exists(spark, log_path) else 0
-    done = done or 0
     runs = 0
-    for run_no in range(done + 1, last_run + 1):
+    for run_no in range(1, last_run + 1):
+        # A run is committed when its write job committed (Spark's _SUCCESS marker).
+        if _exists(spark, f"{out_dir}/run_no={run_no}/_SUCCESS"):
+            continue
         if max_runs is not None and runs >= max_runs:
             break
         rows = plan.where(F.col("run_no") == run_no).drop("run_no")
         rows.write.mode("overwrite").parquet(f"{out_dir}/run_no={run_no}")
-        spark.createDataFrame([(run_no,)], "run_no bigint").write.mode("append").parquet(log_path)
         runs += 1
+        log.info("drain run %d committed", run_no)
     if not _exists(spark, out_dir):
         return plan.limit(0).select("partition", "offset", "pos", "p", "s", "t", "v", "run_no")
     drained = spark.read.parquet(out_dir)

@@ -27,7 +27,8 @@ def unique_name(prefix: str) -> str:
 
 def feed_as_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The folder's landed feed records followed as a stream from the first record."""
-    return read_feed_stream(spark, folder, FEED_FILE, max_files_per_trigger)
+    cores = spark.sparkContext.defaultParallelism
+    return read_feed_stream(spark, folder, FEED_FILE, max_files_per_trigger, spread_to=cores)
 
 
 def rebuild_views(spark: SparkSession, folder: str) -> DataFrame:

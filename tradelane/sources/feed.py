@@ -47,17 +47,21 @@ def read_feed_stream(
     folder: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    spread_to: int | None = None,
 ) -> DataFrame:
     """Follow a folder of landed feed record files as an unbounded stream.
 
-    Files are taken oldest first; ``max_files_per_trigger`` bounds each micro-batch.
+    Files are taken oldest first; ``max_files_per_trigger`` bounds each
+    micro-batch. ``spread_to`` deals each micro-batch's records over that many
+    tasks before parsing, for feeds landed as few large files.
     """
     reader = spark.readStream.schema(FEED_RECORD).option("latestFirst", "false")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    return stream.repartition(spread_to) if spread_to else stream
 
 
 def read_kafka_feed(
@@ -65,8 +69,13 @@ def read_kafka_feed(
     bootstrap_servers: str,
     topic: str,
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """Follow a Kafka topic from its earliest offsets (needs the Kafka connector on the classpath)."""
+    """Follow a Kafka topic from its earliest offsets (needs the Kafka connector on the classpath).
+
+    ``min_partitions`` splits each topic partition's offset range over more
+    tasks, so a topic with few partitions is still parsed in parallel.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -74,6 +83,8 @@ def read_kafka_feed(
         .option("startingOffsets", "earliest")
         .option("failOnDataLoss", "false")
     )
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load()
