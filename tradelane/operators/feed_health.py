@@ -108,27 +108,34 @@ def partition_gaps(feed: DataFrame, offset_chunk: int = OFFSET_CHUNK) -> DataFra
 def duplicate_envelopes(parsed: DataFrame, chunk_seconds: int = ordered.DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Records carrying trades whose value bytes repeat an earlier record's.
 
-    Copies are first counted per value with a partial aggregate; only values
-    seen more than once are numbered, with chunked windows so that one
-    envelope re-sent a huge number of times still spreads over many tasks.
+    A value is identified by its SHA-256 digest and length, so the shuffles
+    move 40-byte keys instead of whole envelopes. Copies are first counted per
+    value with a partial aggregate; only values seen more than once are
+    numbered, with chunked windows so that one envelope re-sent a huge number
+    of times still spreads over many tasks.
     """
     has_trades = F.size(accepted_structs(F.col("elements"))) > 0
     records = parsed.where(F.col("reject_reason").isNull() & F.coalesce(has_trades, F.lit(False))).select(
-        "timestamp", "partition", "offset", "value"
+        "timestamp",
+        "partition",
+        "offset",
+        F.sha2(F.col("value"), 256).alias("digest"),
+        F.length("value").alias("size"),
     )
-    first = records.groupBy("value").agg(
+    identity = ["digest", "size"]
+    first = records.groupBy(*identity).agg(
         F.count(F.lit(1)).alias("__copies"),
         F.min(F.struct(*RECORD_ORDER)).alias("__first"),
     )
     repeated = first.where(F.col("__copies") > 1).select(
-        "value",
+        *identity,
         F.col("__first.partition").alias("first_partition"),
         F.col("__first.offset").alias("first_offset"),
     )
-    copies = records.join(repeated, "value", "inner").withColumn(
+    copies = records.join(repeated, identity, "inner").withColumn(
         "__chunk", ordered.time_chunk(F.col("timestamp"), chunk_seconds)
     )
-    numbered = ordered.row_index(copies, ["value"], "__chunk", RECORD_ORDER, "copy_no")
+    numbered = ordered.row_index(copies, identity, "__chunk", RECORD_ORDER, "copy_no")
     return numbered.where(F.col("copy_no") > 0).select(
         "partition", "offset", "first_partition", "first_offset", "copy_no"
     )
