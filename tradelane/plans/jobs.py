@@ -138,9 +138,9 @@ def stream_price_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def console_preview(spark: SparkSession, folder: str, rows: int = 20) -> DataFrame:
     """Print parsed trades and the hourly view for people watching a run; returns the view."""
-    trades = envelopes.flatten_trades(read_feed_table(spark, folder))
+    stream = envelopes.flatten_trades(feed_as_stream(spark, folder))
+    feed_stream.console_preview_stream(stream, new_work_dir(spark, "preview") + "/checkpoint", rows)
     hourly = views.hourly_volume(read_table(spark, folder, "trade_master"))
-    trades.show(rows, truncate=False)
     hourly.orderBy("date", "hour", "s").show(rows, truncate=False)
     return hourly
 
