@@ -86,7 +86,8 @@ def load_new_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_table(spark: SparkSession, folder: str, database: str = "tradelane_ref", table: str = "nation") -> DataFrame:
     """The nation table saved under a database in the catalog and read back by name."""
-    saved = connectors.save_catalog_table(spark, read_table(spark, folder, "nation"), database, table)
+    nation = read_table(spark, folder, "nation")
+    saved = connectors.save_catalog_table(spark, nation, database, table, new_work_dir(spark, "catalog"))
     if database not in connectors.list_databases(spark):
         raise RuntimeError(f"database {database} is missing from the catalog")
     return saved
