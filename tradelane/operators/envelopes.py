@@ -128,6 +128,13 @@ def accepted_structs(elements):
     return F.filter(structs, lambda trade: E.trade_problem(trade).isNull())
 
 
+def has_accepted_trade(elements):
+    """True when a ``data`` array holds at least one accepted trade (stops at the first)."""
+    return F.coalesce(
+        F.exists(elements, lambda element: E.trade_problem(E.trade_struct(element)).isNull()), F.lit(False)
+    )
+
+
 def envelope_counts(parsed: DataFrame) -> DataFrame:
     """Per JSON-object record: the elements it carries and how many are accepted.
 

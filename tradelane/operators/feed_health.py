@@ -28,7 +28,7 @@ from tradelane.functions.timecols import (
     utc_date_of_millis,
 )
 from tradelane.operators import ordered
-from tradelane.operators.envelopes import RECORD_ORDER, accepted_structs, counted_envelopes
+from tradelane.operators.envelopes import RECORD_ORDER, counted_envelopes, has_accepted_trade
 
 # Offsets per chunk when walking a topic partition in offset order.
 OFFSET_CHUNK = 1_000_000
@@ -114,8 +114,8 @@ def duplicate_envelopes(parsed: DataFrame, chunk_seconds: int = ordered.DEFAULT_
     numbered, with chunked windows so that one envelope re-sent a huge number
     of times still spreads over many tasks.
     """
-    has_trades = F.size(accepted_structs(F.col("elements"))) > 0
-    records = parsed.where(F.col("reject_reason").isNull() & F.coalesce(has_trades, F.lit(False))).select(
+    has_trades = has_accepted_trade(F.col("elements"))
+    records = parsed.where(F.col("reject_reason").isNull() & has_trades).select(
         "timestamp",
         "partition",
         "offset",

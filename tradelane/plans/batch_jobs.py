@@ -131,7 +131,9 @@ def batch_refresh(
 
 def store_daily_range(spark: SparkSession, master: DataFrame, path: str) -> DataFrame:
     """Write view 2 partitioned by date (replacing it in full) and read it back."""
-    storage.write_by_date(views.daily_range_by_exchange(master), path, replace_dates_only=False)
+    # The view is small: one file per date keeps the folder tidy for per-date rewrites.
+    view = views.daily_range_by_exchange(master).repartition("date")
+    storage.write_by_date(view, path, replace_dates_only=False)
     return spark.read.parquet(path)
 
 
@@ -152,7 +154,7 @@ def refresh_daily_range(spark: SparkSession, path: str, new_master_rows: DataFra
         .groupBy("date", "s")
         .agg(F.max("max_price").alias("max_price"), F.min("min_price").alias("min_price"))
     )
-    merged = merged.checkpoint(eager=True)
+    merged = merged.repartition("date").checkpoint(eager=True)
     storage.write_by_date(merged, path, replace_dates_only=True)
     return spark.read.parquet(path).select("date", "s", "max_price", "min_price")
 
