@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,19 +17,12 @@ def current_records(history: DataFrame, key: str = "emp_no") -> DataFrame:
     """Rows holding both the entity's latest start date and its latest end date.
 
     Ties keep every matching row; an entity whose two maxima sit on different
-    rows has none. One window pass over ``key`` replaces a self-join with the
-    latest dates, so the history is shuffled once.
+    rows has none. The latest dates are a partial aggregate (one small row per
+    entity), and the equi-join on (entity, from_date, to_date) spreads even an
+    entity with very many rows over many join keys.
     """
-    w = Window.partitionBy(key)
-    marked = history.select(
-        "*",
-        F.max("from_date").over(w).alias("__max_from"),
-        F.max("to_date").over(w).alias("__max_to"),
-    )
-    current = marked.where(
-        (F.col("from_date") == F.col("__max_from")) & (F.col("to_date") == F.col("__max_to"))
-    )
-    return current.select(*history.columns)
+    latest = latest_dates(history, key)
+    return history.join(latest, [key, "from_date", "to_date"], "inner").select(*history.columns)
 
 
 # DuckDB statements over the history registered as ``dept_emp``.
