@@ -135,6 +135,53 @@ def has_accepted_trade(elements):
     )
 
 
+def checked_feed(parsed: DataFrame) -> DataFrame:
+    """Every trade element and every unusable record as one compact row, before routing.
+
+    Columns: partition, offset, pos (null for records), kind ('trade' or
+    'record'), reason (null for accepted trades), timestamp, type, p, s, t, v.
+    Caching this instead of the parsed records lets one parse feed both the
+    accepted trades and the quarantine without keeping raw values around.
+    """
+    elements = trade_elements(parsed)
+    fields = E.trade_fields(F.col("trade"))
+    trades = elements.select(
+        "partition",
+        "offset",
+        F.col("pos").cast("int").alias("pos"),
+        F.lit("trade").alias("kind"),
+        F.col("problem").alias("reason"),
+        "timestamp",
+        "type",
+        *[F.when(F.col("problem").isNull(), fields[name]).alias(name) for name in ("p", "s", "t", "v")],
+    )
+    records = parsed.where(F.col("reject_reason").isNotNull()).select(
+        "partition",
+        "offset",
+        F.lit(None).cast("int").alias("pos"),
+        F.lit("record").alias("kind"),
+        F.col("reject_reason").alias("reason"),
+        "timestamp",
+        F.lit(None).cast("string").alias("type"),
+        F.lit(None).cast("double").alias("p"),
+        F.lit(None).cast("string").alias("s"),
+        F.lit(None).cast("long").alias("t"),
+        F.lit(None).cast("double").alias("v"),
+    )
+    return trades.unionByName(records)
+
+
+def accepted_from_checked(checked: DataFrame) -> DataFrame:
+    """The accepted trades of ``checked_feed``, with their arrival key."""
+    ok = checked.where((F.col("kind") == "trade") & F.col("reason").isNull())
+    return ok.select("timestamp", "partition", "offset", "pos", "type", "p", "s", "t", "v")
+
+
+def quarantine_from_checked(checked: DataFrame) -> DataFrame:
+    """The quarantine rows of ``checked_feed``: partition, offset, pos, kind, reason."""
+    return checked.where(F.col("reason").isNotNull()).select("partition", "offset", "pos", "kind", "reason")
+
+
 def envelope_counts(parsed: DataFrame) -> DataFrame:
     """Per JSON-object record: the elements it carries and how many are accepted.
 

@@ -53,12 +53,14 @@ def ingest_records(
     spark: SparkSession, records: DataFrame, master_table: str, quarantine_table: str, batch_tag: str
 ) -> None:
     """Validate one batch of feed records; write master rows and quarantine rows under ``batch_tag``."""
-    parsed = envelopes.parse_records(spread_small_scan(spark, records)).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = envelopes.parse_records(spread_small_scan(spark, records))
+    checked = envelopes.checked_feed(parsed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        storage.write_table_batch(spark, master_rows(envelopes.accepted_trades(parsed)), master_table, batch_tag)
-        storage.write_table_batch(spark, envelopes.quarantine(parsed), quarantine_table, batch_tag)
+        accepted = envelopes.accepted_from_checked(checked)
+        storage.write_table_batch(spark, master_rows(accepted), master_table, batch_tag)
+        storage.write_table_batch(spark, envelopes.quarantine_from_checked(checked), quarantine_table, batch_tag)
     finally:
-        parsed.unpersist()
+        checked.unpersist()
 
 
 def batch_ingest(
