@@ -139,3 +139,15 @@ def test_encode_envelopes_round_trip(spark, sf001):
     sample = encoded.first()
     doc = json.loads(sample.value)
     assert set(doc) == {"data", "type"} and all(set(d) == {"p", "s", "t", "v"} for d in doc["data"])
+
+
+def test_checked_rows_route_like_the_direct_operators(spark, odd_dir):
+    from tradelane.sources.feed import read_table
+
+    parsed = envelopes.parse_records(read_table(spark, odd_dir, "feed_messages"))
+    checked = envelopes.checked_feed(parsed)
+    cols = ["timestamp", "partition", "offset", "pos", "type", "p", "s", "t", "v"]
+    a, b = envelopes.accepted_from_checked(checked).select(cols), envelopes.accepted_trades(parsed).select(cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    q1, q2 = envelopes.quarantine_from_checked(checked), envelopes.quarantine(parsed)
+    assert q1.exceptAll(q2).count() == 0 and q2.exceptAll(q1).count() == 0
