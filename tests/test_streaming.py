@@ -91,3 +91,27 @@ def test_speed_layer_equals_batch_upsert(spark, odd_dir):
     cols = ["s", "type", "p", "t", "v", "percentage_change", "absolute_price_change"]
     assert streamed.count() == batch.count()
     assert _bag_equal(streamed, batch, cols)
+
+
+def test_speed_layer_merges_into_database(spark, odd_dir):
+    import uuid
+
+    work = tempfile.mkdtemp(prefix="speed-db-")
+    landing = os.path.join(work, "landing")
+    land_feed(os.path.join(odd_dir, "feed_messages.parquet"), landing, parts=3)
+    # An embedded in-memory database, seen only by this test's JVM.
+    url = f"jdbc:derby:memory:speed_{uuid.uuid4().hex[:8]};create=true"
+    live = read_table(spark, odd_dir, "live_quotes")
+    live.write.option("createTableColumnTypes", "s VARCHAR(256), type VARCHAR(64)").jdbc(url, "live_quotes")
+    streamed = price_tracker.speed_layer(
+        spark,
+        read_feed_stream(spark, landing, "*.parquet", 1),
+        "live_quotes",
+        os.path.join(work, "q"),
+        os.path.join(work, "ck"),
+        jdbc_url=url,
+    )
+    changes = ticks.price_changes(envelopes.accepted_trades(envelopes.parse_records(read_table(spark, odd_dir, "feed_messages"))))
+    expected = quotes.merge_quotes(live, ticks.newest_changes(changes))
+    cols = ["s", "type", "p", "t", "v", "percentage_change", "absolute_price_change"]
+    assert _bag_equal(streamed, expected, cols)
