@@ -71,3 +71,22 @@ def test_running_max_and_numbering_on_skewed_keys(spark):
     plain_k = trades.withColumn("k", F.row_number().over(Window.partitionBy("s").orderBy(*ARRIVAL_ORDER)) - 1)
     cols = ["partition", "offset", "pos", "s", "k"]
     assert numbered.select(cols).exceptAll(plain_k.select(cols)).count() == 0
+
+
+def test_hot_resent_envelope_is_numbered_exactly(spark):
+    from tradelane.operators import envelopes, feed_health
+    from tradelane.schemas import FEED_RECORD
+
+    base = datetime(2024, 3, 1, tzinfo=timezone.utc)
+    # Made-up envelopes: one value re-sent 300 times over many hours, plus unique ones.
+    hot = b'{"data":[{"p":1.5,"s":"BINANCE:BTCUSDT","t":1,"v":2}],"type":"trade"}'
+    rows = []
+    for i in range(600):
+        value = hot if i % 2 == 0 else b'{"data":[{"p":%d,"s":"AAPL","t":%d,"v":1}],"type":"trade"}' % (i, i)
+        rows.append((None, value, "trades", i % 4, 5000 + i, base + timedelta(minutes=7 * i), 1))
+    feed = spark.createDataFrame(rows, FEED_RECORD)
+    dups = feed_health.duplicate_envelopes(envelopes.parse_records(feed), chunk_seconds=1800).collect()
+    assert len(dups) == 299
+    assert {(r.first_partition, r.first_offset) for r in dups} == {(0, 5000)}
+    by_offset = sorted(dups, key=lambda r: r.offset)
+    assert [r.copy_no for r in by_offset] == list(range(1, 300))

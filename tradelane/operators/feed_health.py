@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelane.functions.symbols import (
@@ -109,33 +109,40 @@ def duplicate_envelopes(parsed: DataFrame, chunk_seconds: int = ordered.DEFAULT_
     """Records carrying trades whose value bytes repeat an earlier record's.
 
     A value is identified by its SHA-256 digest and length, so the shuffles
-    move 40-byte keys instead of whole envelopes. Copies are first counted per
-    value with a partial aggregate; only values seen more than once are
-    numbered, with chunked windows so that one envelope re-sent a huge number
-    of times still spreads over many tasks.
+    move 40-byte keys instead of whole envelopes. Every per-value step runs on
+    partial aggregates per (value, arrival chunk): copies per chunk, the
+    earliest copy, and the copies in earlier chunks. The records themselves are
+    only joined and windowed on (value, chunk), so one envelope re-sent a huge
+    number of times is still spread over many tasks.
     """
     has_trades = has_accepted_trade(F.col("elements"))
+    identity = ["digest", "size"]
     records = parsed.where(F.col("reject_reason").isNull() & has_trades).select(
         "timestamp",
         "partition",
         "offset",
         F.sha2(F.col("value"), 256).alias("digest"),
         F.length("value").alias("size"),
+        ordered.time_chunk(F.col("timestamp"), chunk_seconds).alias("__chunk"),
     )
-    identity = ["digest", "size"]
-    first = records.groupBy(*identity).agg(
-        F.count(F.lit(1)).alias("__copies"),
-        F.min(F.struct(*RECORD_ORDER)).alias("__first"),
+    part = identity + ["__chunk"]
+    per_chunk = records.groupBy(*part).agg(
+        F.count(F.lit(1)).alias("__n"), F.min(F.struct(*RECORD_ORDER)).alias("__first_in_chunk")
+    )
+    per_value = per_chunk.groupBy(*identity).agg(
+        F.sum("__n").alias("__copies"), F.min("__first_in_chunk").alias("__first")
     )
-    repeated = first.where(F.col("__copies") > 1).select(
-        *identity,
+    repeated = per_chunk.join(per_value.where(F.col("__copies") > 1), identity, "inner")
+    before = Window.partitionBy(*identity).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = repeated.select(
+        *part,
+        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__earlier"),
         F.col("__first.partition").alias("first_partition"),
         F.col("__first.offset").alias("first_offset"),
     )
-    copies = records.join(repeated, identity, "inner").withColumn(
-        "__chunk", ordered.time_chunk(F.col("timestamp"), chunk_seconds)
-    )
-    numbered = ordered.row_index(copies, identity, "__chunk", RECORD_ORDER, "copy_no")
+    copies = records.join(carry, part, "inner")
+    w = Window.partitionBy(*part).orderBy(*RECORD_ORDER)
+    numbered = copies.withColumn("copy_no", (F.row_number().over(w) - 1 + F.col("__earlier")).cast("long"))
     return numbered.where(F.col("copy_no") > 0).select(
         "partition", "offset", "first_partition", "first_offset", "copy_no"
     )
