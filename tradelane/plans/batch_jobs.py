@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tradelane.functions.symbols import exchange_of, pair_of
 from tradelane.operators import envelopes, views
+from tradelane.plans.concurrent import run_together
 from tradelane.schemas import DAILY_RANGE, HOURLY_VOLUME, MASTER, MASTER_COLUMNS, PAIR_MEANS
 from tradelane.sources import storage
 from tradelane.sources.feed import spread_small_scan
@@ -56,9 +57,14 @@ def ingest_records(
     parsed = envelopes.parse_records(spread_small_scan(spark, records))
     checked = envelopes.checked_feed(parsed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        checked.count()
         accepted = envelopes.accepted_from_checked(checked)
-        storage.write_table_batch(spark, master_rows(accepted), master_table, batch_tag)
-        storage.write_table_batch(spark, envelopes.quarantine_from_checked(checked), quarantine_table, batch_tag)
+        run_together(
+            lambda: storage.write_table_batch(spark, master_rows(accepted), master_table, batch_tag),
+            lambda: storage.write_table_batch(
+                spark, envelopes.quarantine_from_checked(checked), quarantine_table, batch_tag
+            ),
+        )
     finally:
         checked.unpersist()
 
@@ -97,17 +103,21 @@ def rebuild_views(spark: SparkSession, master: DataFrame, views_root: str) -> di
     """Recompute the four views from one scan of the master and replace each stored copy.
 
     The master is pre-aggregated once to (date, hour, exchange, pair label);
-    that small cube is cached and every view rolls up from it. Each view is
-    written sorted by its keys. Returns the path of each view.
+    that small cube is cached and every view rolls up from it. The four views
+    are written concurrently (separate Spark jobs from separate threads), each
+    sorted by its keys. Returns the path of each view.
     """
     cube = views.view_cube(master).persist(StorageLevel.MEMORY_AND_DISK)
-    paths = {}
     try:
-        for name, frame in views.views_from_cube(cube).items():
+        cube.count()
+        frames = views.views_from_cube(cube)
+        paths = {name: f"{views_root.rstrip('/')}/{name}" for name in frames}
+
+        def writer(name: str):
             schema, keys = VIEW_KEYS[name]
-            path = f"{views_root.rstrip('/')}/{name}"
-            storage.write_view(frame, path, schema, keys)
-            paths[name] = path
+            return lambda: storage.write_view(frames[name], paths[name], schema, keys)
+
+        run_together(*[writer(name) for name in frames])
     finally:
         cube.unpersist()
     return paths
