@@ -172,8 +172,13 @@ def refresh_daily_range(spark: SparkSession, path: str, new_master_rows: DataFra
 
 
 def partition_master_by_date(spark: SparkSession, master: DataFrame, path: str) -> DataFrame:
-    """Store the master split by UTC date of the rounded trade time; returns the stored rows."""
-    dated = views.with_time_buckets(master).select(*MASTER_COLUMNS, "date")
+    """Store the master split by UTC date of the rounded trade time; returns the stored rows.
+
+    Rows are range-partitioned on (date, t) before the write: each task writes a
+    contiguous run of days (few files per date), and a very busy day is still
+    split across several tasks.
+    """
+    dated = views.with_time_buckets(master).select(*MASTER_COLUMNS, "date").repartitionByRange("date", "t")
     storage.write_by_date(dated, path, replace_dates_only=False)
     return spark.read.parquet(path).select(*MASTER_COLUMNS, "date")
 
