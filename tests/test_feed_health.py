@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from tests import feed_reference as ref
+from tests import brute_force as ref
 from tradelane.operators import envelopes, feed_health
 from tradelane.plans import reports
 from tradelane.schemas import FEED_RECORD

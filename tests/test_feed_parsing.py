@@ -1,4 +1,4 @@
-"""Feed parsing against the brute-force reference and hand-made edge cases."""
+"""Feed parsing against the brute-force walk and hand-made edge cases."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from tests import feed_reference as ref
+from tests import brute_force as ref
 from tradelane.operators import envelopes
 from tradelane.plans import reports
 from tradelane.schemas import FEED_RECORD
@@ -45,7 +45,7 @@ EDGE_VALUES = [
 ]
 
 
-def test_edge_records_match_reference(spark):
+def test_edge_records_match_brute_force(spark):
     feed = _records(spark, EDGE_VALUES)
     parsed = envelopes.parse_records(feed)
     rejected = {(r.offset) for r in envelopes.rejected_records(parsed).collect()}
@@ -88,7 +88,7 @@ def test_envelope_counts_edge(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_flatten_matches_reference(spark, folder):
+def test_flatten_matches_brute_force(spark, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     feed = ref.load_feed(os.path.join(root, "feed_messages.parquet"))
     expected = ref.accepted_trades(feed)

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from tests import feed_reference as ref
+from tests import brute_force as ref
 from tradelane.operators import ordered, ticks
 from tradelane.plans import reports
 
@@ -47,14 +47,14 @@ def test_percentage_sign_is_reversed(spark):
     assert out[1][1] == 10 and out[1][2] == pytest.approx(-10)
 
 
-def _reference_trades(folder):
+def _walked_trades(folder):
     feed = ref.load_feed(os.path.join(folder, "feed_messages.parquet"))
     return ref.accepted_trades(feed)
 
 
 @pytest.mark.parametrize("tracked,suppress", [(ref.TRACKED, ref.SUPPRESS), (None, None)])
 def test_price_changes_match_literal_tracker(spark, sf001, tracked, suppress):
-    expected = ref.price_changes(_reference_trades(sf001), tracked, suppress)
+    expected = ref.price_changes(_walked_trades(sf001), tracked, suppress)
     if tracked is None:
         got = reports.all_symbol_price_changes(spark, sf001).collect()
     else:
@@ -78,7 +78,7 @@ def test_small_chunks_equal_one_chunk(spark, odd_dir):
 
 
 def test_changed_late_latest_match_walk(spark, odd_dir):
-    trades = _reference_trades(odd_dir)
+    trades = _walked_trades(odd_dir)
     prev, max_t, last = {}, {}, {}
     changed, late = set(), {}
     for tr in trades:
