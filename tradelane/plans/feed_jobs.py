@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tradelane.operators import envelopes, feed_health
 from tradelane.schemas import TRADE_COLUMNS
+from tradelane.sources import storage
 
 log = logging.getLogger(__name__)
 
@@ -88,7 +89,7 @@ def drain_runs(
     drained trades with their run number.
     """
     plan_path = f"{state_dir}/numbered"
-    if not _exists(spark, f"{plan_path}/_SUCCESS"):
+    if not storage.path_exists(spark, f"{plan_path}/_SUCCESS"):
         parsed = envelopes.parse_records(feed)
         numbered = feed_health.ingest_batches(parsed, batch_size=cap).select(
             "partition", "offset", (F.col("batch_no") + 1).alias("run_no")
@@ -102,7 +103,7 @@ def drain_runs(
     runs = 0
     for run_no in range(1, last_run + 1):
         # A run is committed when its write job committed (Spark's _SUCCESS marker).
-        if _exists(spark, f"{out_dir}/run_no={run_no}/_SUCCESS"):
+        if storage.path_exists(spark, f"{out_dir}/run_no={run_no}/_SUCCESS"):
             continue
         if max_runs is not None and runs >= max_runs:
             break
@@ -110,18 +111,12 @@ def drain_runs(
         rows.write.mode("overwrite").parquet(f"{out_dir}/run_no={run_no}")
         runs += 1
         log.info("drain run %d committed", run_no)
-    if not _exists(spark, out_dir):
+    if not storage.path_exists(spark, out_dir):
         return plan.limit(0).select("partition", "offset", "pos", "p", "s", "t", "v", "run_no")
     drained = spark.read.parquet(out_dir)
     return drained.select("partition", "offset", "pos", "p", "s", "t", "v", F.col("run_no").cast("long"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def trades_of(feed: DataFrame) -> DataFrame:
     """Accepted trades with the public trade columns."""
     return envelopes.flatten_trades(feed).select(*TRADE_COLUMNS)

@@ -110,6 +110,13 @@ def replace_table_snapshot(spark: SparkSession, name: str, rows: DataFrame, vers
     return target
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def write_view(df: DataFrame, path: str, schema: T.StructType, keys: list[str]) -> None:
     """Replace a view in full: conform to ``schema``, sort by ``keys``, write Parquet."""
     df.to(schema).orderBy(*keys).write.mode("overwrite").parquet(path)
