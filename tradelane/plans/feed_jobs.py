@@ -30,7 +30,12 @@ def relay_feed(
     Rejected records go to ``<out_dir>/_rejected`` with their reason. Returns
     the published rows: partition, offset, topic, value.
     """
-    parsed = envelopes.parse_records(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    # Only the record key, its raw bytes and the verdict are kept, not the parsed document.
+    parsed = (
+        envelopes.parse_records(feed)
+        .select("partition", "offset", "value", "reject_reason")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     try:
         valid = parsed.where(F.col("reject_reason").isNull())
         fanned = valid.select(
