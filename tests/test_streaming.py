@@ -115,3 +115,17 @@ def test_speed_layer_merges_into_database(spark, odd_dir):
     expected = quotes.merge_quotes(live, ticks.newest_changes(changes))
     cols = ["s", "type", "p", "t", "v", "percentage_change", "absolute_price_change"]
     assert _bag_equal(streamed, expected, cols)
+
+
+def test_landed_trades_feed_the_tick_operators(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="landed-")
+    landing = os.path.join(work, "landing")
+    land_feed(os.path.join(odd_dir, "feed_messages.parquet"), landing, parts=2)
+    out = os.path.join(work, "trades")
+    feed_stream.stream_trades(
+        spark, read_feed_stream(spark, landing, "*.parquet", 1), out, os.path.join(work, "q"), os.path.join(work, "ck")
+    )
+    landed = spark.read.parquet(out)
+    from_landed = ticks.price_changes(landed)
+    direct = ticks.price_changes(envelopes.accepted_trades(envelopes.parse_records(read_table(spark, odd_dir, "feed_messages"))))
+    assert _bag_equal(from_landed, direct, ticks.CHANGE_COLUMNS)
