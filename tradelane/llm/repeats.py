@@ -248,7 +248,7 @@ def mark_repeats(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
     known = saved(docs.sparkSession, sort_out(find_anchors(keyed.where("text IS NOT NULL"))), "anchors")
-    parts = match_contexts(cut_contexts(keyed.where("text IS NOT NULL").distinct(), known.where("open")))
+    parts = match_contexts(cut_contexts(keyed.where("text IS NOT NULL"), known.where("open")))
     ranges = known.where("repeated").select("row_key", "low", "high").unionByName(parts)
     by_row = ranges.groupBy("row_key").agg(F.collect_list(F.struct("low", "high")).alias("repeats"))
     return keyed.join(by_row, "row_key", "left").drop("row_key")
