@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pytest
@@ -32,11 +33,20 @@ def test_view_matches_sql(spark, folder, query, sql):
     assert_same_rows(query(spark, root), duck(root, sql, ["trade_master"]))
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_history_matches_sql(spark, folder):
-    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    assert_same_rows(reports.latest_dates(spark, root), duck(root, history.LATEST_DATES_SQL, ["dept_emp"]))
-    assert_same_rows(reports.current_records(spark, root), duck(root, history.CURRENT_RECORDS_SQL, ["dept_emp"]))
+def test_history_of_departments(spark):
+    day = lambda year: datetime.date(year, 1, 1)
+    rows = [
+        (1, "d001", day(2000), day(2005)),
+        (1, "d002", day(2005), day(9999)),
+        (2, "d001", day(2001), day(9999)),  # the latest dates lie on different rows
+        (2, "d003", day(2003), day(2004)),
+        (3, "d004", day(2002), day(2006)),  # a tie keeps both
+        (3, "d005", day(2002), day(2006)),
+    ]
+    table = spark.createDataFrame(rows, "emp_no long, dept_no string, from_date date, to_date date")
+    latest = {tuple(r) for r in history.latest_dates(table).collect()}
+    assert latest == {(1, day(2005), day(9999)), (2, day(2003), day(9999)), (3, day(2002), day(2006))}
+    assert sorted(tuple(r) for r in history.current_records(table).collect()) == [rows[1], rows[4], rows[5]]
 
 
 def test_rounding_ties_to_even(spark):
