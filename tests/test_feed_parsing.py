@@ -151,3 +151,16 @@ def test_checked_rows_route_like_the_direct_operators(spark, odd_dir):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     q1, q2 = envelopes.quarantine_from_checked(checked), envelopes.quarantine(parsed)
     assert q1.exceptAll(q2).count() == 0 and q2.exceptAll(q1).count() == 0
+
+
+def test_text_around_an_object(spark):
+    # Values made up for this test.
+    trade = '{"data":[{"p":1,"s":"A","t":2,"v":3}],"type":"trade"}'
+    values = {trade: 1, trade + " trailing": 0, trade + trade: 0, trade + "," + trade: 0, trade + "],[1": 0, f" {trade} ": 1}
+    values[trade.replace('"type"', '"data":[],"type"')] = 0  # valid, but the last of equal keys holds no trades
+    rows = [("t", 0, i, None, value.encode()) for i, value in enumerate(values)]
+    feed = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary")
+    parsed = envelopes.parse_records(feed)
+    got = {r.offset for r in envelopes.accepted_trades(parsed).collect()}
+    assert got == {i for i, n in enumerate(values.values()) if n}
+    assert {r.offset for r in envelopes.rejected_records(parsed).collect()} == {1, 2, 3, 4}

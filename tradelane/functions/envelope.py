@@ -23,10 +23,21 @@ def value_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def parsed_document(value: Column) -> Column:
-    """The value parsed as a JSON variant; null when it is not valid UTF-8 JSON."""
+def sealed_document(value: Column) -> Column:
+    """The variant ``[value, hash of value]``; null when the value is not valid UTF-8 JSON.
+
+    The parser ignores text after the first JSON value. In the array, such text breaks
+    the syntax or keeps the hash from coming second, which ``opened_document`` checks.
+    """
     text = value_text(value)
-    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    sealed = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(value).cast("string"), F.lit("]"))
+    return F.when(F.is_valid_utf8(text), F.try_parse_json(sealed))
+
+
+def opened_document(sealed: Column, value: Column) -> Column:
+    """The value's document out of ``sealed_document``; null when other text follows it."""
+    whole = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(value)
+    return F.when(whole, F.try_variant_get(sealed, "$[0]", "variant"))
 
 
 def record_reject_reason(value: Column, doc: Column) -> Column:

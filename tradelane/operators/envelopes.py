@@ -26,10 +26,11 @@ def parse_records(feed: DataFrame) -> DataFrame:
     Output: topic, partition, offset, timestamp, value, doc (variant),
     reject_reason (null for JSON objects), type, elements (array of variant).
     """
-    doc = E.parsed_document(F.col("value"))
-    parsed = feed.select(
-        "topic", "partition", "offset", "timestamp", "value", doc.alias("doc")
-    )
+    # An object with a repeated key is valid JSON; the last of equal keys counts.
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    record = ["topic", "partition", "offset", "timestamp", "value"]
+    sealed = feed.select(*record, E.sealed_document(F.col("value")).alias("sealed"))
+    parsed = sealed.select(*record, E.opened_document(F.col("sealed"), F.col("value")).alias("doc"))
     return parsed.select(
         "topic",
         "partition",
