@@ -129,3 +129,36 @@ def test_landed_trades_feed_the_tick_operators(spark, odd_dir):
     from_landed = ticks.price_changes(landed)
     direct = ticks.price_changes(envelopes.accepted_trades(envelopes.parse_records(read_table(spark, odd_dir, "feed_messages"))))
     assert _bag_equal(from_landed, direct, ticks.CHANGE_COLUMNS)
+
+
+def test_partitions_that_arrive_one_after_another(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="by-partition-")
+    feed = read_table(spark, odd_dir, "feed_messages")
+    numbers = sorted(r[0] for r in feed.select("partition").distinct().collect())
+    landing, out, checkpoint = (os.path.join(work, name) for name in ("landing", "out", "ck"))
+
+    def drain():
+        stream = read_feed_stream(spark, f"{landing}/*", "*.parquet", max_files_per_trigger=1)
+        return price_tracker.stream_price_changes(spark, stream, out, checkpoint, partitions=len(numbers))
+
+    for number in numbers:
+        feed.where(f"partition = {number}").coalesce(1).write.parquet(f"{landing}/{number}")
+    got = drain()
+    expected = ticks.price_changes(envelopes.accepted_trades(envelopes.parse_records(feed)))
+    assert _bag_equal(got, expected, ticks.CHANGE_COLUMNS)
+    assert drain().count() == expected.count()
+
+
+def test_preview_and_running_streams(spark, odd_dir, capfd):
+    work = tempfile.mkdtemp(prefix="preview-")
+    landing = os.path.join(work, "landing")
+    land_feed(os.path.join(odd_dir, "feed_messages.parquet"), landing, parts=2)
+    stream = read_feed_stream(spark, landing, "*.parquet", 1)
+    feed_stream.console_preview_stream(envelopes.flatten_trades(stream), os.path.join(work, "ck"), rows=3)
+    assert capfd.readouterr().out.count("only showing top 3 rows") == 2
+    paths = [os.path.join(work, name) for name in ("trades", "quarantine", "ck-run")]
+    query = feed_stream.stream_trades(spark, stream, *paths, available_now=False)
+    query.processAllAvailable()
+    assert query.isActive
+    query.stop()
+    assert feed_stream.read_epochs(spark, paths[0], TRADE_COLUMNS).count() > 0
