@@ -69,7 +69,7 @@ def test_rebuild_views_sorted_and_empty_master(spark, odd_dir):
     paths = batch_jobs.rebuild_views(spark, master, root)
     hourly = spark.read.parquet(paths["hourly_volume"]).toPandas()
     keys = list(zip(hourly["date"], hourly["hour"], hourly["s"].fillna("")))
-    assert keys == sorted(keys) or hourly["s"].isna().any()
+    assert keys == sorted(keys)
     assert_same_rows(spark.read.parquet(paths["pair_means"]), views.pair_means(master).toPandas())
     empty_root = tempfile.mkdtemp(prefix="views-empty-")
     empty = spark.createDataFrame([], MASTER)
@@ -77,7 +77,7 @@ def test_rebuild_views_sorted_and_empty_master(spark, odd_dir):
     for name, path in empty_paths.items():
         stored = spark.read.parquet(path)
         assert stored.count() == 0
-        assert stored.schema == batch_jobs.VIEW_KEYS[name][0] or stored.columns == batch_jobs.VIEW_KEYS[name][0].names
+        assert stored.dtypes == spark.createDataFrame([], batch_jobs.VIEW_KEYS[name][0]).dtypes
 
 
 def test_incremental_range_equals_full_recompute(spark, odd_dir):
@@ -207,6 +207,44 @@ def test_drain_resumes_without_repeats(spark, odd_dir):
     assert check.count() == 0
 
 
+def test_drain_takes_what_arrives_after_its_last_run(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="drain-more-")
+    feed = read_table(spark, odd_dir, "feed_messages").dropDuplicates(["partition", "offset"])
+    middle = feed.selectExpr("percentile_approx(unix_micros(timestamp), 0.5)").first()[0]
+    early = feed.where(F.unix_micros("timestamp") < middle)
+    first = feed_jobs.drain_runs(spark, early, f"{work}/out", f"{work}/state", cap=500)
+    runs_before = first.agg(F.max("run_no")).first()[0]
+    drained = feed_jobs.drain_runs(spark, feed, f"{work}/out", f"{work}/state", cap=500)
+    columns = ["partition", "offset", "pos", "p", "s", "t", "v"]
+    assert _bag_equal(drained, envelopes.flatten_trades(feed), columns)
+    late = drained.join(feed.select("partition", "offset", "timestamp"), ["partition", "offset"])
+    assert late.where((F.unix_micros("timestamp") >= middle) & (F.col("run_no") <= runs_before)).count() == 0
+
+
+def test_listed_files_load_once_and_are_recorded(spark):
+    work = tempfile.mkdtemp(prefix="listed-")
+    rows = [("a.parquet", 1), ("a.parquet", 2), ("b-inserted.parquet", 3)]
+    listing = spark.createDataFrame(rows, "file_name string, hour int")
+    record = serving.load_listed_files(spark, listing, f"{work}/rows", f"{work}/files")
+    assert sorted(r.hour for r in spark.read.parquet(f"{work}/rows").collect()) == [1, 2]
+    assert {r.file_name: r.marked_name for r in record.collect()} == {
+        "a.parquet": "a-inserted.parquet",
+        "b-inserted.parquet": None,
+    }
+
+
+def test_replacing_writes_do_not_depend_on_session_settings(spark, odd_dir):
+    path = tempfile.mkdtemp(prefix="by-date-again-")
+    master = read_table(spark, odd_dir, "trade_master")
+    for mode in ("static", "dynamic"):
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+        batch_jobs.partition_master_by_date(spark, master, path)
+        assert batch_jobs.partition_master_by_date(spark, master.limit(7), path).count() == 7
+        assert batch_jobs.partition_master_by_date(spark, master.limit(0), path).count() == 0
+        relayed = feed_jobs.relay_feed(spark, read_table(spark, odd_dir, "feed_messages"), f"{path}-relay-{mode}")
+        assert relayed.count() > 0
+
+
 def test_ingest_batches_numbering(spark, odd_dir):
     parsed = envelopes.parse_records(read_table(spark, odd_dir, "feed_messages"))
     numbered = feed_health.ingest_batches(parsed, batch_size=10).toPandas().sort_values("seq")

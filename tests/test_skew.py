@@ -90,3 +90,10 @@ def test_hot_resent_envelope_is_numbered_exactly(spark):
     assert {(r.first_partition, r.first_offset) for r in dups} == {(0, 5000)}
     by_offset = sorted(dups, key=lambda r: r.offset)
     assert [r.copy_no for r in by_offset] == list(range(1, 300))
+
+
+def test_chunks_follow_the_busiest_minute(spark):
+    busy = spark.range(36_000).select(F.timestamp_millis(F.col("id") * 100).alias("timestamp"))
+    assert ordered.chunk_width(busy, rows=6_000) == 600
+    assert ordered.chunk_width(busy.limit(0)) == 86_400
+    assert busy.select(ordered.time_chunk(F.col("timestamp"), 600)).distinct().count() == 6

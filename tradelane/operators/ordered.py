@@ -29,6 +29,21 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK_SECONDS = 3600
 
 
+# Rows that the busiest chunk should hold, over all keys.
+CHUNK_ROWS = 200_000
+
+
+def chunk_width(records: DataFrame, rows: int = CHUNK_ROWS) -> int:
+    """Seconds of arrival time that hold about ``rows`` records where the feed is busiest.
+
+    Reads only ``timestamp``: one partial aggregate with a row per minute. At most a day, at
+    least a second.
+    """
+    minute = F.floor(F.unix_seconds("timestamp") / 60).alias("minute")
+    peak = records.groupBy(minute).count().agg(F.max("count")).first()[0] or 1
+    return max(1, min(86_400, 60 * rows // peak))
+
+
 def time_chunk(ts: Column, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> Column:
     """Chunk number of a TIMESTAMP: whole ``chunk_seconds`` since the epoch."""
     return F.floor(F.unix_micros(ts) / F.lit(chunk_seconds * 1_000_000)).cast("long")

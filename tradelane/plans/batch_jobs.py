@@ -23,7 +23,6 @@ from tradelane.operators import envelopes, views
 from tradelane.plans.concurrent import run_together
 from tradelane.schemas import DAILY_RANGE, HOURLY_VOLUME, MASTER, MASTER_COLUMNS, PAIR_MEANS
 from tradelane.sources import storage
-from tradelane.sources.feed import spread_small_scan
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +53,7 @@ def ingest_records(
     spark: SparkSession, records: DataFrame, master_table: str, quarantine_table: str, batch_tag: str
 ) -> None:
     """Validate one batch of feed records; write master rows and quarantine rows under ``batch_tag``."""
-    parsed = envelopes.parse_records(spread_small_scan(spark, records))
+    parsed = envelopes.parse_records(records)
     checked = envelopes.checked_feed(parsed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         checked.count()
@@ -157,7 +156,7 @@ def refresh_daily_range(spark: SparkSession, path: str, new_master_rows: DataFra
     partition keeps its files. The merged rows are checkpointed to the shared
     folder before the write so the plan never overwrites files it still reads.
     """
-    fresh = views.daily_range_by_exchange(new_master_rows)
+    fresh = views.daily_range_by_exchange(new_master_rows).checkpoint()
     touched = fresh.select("date").distinct()
     stored = spark.read.parquet(path)
     old = stored.join(touched, "date", "left_semi").select("date", "s", "max_price", "min_price")
@@ -180,7 +179,7 @@ def partition_master_by_date(spark: SparkSession, master: DataFrame, path: str)
     """
     dated = views.with_time_buckets(master).select(*MASTER_COLUMNS, "date").repartitionByRange("date", "t")
     storage.write_by_date(dated, path, replace_dates_only=False)
-    return spark.read.parquet(path).select(*MASTER_COLUMNS, "date")
+    return spark.read.schema(dated.schema).parquet(path).select(*MASTER_COLUMNS, "date")
 
 
 def view_roundtrip(spark: SparkSession, view: DataFrame, path: str, name: str) -> DataFrame:

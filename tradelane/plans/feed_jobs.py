@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelane.operators import envelopes, feed_health
+from tradelane.operators import envelopes, feed_health, ordered
 from tradelane.schemas import TRADE_COLUMNS
 from tradelane.sources import storage
 
@@ -27,7 +28,7 @@ def relay_feed(
 
     Without Kafka the topics are folders ``<out_dir>/topic=<name>``; the write
     commits as a whole, so a message is visible only once fully written.
-    Rejected records go to ``<out_dir>/_rejected`` with their reason. Returns
+    Rejected records go to ``<out_dir>-rejected`` with their reason. Returns
     the published rows: partition, offset, topic, value.
     """
     # Only the record key, its raw bytes and the verdict are kept, not the parsed document.
@@ -45,19 +46,22 @@ def relay_feed(
             "value",
         )
         rejected = envelopes.rejected_records(parsed)
-        rejected.write.mode("overwrite").parquet(f"{out_dir}/_rejected")
+        rejected.write.mode("overwrite").parquet(f"{out_dir}-rejected")
         if kafka_bootstrap:
             fanned.select("topic", "value").write.format("kafka").option(
                 "kafka.bootstrap.servers", kafka_bootstrap
             ).save()
         else:
-            fanned.write.mode("overwrite").partitionBy("topic").parquet(out_dir)
-        dropped = spark.read.parquet(f"{out_dir}/_rejected").count()
+            whole = fanned.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            whole.partitionBy("topic").parquet(out_dir)
+        dropped = spark.read.parquet(f"{out_dir}-rejected").count()
         if dropped:
             log.warning("relay dropped %d malformed feed records", dropped)
     finally:
         parsed.unpersist()
-    return spark.read.parquet(out_dir).select("partition", "offset", "topic", "value")
+    if kafka_bootstrap:
+        return fanned
+    return spark.read.schema(fanned.schema).parquet(out_dir).select(*fanned.columns)
 
 
 def replay_offset_range(feed: DataFrame, ranges: dict[int, tuple[int, int]]) -> DataFrame:
@@ -75,6 +79,9 @@ def replay_offset_range(feed: DataFrame, ranges: dict[int, tuple[int, int]]) ->
     return envelopes.flatten_trades(feed.where(cond))
 
 
+DRAINED_SCHEMA = "partition int, offset bigint, pos int, p double, s string, t bigint, v double, run_no bigint"
+
+
 def drain_runs(
     spark: SparkSession,
     feed: DataFrame,
@@ -85,41 +92,43 @@ def drain_runs(
 ) -> DataFrame:
     """Drain the feed in runs of at most ``cap`` counted envelopes, committing after each run.
 
-    Counted envelopes are numbered once in arrival order and the numbering is
-    saved under ``state_dir``. Run ``n`` (from 1) writes the accepted trades of
-    envelopes ``cap*(n-1) .. cap*n-1`` to ``<out_dir>/run_no=<n>``; the write
-    job's commit marker records the run as done. A restart skips committed
-    runs and continues with the next; a run that failed before its commit is
-    rewritten in full. ``max_runs`` stops early (the next call resumes). Returns all
-    drained trades with their run number.
+    A call takes what lies past the committed offset of every topic partition, numbers it
+    in arrival order and stages its accepted trades by run. Each run then writes its trades
+    to ``<out_dir>/run_no=<n>`` (n from 1) and commits by storing the last offsets it took
+    in ``<state_dir>/committed/run_no=<n>``. A run that failed before its commit is done
+    again in full. ``max_runs`` stops early; the next call resumes, and also finds records
+    that have arrived since. Returns all drained trades with their run number.
     """
-    plan_path = f"{state_dir}/numbered"
-    if not storage.path_exists(spark, f"{plan_path}/_SUCCESS"):
-        parsed = envelopes.parse_records(feed)
-        numbered = feed_health.ingest_batches(parsed, batch_size=cap).select(
-            "partition", "offset", (F.col("batch_no") + 1).alias("run_no")
-        )
-        trades = envelopes.accepted_trades(parsed).join(numbered, ["partition", "offset"], "inner")
-        trades.select("partition", "offset", "pos", "p", "s", "t", "v", "run_no").write.mode(
-            "overwrite"
-        ).partitionBy("run_no").parquet(plan_path)
-    plan = spark.read.parquet(plan_path)
-    last_run = plan.agg(F.max("run_no")).first()[0] or 0
-    runs = 0
-    for run_no in range(1, last_run + 1):
-        # A run is committed when its write job committed (Spark's _SUCCESS marker).
-        if storage.path_exists(spark, f"{out_dir}/run_no={run_no}/_SUCCESS"):
-            continue
-        if max_runs is not None and runs >= max_runs:
-            break
-        rows = plan.where(F.col("run_no") == run_no).drop("run_no")
+    committed = f"{state_dir}/committed"
+    done, width = 0, ordered.chunk_width(feed)
+    if storage.path_exists(spark, committed):
+        taken = spark.read.parquet(committed)
+        done = taken.agg(F.max("run_no")).first()[0] or 0
+        last = taken.groupBy("partition").agg(F.max("offset").alias("taken"))
+        feed = feed.join(last, "partition", "left").where("taken IS NULL OR offset > taken").drop("taken")
+    parsed = envelopes.parse_records(feed)
+    numbered = feed_health.ingest_batches(parsed, cap, width).select(
+        "partition", "offset", (F.col("batch_no") + 1 + done).alias("run_no")
+    )
+    staged = f"{state_dir}/staged-{uuid.uuid4().hex[:12]}"
+    numbered.write.parquet(f"{staged}/records")
+    numbered = spark.read.parquet(f"{staged}/records")
+    trades = envelopes.accepted_trades(parsed).join(numbered, ["partition", "offset"])
+    trades = trades.select("partition", "offset", "pos", "p", "s", "t", "v", "run_no")
+    trades.repartition("run_no").write.partitionBy("run_no").parquet(f"{staged}/trades")
+    trades = spark.read.schema(trades.schema).parquet(f"{staged}/trades")
+    last_run = numbered.agg(F.max("run_no")).first()[0] or done
+    if max_runs is not None:
+        last_run = min(last_run, done + max_runs)
+    for run_no in range(done + 1, last_run + 1):
+        rows = trades.where(F.col("run_no") == run_no).drop("run_no")
         rows.write.mode("overwrite").parquet(f"{out_dir}/run_no={run_no}")
-        runs += 1
+        ends = numbered.where(F.col("run_no") == run_no).groupBy("partition").agg(F.max("offset").alias("offset"))
+        ends.coalesce(1).write.mode("overwrite").parquet(f"{committed}/run_no={run_no}")
         log.info("drain run %d committed", run_no)
     if not storage.path_exists(spark, out_dir):
-        return plan.limit(0).select("partition", "offset", "pos", "p", "s", "t", "v", "run_no")
-    drained = spark.read.parquet(out_dir)
-    return drained.select("partition", "offset", "pos", "p", "s", "t", "v", F.col("run_no").cast("long"))
+        return spark.createDataFrame([], DRAINED_SCHEMA)
+    return spark.read.schema(DRAINED_SCHEMA).parquet(out_dir)
 
 
 def trades_of(feed: DataFrame) -> DataFrame:

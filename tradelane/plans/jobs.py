@@ -9,8 +9,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from tradelane.operators import envelopes, ticks, views
-from tradelane.plans import batch_jobs, feed_jobs, serving
+from tradelane.operators import envelopes, ordered, ticks, views
+from tradelane.plans import batch_jobs, feed_jobs, reports, serving
 from tradelane.schemas import DAILY_RANGE, HOURLY_VOLUME, MASTER_COLUMNS
 from tradelane.session import new_work_dir
 from tradelane.sources import connectors, storage
@@ -25,10 +25,30 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
-def feed_as_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def feed_as_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's landed feed records followed as a stream from the first record."""
-    cores = spark.sparkContext.defaultParallelism
-    return read_feed_stream(spark, folder, FEED_FILE, max_files_per_trigger, spread_to=cores)
+    return read_feed_stream(spark, folder, FEED_FILE)
+
+
+def topic_partitions(spark: SparkSession, folder: str) -> int:
+    """How many partitions the feed's topic has."""
+    return read_feed_table(spark, folder).select("partition").distinct().count()
+
+
+def _stored(spark: SparkSession, rows: DataFrame, label: str) -> DataFrame:
+    path = new_work_dir(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the feed records whose value is no usable JSON object, with a reason; returns them."""
+    return _stored(spark, reports.rejected_messages(spark, folder), "rejected-messages")
+
+
+def trade_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the trade elements that fail validation, with a reason; returns them."""
+    return _stored(spark, reports.trade_quarantine(spark, folder), "trade-quarantine")
 
 
 def rebuild_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,10 +59,9 @@ def rebuild_views(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def view_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """View 2 written under its declared schema (twice, replacing) and read back."""
+    """View 2 written under its declared schema and read back."""
     path = new_work_dir(spark, "view") + "/daily_range_by_exchange"
     view = views.daily_range_by_exchange(read_table(spark, folder, "trade_master"))
-    batch_jobs.view_roundtrip(spark, view, path, "daily_range_by_exchange")
     return batch_jobs.view_roundtrip(spark, view, path, "daily_range_by_exchange")
 
 
@@ -80,8 +99,9 @@ def incremental_daily_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_new_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Which drop-folder files load next, their row counts and marked names (from the file listing table)."""
-    return serving.plan_file_load(read_table(spark, folder, "view_files"))
+    """Load the rows of the files not loaded yet, then record every file's state; returns that record."""
+    work = new_work_dir(spark, "file-load")
+    return serving.load_listed_files(spark, read_table(spark, folder, "view_files"), f"{work}/rows", f"{work}/files")
 
 
 def catalog_table(spark: SparkSession, folder: str, database: str = "tradelane_ref", table: str = "nation") -> DataFrame:
@@ -133,7 +153,11 @@ def stream_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Tracked price changes emitted by the stateful streaming tracker."""
     work = new_work_dir(spark, "stream-changes")
     return price_tracker.stream_price_changes(
-        spark, feed_as_stream(spark, folder), f"{work}/changes", f"{work}/checkpoint"
+        spark,
+        feed_as_stream(spark, folder),
+        f"{work}/changes",
+        f"{work}/checkpoint",
+        partitions=topic_partitions(spark, folder),
     )
 
 
@@ -199,14 +223,20 @@ def speed_layer_into(spark: SparkSession, folder: str, live_table: str) -> DataF
     """Run the speed job over the folder's feed against ``live_table``; returns the table."""
     work = new_work_dir(spark, "speed")
     return price_tracker.speed_layer(
-        spark, feed_as_stream(spark, folder), live_table, f"{work}/quarantine", f"{work}/checkpoint"
+        spark,
+        feed_as_stream(spark, folder),
+        live_table,
+        f"{work}/quarantine",
+        f"{work}/checkpoint",
+        partitions=topic_partitions(spark, folder),
     )
 
 
 def price_change_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Tracked price changes of the folder's feed, with their arrival keys."""
-    trades = envelopes.accepted_trades(envelopes.parse_records(read_feed_table(spark, folder)))
-    return ticks.price_changes(trades)
+    feed = read_feed_table(spark, folder)
+    trades = envelopes.accepted_trades(envelopes.parse_records(feed))
+    return ticks.price_changes(trades, chunk_seconds=ordered.chunk_width(feed))
 
 
 

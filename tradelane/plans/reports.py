@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelane.functions.symbols import SUBSCRIBED_SYMBOLS, TRACKED_SYMBOLS, in_symbols
-from tradelane.operators import envelopes, feed_health, history, ticks, views
+from tradelane.operators import envelopes, feed_health, history, ordered, ticks, views
 from tradelane.schemas import TRADE_COLUMNS
 from tradelane.sources.feed import read_feed_table, read_table
 
@@ -23,6 +23,11 @@ def _trades(spark: SparkSession, folder: str) -> DataFrame:
     return envelopes.accepted_trades(_parsed_feed(spark, folder))
 
 
+def _chunk(spark: SparkSession, folder: str) -> int:
+    """Arrival seconds per chunk of the ordered reports, by the feed's busiest minute."""
+    return ordered.chunk_width(read_feed_table(spark, folder))
+
+
 def _master(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "trade_master")
 
@@ -79,7 +84,7 @@ def tracked_trades(spark: SparkSession, folder: str, symbols=TRACKED_SYMBOLS) ->
 
 def ingest_batches(spark: SparkSession, folder: str, batch_size: int = 10) -> DataFrame:
     """Counted envelopes numbered in arrival order and grouped into flushes."""
-    numbered = feed_health.ingest_batches(_parsed_feed(spark, folder), batch_size)
+    numbered = feed_health.ingest_batches(_parsed_feed(spark, folder), batch_size, _chunk(spark, folder))
     return numbered.select("partition", "offset", "batch_no")
 
 
@@ -88,18 +93,18 @@ def ingest_batches(spark: SparkSession, folder: str, batch_size: int = 10) -> Da
 
 def price_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Tracked symbols' price changes in arrival order."""
-    return ticks.price_changes(_trades(spark, folder)).select(*ticks.CHANGE_COLUMNS)
+    return ticks.price_changes(_trades(spark, folder), chunk_seconds=_chunk(spark, folder)).select(*ticks.CHANGE_COLUMNS)
 
 
 def all_symbol_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The tracker's rules applied to every symbol, each suppressing repeats."""
-    changes = ticks.price_changes(_trades(spark, folder), tracked=None, suppress=None)
+    changes = ticks.price_changes(_trades(spark, folder), None, None, _chunk(spark, folder))
     return changes.select(*ticks.CHANGE_COLUMNS)
 
 
 def changed_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Trades whose price differs from the symbol's previous trade."""
-    return ticks.changed_ticks(_trades(spark, folder))
+    return ticks.changed_ticks(_trades(spark, folder), _chunk(spark, folder))
 
 
 def latest_quotes(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +114,7 @@ def latest_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Trades older than an earlier-arrived trade of the same symbol."""
-    return ticks.late_trades(_trades(spark, folder))
+    return ticks.late_trades(_trades(spark, folder), _chunk(spark, folder))
 
 
 # --- feed health --------------------------------------------------------------
@@ -117,7 +122,7 @@ def late_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Re-deliveries of an identical trade envelope, with the first copy and copy number."""
-    return feed_health.duplicate_envelopes(_parsed_feed(spark, folder))
+    return feed_health.duplicate_envelopes(_parsed_feed(spark, folder), _chunk(spark, folder))
 
 
 def feed_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,80 +13,63 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradelane.schemas import FEED_RECORD
 
+#: Bounds of one micro-batch, so that a backlog is taken in steps.
+FILES_PER_BATCH = 1000
+OFFSETS_PER_BATCH = 50_000_000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A Parquet table stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster has cores over all cores.
-
-    JSON validation is the costly per-record step. A large feed already scans
-    as thousands of splits and is left alone; a few large row groups would
-    otherwise be parsed by a few tasks while the other cores idle.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Feed records landed as Parquet (a file or a folder of files), spread over the cores."""
-    return spread_small_scan(spark, spark.read.schema(FEED_RECORD).parquet(path))
+    """Feed records landed as Parquet (a file or a folder of files)."""
+    return spark.read.schema(FEED_RECORD).parquet(path)
 
 
 def read_feed_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``feed_messages`` table of a folder, spread over the cores."""
-    return spread_small_scan(spark, read_table(spark, folder, "feed_messages"))
+    """The ``feed_messages`` table of a folder."""
+    return read_table(spark, folder, "feed_messages")
 
 
 def read_feed_stream(
-    spark: SparkSession,
-    folder: str,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-    spread_to: int | None = None,
+    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Follow a folder of landed feed record files as an unbounded stream.
 
-    Files are taken oldest first; ``max_files_per_trigger`` bounds each
-    micro-batch. ``spread_to`` deals each micro-batch's records over that many
-    tasks before parsing, for feeds landed as few large files.
+    Files are taken oldest first, at most ``max_files_per_trigger`` in each
+    micro-batch. Records are parsed where they are read, so land files of a size
+    that one task handles well.
     """
     reader = spark.readStream.schema(FEED_RECORD).option("latestFirst", "false")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(folder)
-    return stream.repartition(spread_to) if spread_to else stream
+    return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(folder)
 
 
 def read_kafka_feed(
     spark: SparkSession,
     bootstrap_servers: str,
     topic: str,
-    max_offsets_per_trigger: int | None = None,
+    max_offsets_per_trigger: int = OFFSETS_PER_BATCH,
     min_partitions: int | None = None,
 ) -> DataFrame:
     """Follow a Kafka topic from its earliest offsets (needs the Kafka connector on the classpath).
 
     ``min_partitions`` splits each topic partition's offset range over more
-    tasks, so a topic with few partitions is still parsed in parallel.
+    tasks, so a topic with few partitions is still parsed in parallel. The stream
+    fails rather than skip records that the topic no longer keeps.
     """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
-        .option("failOnDataLoss", "false")
+        .option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     )
     if min_partitions:
         reader = reader.option("minPartitions", str(min_partitions))
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load()
 
 

@@ -129,7 +129,5 @@ def read_view(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 
 def write_by_date(df: DataFrame, path: str, replace_dates_only: bool = True) -> None:
     """Write rows partitioned by ``date``; with ``replace_dates_only`` only the dates present are replaced."""
-    writer = df.write.mode("overwrite").partitionBy("date")
-    if replace_dates_only:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    replaced = "dynamic" if replace_dates_only else "static"
+    df.write.mode("overwrite").option("partitionOverwriteMode", replaced).partitionBy("date").parquet(path)
