@@ -179,11 +179,14 @@ def link_group(ids: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray], rule
     crossing = len(np.unique(blocks)) > 1
     found = []
     for i in range(1, len(ids)):
-        total = sizes[i] + sizes[:i]
-        near = np.bitwise_count(sketches[i] ^ sketches[:i]).sum(axis=1) <= rule.allowed(total)
+        # Sizes fall, so those near enough in size come last.
+        first = int(np.searchsorted(-rule.percent * sizes[:i], -100 * sizes[i]))
+        total = sizes[i] + sizes[first:i]
+        near = np.bitwise_count(sketches[i] ^ sketches[first:i]).sum(axis=1) <= rule.allowed(total)
+        near &= root[first:i] != root[i]
         if crossing:
-            near &= blocks[:i] != blocks[i]
-        for j in np.flatnonzero(near).tolist():
+            near &= blocks[first:i] != blocks[i]
+        for j in (first + np.flatnonzero(near)).tolist():
             if root[i] == root[j]:
                 continue
             both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
@@ -194,7 +197,14 @@ def link_group(ids: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray], rule
 
 
 def verified_links(docs: DataFrame, groups: DataFrame, rule: Rule) -> DataFrame:
-    """Compare the documents (doc_id, n_shingles) of each candidate group, in tiles of bounded size."""
+    """Compare the documents (doc_id, n_shingles) of each candidate group, in tiles of bounded size.
+
+    Linked sets differ in size by a bounded factor, so a group is first split into steps of
+    that factor; each document is compared within its own step and the next.
+    """
+    step = F.floor(F.log("n_shingles") / math.log(101 / rule.percent))
+    steps = groups.select("doc_id", "n_shingles", "component", F.explode(F.array(step, step + 1)).alias("step"))
+    groups = steps.select("doc_id", "n_shingles", F.xxhash64("component", "step").alias("component"))
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("weight"))
     sizes = sizes.where("n > 1").withColumn("blocks", F.ceil(F.col("weight") / TILE_SHINGLES).cast("int"))
     members = groups.join(sizes, "component").select("doc_id", "component", "blocks", "n_shingles").checkpoint()
