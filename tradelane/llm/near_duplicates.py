@@ -4,9 +4,11 @@ A document's shingles are dealt into chunks by hash, and each chunk is the XOR o
 shingles' hashes. One differing shingle changes one chunk, so the number of chunks in
 which two sketches differ is at most the symmetric difference of their sets. Within a
 band of set sizes the threshold allows at most D differences; a sketch of more than D
-chunks therefore shares a chunk with every document it links to. Equal chunks give
-groups of candidates; inside these, one-bit parity sketches rule out most pairs by
-their Hamming distance, and the shingle sets decide the rest.
+chunks therefore shares a chunk with every document it links to, and with some chunks
+to spare each document can leave out its most frequent ones, which come from passages
+that many documents quote. Equal chunks give groups of candidates; inside these, one-bit
+parity sketches rule out most pairs by their Hamming distance, and the shingle sets
+decide the rest.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelane.llm.components import connected_components
+from tradelane.llm.repeats import saved
 from tradelane.llm.text import NON_SPACE, Texts, hash_words, mix, text_slices
 
 BAND_RATIO = 1.5
@@ -30,6 +33,8 @@ SKETCH_BITS = 1024
 #: Shingles compared by one task; larger groups are cut into blocks that are compared pairwise.
 TILE_SHINGLES = 3_000_000
 BROADCAST_ROWS = 1_000_000
+#: A chunk is frequent if more than one in so many documents has it; that bounds the number of frequent chunks.
+FREQUENT_PART = 20_000
 
 
 class Rule(NamedTuple):
@@ -44,24 +49,42 @@ class Rule(NamedTuple):
 
 
 class Band(NamedTuple):
+    """Set sizes from ``low`` up to the next band's, and the chunks of a sketch; none if only equal sets link."""
+
     low: int
     chunks: int
-    spare: int
 
 
 @lru_cache(maxsize=4)
 def bands(rule: Rule) -> list[Band]:
-    """Set size bands; ``spare`` chunks may be empty without losing a link. No chunks: only equal sets link."""
+    """Size bands; a sketch has an eighth more chunks than two linked sets of the band can differ in."""
     out, low = [], 1
     while low < 2**31:
         high = max(low + 1, math.ceil(low * BAND_RATIO))
         most = rule.allowed(2 * (high - 1))
-        spare = 1 + most // 25 if most else 0
-        out.append(Band(low, most + 1 + spare if most else 0, spare))
+        out.append(Band(low, most + 2 + most // 8 if most else 0))
         low = high
     return out
 
 
+@lru_cache(maxsize=100_000)
+def sketch_layout(size: int, rule: Rule) -> list[tuple[int, int, int]]:
+    """(band, chunks, chunks to compare) of a set's sketches: in its own size band and, near its end, in the next.
+
+    A set that differs from a partner in at most d chunks shares all others with it. If both
+    leave out all but their d + 1 rarest chunks, the rarest that they share is still in both.
+    """
+    sizes, largest = bands(rule), 100 * size // rule.percent
+    own = next(i for i in range(len(sizes) - 1, -1, -1) if sizes[i].low <= size)
+    out = []
+    for i in (own, own + 1):
+        if i + 1 < len(sizes) and largest >= sizes[i].low:
+            most = rule.allowed(size + min(largest, sizes[i + 1].low - 1))
+            if most:
+                out.append((i, sizes[i].chunks, most + 1))
+    return out
+
+
 def shingle_sets(texts: Texts, words: int) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text; a shorter text is one shingle, an empty one has none."""
     found = hash_words(texts, NON_SPACE)
@@ -83,27 +106,20 @@ def shingle_sets(texts: Texts, words: int) -> list[np.ndarray]:
 
 
 def chunk_keys(shingles: np.ndarray, rule: Rule) -> np.ndarray:
-    """Keys of all chunks of a set's sketch, in its own size band and, near its end, in the next."""
-    sizes = bands(rule)
-    own = next(i for i in range(len(sizes) - 1, -1, -1) if sizes[i].low <= len(shingles))
+    """Keys of all chunks of a set's sketches; those of empty chunks are negative."""
     keys = []
-    for i in (own, own + 1):
-        band = sizes[i]
-        if not band.chunks or (i > own and len(shingles) * 100 < rule.percent * band.low):
-            continue
-        slots = (shingles % np.uint64(band.chunks)).astype(np.int64)
-        values = np.zeros(band.chunks, np.uint64)
+    for i, chunks, _ in sketch_layout(len(shingles), rule) if len(shingles) else []:
+        slots = (shingles % np.uint64(chunks)).astype(np.int64)
+        values = np.zeros(chunks, np.uint64)
         np.bitwise_xor.at(values, slots, mix(shingles + np.uint64(i)))
-        filled = np.bincount(slots, minlength=band.chunks) > 0
-        if band.chunks - filled.sum() > band.spare:
-            filled[:] = True
-        place = np.flatnonzero(filled).astype(np.uint64) + np.uint64(i << 32)
-        keys.append(mix(values[filled] ^ mix(place)))
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+        empty = np.bincount(slots, minlength=chunks) == 0
+        place = np.arange(chunks, dtype=np.uint64) + np.uint64(i << 32)
+        keys.append(mix(values ^ mix(place)) >> np.uint64(1) | empty.astype(np.uint64) << np.uint64(63))
+    return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
 def describe_sets(docs: DataFrame, rule: Rule) -> DataFrame:
-    """Size and order-free 128-bit fingerprint of every row's shingle set."""
+    """Size, order-free 128-bit fingerprint and chunk keys (64-bit integers) of every row's shingle set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,30 +131,62 @@ def describe_sets(docs: DataFrame, rule: Rule) -> DataFrame:
                         batch["doc_id"].slice(texts.first, len(texts)),
                         pa.array([len(s) for s in sets], pa.int64()),
                         *(pa.array(np.ascontiguousarray(prints[:, k]).view(np.int64)) for k in range(2)),
+                        pa.array([chunk_keys(s, rule).tobytes() for s in sets], pa.binary()),
                     ],
-                    names=["doc_id", "n_shingles", "print_a", "print_b"],
+                    names=["doc_id", "n_shingles", "print_a", "print_b", "chunks"],
                 )
 
-    schema = "doc_id long, n_shingles long, print_a long, print_b long"
+    schema = "doc_id long, n_shingles long, print_a long, print_b long, chunks binary"
     return docs.select("doc_id", "text").mapInArrow(describe, schema)
 
 
-def candidate_links(docs: DataFrame, rule: Rule) -> DataFrame:
+def _joined_keys(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.int64)
+
+
+def frequent_chunks(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of the chunks that many documents have, with their counts.
+
+    Only the order in which chunks are left out depends on them, never which documents link.
+    """
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, n = np.unique(_joined_keys(batch["chunks"]), return_counts=True)
+            chosen = (n > 1) & (keys >= 0)
+            yield pa.RecordBatch.from_pydict({"key": keys[chosen], "n": n[chosen]})
+
+    counts = sets.select("chunks").mapInArrow(repeated, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") > sets.count() / FREQUENT_PART).toArrow().sort_by("key")
+    return found["key"].to_numpy(), found["n"].to_numpy()
+
+
+def candidate_links(sets: DataFrame, rule: Rule) -> DataFrame:
     """Edges (a, b) from every document to the first one with an equal chunk.
 
     They join all candidates of a group without listing its pairs. Keys arrive sorted
     and are read as a stream, so a very large group needs no more memory than a small one.
     """
+    frequent = sets.sparkSession.sparkContext.broadcast(frequent_chunks(sets))
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, counts = frequent.value
         for batch in batches:
-            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            for texts in text_slices(batch["text"]):
-                found = [chunk_keys(s, rule) if len(s) else s for s in shingle_sets(texts, rule.words)]
-                owners = np.repeat(ids[texts.first : texts.first + len(texts)], [len(k) for k in found])
-                yield pa.RecordBatch.from_pydict(
-                    {"key": np.concatenate(found).view(np.int64), "doc_id": owners.astype(np.int64)}
-                )
+            keys = _joined_keys(batch["chunks"])
+            count = np.zeros(len(keys), np.int64)
+            if len(known):
+                place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                count = np.where(known[place] == keys, counts[place], 0)
+            count[keys < 0] = np.iinfo(np.int64).max
+            start, chosen, owners = 0, [], []
+            for doc, size in zip(batch["doc_id"].to_pylist(), batch["n_shingles"].to_pylist()):
+                for _, chunks, compared in sketch_layout(size, rule) if size else []:
+                    part = slice(start, start + chunks)
+                    chosen.append(start + np.lexsort((keys[part], count[part]))[:compared])
+                    owners.append(np.full(compared, doc))
+                    start += chunks
+            if chosen:
+                yield pa.RecordBatch.from_pydict({"key": keys[np.concatenate(chosen)], "doc_id": np.concatenate(owners)})
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_key, leader = None, 0
@@ -153,7 +201,7 @@ def candidate_links(docs: DataFrame, rule: Rule) -> DataFrame:
             pairs = np.unique(np.stack([doc, leaders], axis=1)[doc != leaders], axis=0)
             yield pa.RecordBatch.from_pydict({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    rows = docs.select("doc_id", "text").mapInArrow(keys, "key long, doc_id long")
+    rows = sets.select("doc_id", "n_shingles", "chunks").mapInArrow(rarest, "key long, doc_id long")
     dealt = rows.repartition("key").sortWithinPartitions("key", "doc_id")
     return dealt.mapInArrow(links, "a long, b long").distinct()
 
@@ -243,15 +291,15 @@ def duplicate_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     Null and empty texts have no shingles and link with nothing. Rows that share an id
     count as one document, and rows with equal sets are linked without being compared.
     """
-    sets = describe_sets(docs.where("doc_id IS NOT NULL"), rule).checkpoint()
+    sets = saved(docs.sparkSession, describe_sets(docs.where("doc_id IS NOT NULL"), rule), "shingle-sets")
     key = ["n_shingles", "print_a", "print_b"]
     equal = sets.where("n_shingles > 0").groupBy(key).agg(F.min("doc_id").alias("first_id")).checkpoint()
-    groups = connected_components(candidate_links(docs.where("doc_id IS NOT NULL"), rule))
+    groups = connected_components(candidate_links(sets, rule))
     members = equal.select(F.col("first_id").alias("doc_id"), "n_shingles")
     members = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
     linked = connected_components(verified_links(docs, members, rule)).withColumnRenamed("node", "first_id")
     named = equal.join(linked, "first_id", "left").withColumn("component", F.coalesce("component", "first_id"))
-    joined = sets.join(named, key, "left")
+    joined = sets.drop("chunks").join(named, key, "left")
     return joined.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
