@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -33,8 +34,8 @@ SKETCH_BITS = 1024
 #: Shingles compared by one task; larger groups are cut into blocks that are compared pairwise.
 TILE_SHINGLES = 3_000_000
 BROADCAST_ROWS = 1_000_000
-#: A chunk is frequent if more than one in so many documents has it; that bounds the number of frequent chunks.
-FREQUENT_PART = 20_000
+#: The table of the most frequent chunks, which every task reads, holds at most so many.
+FREQUENT_CHUNKS = 1_000_000
 
 
 class Rule(NamedTuple):
@@ -145,7 +146,7 @@ def _joined_keys(column: pa.Array) -> np.ndarray:
 
 
 def frequent_chunks(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys of the chunks that many documents have, with their counts.
+    """Sorted keys of the most frequent chunks, at most ``FREQUENT_CHUNKS``, with their counts.
 
     Only the order in which chunks are left out depends on them, never which documents link.
     """
@@ -157,7 +158,10 @@ def frequent_chunks(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             yield pa.RecordBatch.from_pydict({"key": keys[chosen], "n": n[chosen]})
 
     counts = sets.select("chunks").mapInArrow(repeated, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    found = counts.where(F.col("n") > sets.count() / FREQUENT_PART).toArrow().sort_by("key")
+    counts, level = counts.checkpoint(), F.floor(F.log2("n"))
+    levels = counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    fitting = [r.level for r, n in zip(levels, accumulate(r["count"] for r in levels)) if n <= FREQUENT_CHUNKS]
+    found = counts.where(level >= min(fitting, default=64)).toArrow().sort_by("key")
     return found["key"].to_numpy(), found["n"].to_numpy()
 
 
