@@ -31,6 +31,7 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NUMBER = re.compile(r"\d+")
 #: Elements that stay inside a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter q s samp small "
@@ -71,7 +72,8 @@ def _open(tag: str, attributes: str, parent: Element) -> Element:
         role = NOISE
     elif role == PLAIN and (tag in ("article", "main") or "main" in words):
         role = ARTICLE
-    return Element(tag, f"{parent.path}/{tag}.{names}" if names else f"{parent.path}/{tag}", role)
+    # Numbers in names tell pages of one template apart, such as post-17 and post-18.
+    return Element(tag, f"{parent.path}/{tag}.{_NUMBER.sub('0', names)}" if names else f"{parent.path}/{tag}", role)
 
 
 def parse_blocks(page: str | None) -> list[Block]:
@@ -140,7 +142,7 @@ def host_of(url: str) -> Column:
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """Importance (0 to 1) of every node of every host: ``host, node, importance``."""
+    """Importance (0 to 1) of every node of every host: ``host, node, role, importance``."""
 
     def nodes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -173,7 +175,8 @@ def style_tree(pages: DataFrame) -> DataFrame:
 
     varied = 0.9 * entropy("content") + 0.1 * entropy("style")
     importance = F.when(F.col("role") == NOISE, 0.0).when(F.col("role") == ARTICLE, 1.0)
-    return merged.select("host", "node", importance.otherwise(varied * (1 - F.col("links") / n)).alias("importance"))
+    importance = importance.otherwise(varied * (1 - F.col("links") / n))
+    return merged.select("host", "node", "role", importance.alias("importance"))
 
 
 def extract_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE, broadcast_rows: int = 100_000) -> DataFrame:
@@ -183,7 +186,8 @@ def extract_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE, broad
     keeps all blocks that no role marks as noise. Repeated rows are extracted alike.
     The table of removed branches is broadcast when it is small, else joined by host.
     """
-    low = style_tree(pages).where(F.col("importance") < min_importance)
+    # Branches that their role marks as noise are known without the tree, so the table leaves them out.
+    low = style_tree(pages).where((F.col("importance") < min_importance) & (F.col("role") != NOISE))
     removed = low.groupBy("host").agg(F.collect_set("node").alias("removed")).checkpoint()
     size = removed.agg(F.coalesce(F.sum(F.size("removed")), F.lit(0))).first()[0]
 
@@ -195,6 +199,8 @@ def extract_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE, broad
                 digests: dict[str, int] = {}
                 kept = []
                 for block in parse_blocks(page):
+                    if block.role == NOISE:
+                        continue
                     if block.path not in digests:
                         digests[block.path] = _digest(block.path)
                     if digests[block.path] not in gone:
