@@ -20,7 +20,6 @@ from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +30,10 @@ from tradelane.llm.text import NON_SPACE, Texts, hash_words, mix, text_slices
 
 BAND_RATIO = 1.5
 SKETCH_BITS = 1024
-#: Shingles compared by one task; larger groups are cut into blocks that are compared pairwise.
-TILE_SHINGLES = 3_000_000
+#: Shingles in a block; larger groups are cut into blocks, and a task compares at most two.
+TILE_SHINGLES = 1_000_000
+#: A document's sketch takes as much memory as so many shingles while it is compared.
+SKETCH_WEIGHT = SKETCH_BITS // 8
 BROADCAST_ROWS = 1_000_000
 #: The table of the most frequent chunks, which every task reads, holds at most so many.
 FREQUENT_CHUNKS = 1_000_000
@@ -257,10 +258,11 @@ def verified_links(docs: DataFrame, groups: DataFrame, rule: Rule) -> DataFrame:
     step = F.floor(F.log("n_shingles") / math.log(101 / rule.percent))
     steps = groups.select("doc_id", "n_shingles", "component", F.explode(F.array(step, step + 1)).alias("step"))
     groups = steps.select("doc_id", "n_shingles", F.xxhash64("component", "step").alias("component"))
-    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("weight"))
+    load = F.sum(F.col("n_shingles") + SKETCH_WEIGHT)
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"), load.alias("weight"))
     sizes = sizes.where("n > 1").withColumn("blocks", F.ceil(F.col("weight") / TILE_SHINGLES).cast("int"))
     members = groups.join(sizes, "component").select("doc_id", "component", "blocks", "n_shingles").checkpoint()
-    rows, weight = members.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    rows, weight = members.agg(F.count(F.lit(1)), F.coalesce(load, F.lit(0))).first()
     # Small groups share a cell; a large one has cells of its own, one per pair of blocks.
     cells = F.pmod(F.xxhash64("component"), F.lit(math.ceil(weight / TILE_SHINGLES) * 4 or 1))
     block = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.col("blocks")).cast("int")
@@ -274,19 +276,20 @@ def verified_links(docs: DataFrame, groups: DataFrame, rule: Rule) -> DataFrame:
     )
     placed = placed.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
 
-    def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["component", "doc_id"], kind="stable")
-        sets = [s for texts in text_slices(pa.array(frame["text"])) for s in shingle_sets(texts, rule.words)]
-        ids, blocks = frame["doc_id"].to_numpy(), frame["block"].to_numpy()
-        cuts = np.flatnonzero(np.diff(frame["component"].to_numpy())) + 1
+    def compare(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("component", "ascending"), ("doc_id", "ascending")])
+        sets = [s for texts in text_slices(tile["text"]) for s in shingle_sets(texts, rule.words)]
+        ids, blocks = tile["doc_id"].to_numpy(), tile["block"].to_numpy()
+        cuts = np.flatnonzero(np.diff(tile["component"].to_numpy())) + 1
         found = []
-        for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(frame)]):
+        for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(ids)]):
             found += link_group(ids[a:b], blocks[a:b], sets[a:b], rule)
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+        pairs = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     wanted = F.broadcast(placed) if rows <= BROADCAST_ROWS else placed
     tiles = docs.select("doc_id", "text").join(wanted, "doc_id")
-    return tiles.groupBy("large", "cell", "i", "j").applyInPandas(compare, "a long, b long")
+    return tiles.groupBy("large", "cell", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def duplicate_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
