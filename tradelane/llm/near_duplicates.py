@@ -6,22 +6,22 @@ which two sketches differ is at most the symmetric difference of their sets. Wit
 band of set sizes the threshold allows at most D differences; a sketch of more than D
 chunks therefore shares a chunk with every document it links to, and with some chunks
 to spare each document can leave out its most frequent ones, which come from passages
-that many documents quote. Equal chunks give groups of candidates; inside these, one-bit
-parity sketches rule out most pairs by their Hamming distance, and the shingle sets
-decide the rest.
+that many documents quote. Equal chunks give groups of candidates. One-bit parity
+sketches, whose Hamming distance is never above the symmetric difference, split these
+into groups of similar documents, and only there are texts read and shingle sets compared.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelane.llm.components import connected_components
@@ -29,11 +29,10 @@ from tradelane.llm.repeats import saved
 from tradelane.llm.text import NON_SPACE, Texts, hash_words, mix, text_slices
 
 BAND_RATIO = 1.5
-SKETCH_BITS = 1024
-#: Shingles in a block; larger groups are cut into blocks, and a task compares at most two.
+#: Work of one block, in shingles; larger groups are cut into blocks, and a task compares at most two.
 TILE_SHINGLES = 1_000_000
-#: A document's sketch takes as much memory as so many shingles while it is compared.
-SKETCH_WEIGHT = SKETCH_BITS // 8
+#: What a document adds to that work besides its shingles.
+DOCUMENT_LOAD = 128
 BROADCAST_ROWS = 1_000_000
 #: The table of the most frequent chunks, which every task reads, holds at most so many.
 FREQUENT_CHUNKS = 1_000_000
@@ -120,8 +119,20 @@ def chunk_keys(shingles: np.ndarray, rule: Rule) -> np.ndarray:
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit per slot, packed: whether an odd number of shingles fall there. About as many bits as shingles."""
+    bits = 1 << max(8, len(shingles).bit_length())
+    return np.packbits(np.bincount((shingles >> np.uint64(40)).astype(np.int64) % bits, minlength=bits) & 1)
+
+
+def stack_sketches(sketches: list[np.ndarray]) -> np.ndarray:
+    """One row per sketch; longer ones are folded to the length of the shortest."""
+    width = min(map(len, sketches))
+    return np.stack([np.bitwise_xor.reduce(s.reshape(-1, width), axis=0) for s in sketches]).view(np.uint64)
+
+
 def describe_sets(docs: DataFrame, rule: Rule) -> DataFrame:
-    """Size, order-free 128-bit fingerprint and chunk keys (64-bit integers) of every row's shingle set."""
+    """Size, order-free 128-bit fingerprint, chunk keys (64-bit integers) and parity sketch of every row's shingle set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,11 +145,12 @@ def describe_sets(docs: DataFrame, rule: Rule) -> DataFrame:
                         pa.array([len(s) for s in sets], pa.int64()),
                         *(pa.array(np.ascontiguousarray(prints[:, k]).view(np.int64)) for k in range(2)),
                         pa.array([chunk_keys(s, rule).tobytes() for s in sets], pa.binary()),
+                        pa.array([parity_sketch(s).tobytes() for s in sets], pa.binary()),
                     ],
-                    names=["doc_id", "n_shingles", "print_a", "print_b", "chunks"],
+                    names=["doc_id", "n_shingles", "print_a", "print_b", "chunks", "sketch"],
                 )
 
-    schema = "doc_id long, n_shingles long, print_a long, print_b long, chunks binary"
+    schema = "doc_id long, n_shingles long, print_a long, print_b long, chunks binary, sketch binary"
     return docs.select("doc_id", "text").mapInArrow(describe, schema)
 
 
@@ -211,58 +223,70 @@ def candidate_links(sets: DataFrame, rule: Rule) -> DataFrame:
     return dealt.mapInArrow(links, "a long, b long").distinct()
 
 
-def parity_sketches(sets: list[np.ndarray]) -> np.ndarray:
-    """One bit per slot: whether an odd number of shingles fall there."""
-    bits = np.zeros((len(sets), SKETCH_BITS), np.uint8)
-    for row, s in zip(bits, sets):
-        row[:] = np.bincount((s >> np.uint64(40)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
-    return np.packbits(bits, axis=1).view(np.uint64)
+class Described(NamedTuple):
+    """Documents of a tile: set sizes, parity sketches and, where they are to decide, the shingle sets."""
+
+    sizes: np.ndarray
+    sketches: list[np.ndarray]
+    sets: list[np.ndarray] | None = None
+
+    def take(self, order: np.ndarray) -> Described:
+        sets = None if self.sets is None else [self.sets[i] for i in order]
+        return Described(self.sizes[order], [self.sketches[i] for i in order], sets)
 
 
-def link_group(ids: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray], rule: Rule) -> list[tuple[int, int]]:
-    """Verified links that join all linked documents of one candidate group.
+def link_group(ids: np.ndarray, blocks: np.ndarray, group: Described, rule: Rule) -> list[tuple[int, int]]:
+    """Links that join all linked documents of one candidate group.
 
-    With two blocks, only pairs across them are compared. A pair that verified links
-    already join is skipped, so the result is a forest.
+    Without shingle sets, all pairs whose sketches are near enough link. With two blocks,
+    only pairs across them are compared. A pair that earlier links already join is
+    skipped, so the result is a forest.
     """
-    order = np.argsort([-len(s) for s in sets], kind="stable")
-    ids, blocks, sets = ids[order], blocks[order], [sets[i] for i in order]
-    sketches, sizes = parity_sketches(sets), np.array([len(s) for s in sets])
-    root = np.arange(len(ids))
+    order = np.argsort(-group.sizes, kind="stable")
+    ids, blocks, (sizes, sketches, sets) = ids[order], blocks[order], group.take(order)
+    stacked, root = stack_sketches(sketches), np.arange(len(ids))
     crossing = len(np.unique(blocks)) > 1
     found = []
     for i in range(1, len(ids)):
         # Sizes fall, so those near enough in size come last.
         first = int(np.searchsorted(-rule.percent * sizes[:i], -100 * sizes[i]))
         total = sizes[i] + sizes[first:i]
-        near = np.bitwise_count(sketches[i] ^ sketches[first:i]).sum(axis=1) <= rule.allowed(total)
+        near = np.bitwise_count(stacked[i] ^ stacked[first:i]).sum(axis=1) <= rule.allowed(total)
         near &= root[first:i] != root[i]
         if crossing:
             near &= blocks[first:i] != blocks[i]
         for j in (first + np.flatnonzero(near)).tolist():
             if root[i] == root[j]:
                 continue
-            both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * both >= rule.percent * (sizes[i] + sizes[j] - both):
-                found.append((int(ids[i]), int(ids[j])))
-                root[root == root[i]] = root[j]
+            if sets is not None:
+                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * both < rule.percent * (sizes[i] + sizes[j] - both):
+                    continue
+            found.append((int(ids[i]), int(ids[j])))
+            root[root == root[i]] = root[j]
     return found
 
 
-def verified_links(docs: DataFrame, groups: DataFrame, rule: Rule) -> DataFrame:
-    """Compare the documents (doc_id, n_shingles) of each candidate group, in tiles of bounded size.
+def links_within(
+    groups: DataFrame, rows: DataFrame, load: Column, describe: Callable[[pa.Table], Described], rule: Rule
+) -> DataFrame:
+    """Links (a, b) inside groups (doc_id, n_shingles, component), from what ``describe`` makes of ``rows``.
 
     Linked sets differ in size by a bounded factor, so a group is first split into steps of
-    that factor; each document is compared within its own step and the next.
+    that factor; each document is compared within its own step and with the next. A step
+    whose ``load`` is above ``TILE_SHINGLES`` is cut into blocks that are compared pairwise.
     """
     step = F.floor(F.log("n_shingles") / math.log(101 / rule.percent))
-    steps = groups.select("doc_id", "n_shingles", "component", F.explode(F.array(step, step + 1)).alias("step"))
-    groups = steps.select("doc_id", "n_shingles", F.xxhash64("component", "step").alias("component"))
-    load = F.sum(F.col("n_shingles") + SKETCH_WEIGHT)
-    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"), load.alias("weight"))
-    sizes = sizes.where("n > 1").withColumn("blocks", F.ceil(F.col("weight") / TILE_SHINGLES).cast("int"))
-    members = groups.join(sizes, "component").select("doc_id", "component", "blocks", "n_shingles").checkpoint()
-    rows, weight = members.agg(F.count(F.lit(1)), F.coalesce(load, F.lit(0))).first()
+    places = [F.struct((step + k).alias("step"), F.lit(k == 0).alias("own")) for k in (0, 1)]
+    steps = groups.select("doc_id", load.alias("load"), "component", F.inline(F.array(*places)))
+    steps = steps.select("doc_id", "load", "own", F.xxhash64("component", "step").alias("component"))
+    sizes = steps.groupBy("component").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("load").alias("weight"), F.bool_or("own").alias("own")
+    )
+    # Without documents of its own, a step holds only pairs that the step before compares.
+    sizes = sizes.where("n > 1 AND own").select("component", F.ceil(F.col("weight") / TILE_SHINGLES).cast("int").alias("blocks"))
+    members = steps.join(sizes, "component").select("doc_id", "component", "blocks", "load").checkpoint()
+    copies, weight = members.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("blocks", "load"))).first()
     # Small groups share a cell; a large one has cells of its own, one per pair of blocks.
     cells = F.pmod(F.xxhash64("component"), F.lit(math.ceil(weight / TILE_SHINGLES) * 4 or 1))
     block = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.col("blocks")).cast("int")
@@ -278,20 +302,39 @@ def verified_links(docs: DataFrame, groups: DataFrame, rule: Rule) -> DataFrame:
 
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("component", "ascending"), ("doc_id", "ascending")])
-        sets = [s for texts in text_slices(tile["text"]) for s in shingle_sets(texts, rule.words)]
-        ids, blocks = tile["doc_id"].to_numpy(), tile["block"].to_numpy()
+        ids, blocks, described = tile["doc_id"].to_numpy(), tile["block"].to_numpy(), describe(tile)
         cuts = np.flatnonzero(np.diff(tile["component"].to_numpy())) + 1
         found = []
         for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(ids)]):
-            found += link_group(ids[a:b], blocks[a:b], sets[a:b], rule)
+            found += link_group(ids[a:b], blocks[a:b], described.take(np.arange(a, b)), rule)
         pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    wanted = F.broadcast(placed) if rows <= BROADCAST_ROWS else placed
-    tiles = docs.select("doc_id", "text").join(wanted, "doc_id")
+    tiles = rows.join(F.broadcast(placed) if copies <= BROADCAST_ROWS else placed, "doc_id")
     return tiles.groupBy("large", "cell", "i", "j").applyInArrow(compare, "a long, b long")
 
 
+def similar_links(sets: DataFrame, groups: DataFrame, rule: Rule) -> DataFrame:
+    """Links between documents of a group whose sketches allow them to be near duplicates."""
+
+    def describe(tile: pa.Table) -> Described:
+        return Described(tile["size"].to_numpy(), [np.frombuffer(s, np.uint8) for s in tile["sketch"].to_pylist()])
+
+    rows = sets.select("doc_id", F.col("n_shingles").alias("size"), "sketch")
+    # A sketch takes a sixty-fourth of the memory of its shingles.
+    return links_within(groups, rows, F.col("n_shingles") / 64 + DOCUMENT_LOAD, describe, rule)
+
+
+def verified_links(docs: DataFrame, groups: DataFrame, rule: Rule) -> DataFrame:
+    """Links between documents of a group whose shingle sets overlap as the rule demands."""
+
+    def describe(tile: pa.Table) -> Described:
+        sets = [s for texts in text_slices(tile["text"]) for s in shingle_sets(texts, rule.words)]
+        return Described(np.array([len(s) for s in sets]), [parity_sketch(s) for s in sets], sets)
+
+    return links_within(groups, docs.select("doc_id", "text"), F.col("n_shingles") + DOCUMENT_LOAD, describe, rule)
+
+
 def duplicate_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """``doc_id, n_shingles, component_id`` per row; a component is named by its smallest id.
 
@@ -301,12 +344,15 @@ def duplicate_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     sets = saved(docs.sparkSession, describe_sets(docs.where("doc_id IS NOT NULL"), rule), "shingle-sets")
     key = ["n_shingles", "print_a", "print_b"]
     equal = sets.where("n_shingles > 0").groupBy(key).agg(F.min("doc_id").alias("first_id")).checkpoint()
-    groups = connected_components(candidate_links(sets, rule))
-    members = equal.select(F.col("first_id").alias("doc_id"), "n_shingles")
-    members = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
-    linked = connected_components(verified_links(docs, members, rule)).withColumnRenamed("node", "first_id")
+    distinct = equal.select(F.col("first_id").alias("node"), "n_shingles")
+
+    def members(links: DataFrame) -> DataFrame:
+        return distinct.join(connected_components(links), "node").withColumnRenamed("node", "doc_id")
+
+    similar = members(similar_links(sets, members(candidate_links(sets, rule)), rule))
+    linked = connected_components(verified_links(docs, similar, rule)).withColumnRenamed("node", "first_id")
     named = equal.join(linked, "first_id", "left").withColumn("component", F.coalesce("component", "first_id"))
-    joined = sets.drop("chunks").join(named, key, "left")
+    joined = sets.drop("chunks", "sketch").join(named, key, "left")
     return joined.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
