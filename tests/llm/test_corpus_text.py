@@ -140,6 +140,48 @@ def test_scores_against_counted_unigrams(spark):
         assert r.score < 0
 
 
+def spelled_by_hand(token, counts, order=5):
+    """Probability of a token from ``counts[context][byte]``, escaping to shorter contexts byte by byte."""
+    text, result = " " + token + " ", 1.0
+    for at in range(1, len(text)):
+        excluded = set()
+        for size in range(min(at, order), -1, -1):
+            known = counts.get(text[at - size : at], {}) if size else counts[""]
+            if not known:
+                continue
+            left = {b: n for b, n in known.items() if b not in excluded}
+            if text[at] in left:
+                result *= (left[text[at]] - 0.5) / sum(left.values())
+                break
+            result *= 0.5 * len(left) / sum(left.values()) if left else 1
+            excluded = set(known)
+        else:
+            result /= 256
+    return result
+
+
+def test_rare_words_teach_in_a_large_corpus(spark):
+    # 20 MB of one word; every other word was seen once.
+    common = spark.range(40).select(F.col("id").alias("doc_id"), F.expr("repeat('the ', 125000)").alias("text"))
+    rare = ["zebra", "then", "bother", "quagga"]
+    asked = ["zebra", "zebras", "other", "quaggas", "thz", "ÿ", "brother"]
+    rows = spark.createDataFrame([*enumerate(rare, 40), *enumerate(asked, 100)], "doc_id long, text string")
+    scored, totals = lm_scoring.score_documents(common.unionByName(rows), F.col("doc_id") < 100)
+    counts, seen = {}, {"the": 5_000_000} | dict.fromkeys(rare, 1)
+    for token, n in seen.items():
+        text = f" {token} "
+        for at in range(1, len(text)):
+            for size in range(min(at, 5) + 1):
+                known = counts.setdefault(text[at - size : at], {})
+                known[text[at]] = known.get(text[at], 0) + n
+    end = (totals.ends + 0.5) / (totals.tokens + 1)
+    got = {r.doc_id: r.score for r in scored.where("doc_id >= 100").collect()}
+    for i, token in enumerate(asked, 100):
+        spelled = spelled_by_hand(token.encode().decode("latin-1"), counts)
+        likely = 0.75 * seen.get(token, 0) / totals.tokens + 0.25 * spelled
+        assert got[i] == pytest.approx(np.log10(likely) + np.log10(1 - end) + np.log10(end))
+
+
 def test_page_text_without_site_furniture(spark):
     def page(i):
         return (

@@ -4,33 +4,23 @@ A token is coded byte by byte and closed by an end symbol. The context of a byte
 what stands before it in the token, at most ``ORDER`` bytes, with the token's start as
 a symbol of its own. A byte unseen in a context is coded by an escape to the next
 shorter context, where the bytes the longer one knows are excluded.
+
+The trie is a Spark table with a row per (context, byte), an entry. An entry is one
+integer: the context's length above bit 48, below it the context's bytes and the byte.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+import math
 
 import numpy as np
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 ORDER = 5
 EDGE = 0x20
 ALPHABET = 256
-
-
-class Level(NamedTuple):
-    """One context length: sorted (context, byte) keys with counts, and per context its totals.
-
-    ``rest_total`` and ``rest_kinds`` describe the next shorter context without the
-    bytes known here; they serve to code a byte after an escape from here.
-    """
-
-    pairs: np.ndarray
-    counts: np.ndarray
-    contexts: np.ndarray
-    total: np.ndarray
-    kinds: np.ndarray
-    rest_total: np.ndarray
-    rest_kinds: np.ndarray
+LEVEL_BITS = 48
 
 
 def token_keys(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,75 +45,63 @@ def join_tokens(tokens: list[bytes]) -> np.ndarray:
     return np.frombuffer(b" " + b" ".join(tokens) + b" ", np.uint8)
 
 
-def count_keys(tokens: list[bytes], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Context length, key and weighted count of every (context, byte) in the tokens."""
-    text = join_tokens(tokens)
-    keys, depth = token_keys(text)
+def count_entries(tokens: list[bytes], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Entries of all context lengths in the tokens, with their weighted counts."""
+    keys, depth = token_keys(join_tokens(tokens))
     weight = np.repeat(weights, [len(t) + 1 for t in tokens])
-    orders, found, counts = [], [], []
+    found, counts = [], []
     for k in range(ORDER + 1):
         deep = depth >= k
         unique, index = np.unique(keys[k][deep], return_inverse=True)
-        orders.append(np.full(len(unique), k))
-        found.append(unique)
+        found.append(unique | k << LEVEL_BITS)
         counts.append(np.bincount(index, weight[deep], minlength=len(unique)).astype(np.int64))
-    return np.concatenate(orders), np.concatenate(found), np.concatenate(counts)
+    return np.concatenate(found), np.concatenate(counts)
 
 
-def _find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if not len(values):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
-    return at, values[at] == wanted
+def longest_entries(tokens: list[bytes]) -> np.ndarray:
+    """The entry with the longest context of every byte of the tokens, their ends included."""
+    keys, depth = token_keys(join_tokens(tokens))
+    return keys[depth, np.arange(len(depth))] | depth << LEVEL_BITS
+
+
+def log_probabilities(counted: DataFrame) -> DataFrame:
+    """``entry, log``: log10 probability of the byte of every entry that has its byte's longest context.
 
+    ``counted`` (entry, n) also holds the entries to be judged that training lacks, with
+    n = 0, and the shorter ones of each. A context has at most 256 bytes, and so many
+    longer contexts by one, so no key of these joins and windows is ever a large one.
+    """
+    n, total, kinds = F.col("n"), F.col("total"), F.col("kinds")
+
+    def share(count: Column, of: Column) -> Column:
+        return F.log10(F.try_divide(count, of))
 
-def build(orders: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> list[Level]:
-    """The trie as one table per context length, shortest first."""
-    levels: list[Level] = []
+    out, shorter = None, None
     for k in range(ORDER + 1):
-        own = np.flatnonzero(orders == k)
-        own = own[np.argsort(keys[own])]
-        pairs, n = keys[own], counts[own].astype(np.float64)
-        contexts, first = np.unique(pairs >> 8, return_index=True)
-        total = np.add.reduceat(n, first) if len(first) else n
-        kinds = np.diff(np.append(first, len(pairs))).astype(np.float64)
-        if k == 0 or not len(pairs):
-            rest_total, rest_kinds = np.zeros(len(contexts)), ALPHABET - kinds
+        context = Window.partitionBy(F.shiftright("entry", 8))
+        level = counted.where(F.shiftright("entry", LEVEL_BITS) == k)
+        sums = {"total": F.sum("n").over(context), "kinds": F.count_if(n > 0).over(context)}
+        # ``after`` is the byte's log probability once the coder has escaped from this context.
+        if shorter is None:
+            after = unknown = F.lit(-math.log10(ALPHABET))
         else:
-            shorter = levels[-1]
-            mask = (1 << (8 * k)) - 1
-            at, known = _find(shorter.pairs, pairs & mask)
-            also = np.where(known, shorter.counts[at], 0)
-            above, there = _find(shorter.contexts, contexts & (mask >> 8))
-            rest_total = np.where(there, shorter.total[above], 0) - np.add.reduceat(also, first)
-            rest_kinds = np.where(there, shorter.kinds[above], 0) - np.add.reduceat(known.astype(np.float64), first)
-        levels.append(Level(pairs, n, contexts, total, kinds, np.maximum(rest_total, 0), np.maximum(rest_kinds, 0)))
-    return levels
-
-
-def log_probabilities(levels: list[Level], tokens: list[bytes]) -> np.ndarray:
-    """log10 probability of each token, its end included."""
-    keys, depth = token_keys(join_tokens(tokens))
-    n = keys.shape[1]
-    out, total, kinds = np.zeros(n), np.zeros(n), np.zeros(n)
-    fresh, open_ = np.ones(n, bool), np.ones(n, bool)
-    for k in range(ORDER, -1, -1):
-        level = levels[k]
-        at_level = np.flatnonzero(open_ & (depth >= k))
-        context, known = _find(level.contexts, keys[k][at_level] >> 8)
-        rows, context = at_level[known], context[known]
-        if not len(rows):
-            continue
-        total[rows] = np.where(fresh[rows], level.total[context], total[rows])
-        kinds[rows] = np.where(fresh[rows], level.kinds[context], kinds[rows])
-        pair, seen = _find(level.pairs, keys[k][rows])
+            below = F.col("entry").bitwiseAND((1 << 8 * k) - 1).bitwiseOR((k - 1) << LEVEL_BITS)
+            level = level.withColumn("below", below).join(shorter, "below")
+            sums["known_below"] = F.sum(F.when(n > 0, F.col("n_below")).otherwise(0)).over(context)
+            rest, rest_kinds = F.col("total_below") - F.col("known_below"), F.col("kinds_below") - kinds
+            after = F.when(F.col("n_below") > 0, share(F.col("n_below") - 0.5, rest))
+            after = after.when(rest_kinds > 0, share(rest_kinds * 0.5, rest) + F.col("after_below"))
+            after, unknown = after.otherwise(F.col("after_below")), F.col("log_below")
         # Half a count of every known byte is kept for the escape.
-        count = np.where(seen, level.counts[pair] - 0.5, np.maximum(kinds[rows], 0) * 0.5)
-        some = kinds[rows] > 0
-        out[rows] += np.where(some, np.log10(np.where(some, np.maximum(count, 0.5), 1) / np.where(some, total[rows], 1)), 0)
-        open_[rows[seen]] = False
-        fresh[rows] = False
-        total[rows], kinds[rows] = level.rest_total[context], level.rest_kinds[context]
-    out[open_] -= np.log10(ALPHABET)
-    sizes = np.array([len(t) + 1 for t in tokens])
-    return np.add.reduceat(out, np.cumsum(sizes) - sizes) if len(tokens) else np.zeros(0)
+        log = F.when(n > 0, share(n - 0.5, total)).when(total > 0, share(kinds * 0.5, total) + F.col("after"))
+        level = level.withColumns(sums).withColumn("after", after).withColumn("log", log.otherwise(unknown))
+        level = level.select("entry", "n", "total", "kinds", "after", "log")
+        if k < ORDER:
+            level = level.checkpoint()
+            shorter = level.toDF("below", *(f"{c}_below" for c in level.columns[1:]))
+        # Shorter contexts are the longest of a byte only where they begin with the token.
+        longest = F.lit(k == ORDER) | (F.shiftright("entry", 8 * k).bitwiseAND(0xFF) == EDGE)
+        found = level.where(longest).select("entry", "log")
+        if k:
+            out = found if out is None else out.unionByName(found)
+    return out

@@ -7,7 +7,8 @@ for the escape goes to the pretrained trie. Code lengths add up to the score.
 
 Texts are compared by white-space tokens, with A-Z lower-cased, and one end per text.
 Documents are dealt into blocks of bounded size; each block asks for the entries of its
-own tokens only, so no task ever holds the corpus vocabulary.
+own tokens only, so no task ever holds the corpus vocabulary. The vocabulary itself is
+spelled in such blocks too, which ask for the trie entries of their tokens.
 """
 
 from __future__ import annotations
@@ -21,13 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelane.llm.byte_trie import build, count_keys, log_probabilities
+from tradelane.llm.byte_trie import count_entries, log_probabilities, longest_entries
 from tradelane.llm.repeats import saved
 from tradelane.llm.text import LOWER, NON_SPACE, hash_words, text_slices
 
 BLOCK_BYTES = 16_000_000
-#: Trie entries rarer than one in this many bytes are left to the shorter context, which bounds the trie.
-RESOLUTION = 1 << 24
+#: Bytes of distinct tokens that are spelled at once.
+SPELLED_BYTES = 1_000_000
 #: Weight of the context that spans the whole token.
 WHOLE_TOKEN = 0.75
 #: Count kept for the escape by each distinct token of a document, and by the document itself.
@@ -71,20 +72,34 @@ def vocabulary(docs: DataFrame, training: Column) -> DataFrame:
     return counted.groupBy("hash").agg(F.min("token").alias("token"), F.sum("n").alias("n"))
 
 
-def pretrain(words: DataFrame) -> list:
-    """The trie of all training tokens, counted in parallel and collected at bounded size."""
+def spell(words: DataFrame) -> DataFrame:
+    """``hash, n, spelled`` of every token: its log10 probability in the trie of all training tokens."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                columns = count_keys(batch["token"].to_pylist(), batch["n"].to_numpy())
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["level", "key", "n"])
-
-    counted = words.where("n > 0").select("token", "n").mapInArrow(count, "level long, key long, n long")
-    counted = counted.groupBy("level", "key").agg(F.sum("n").alias("n")).checkpoint()
-    size = counted.where("level = 0").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    kept = counted.where(F.col("n") >= size / RESOLUTION).toArrow()
-    return build(*(kept[c].to_numpy() for c in ("level", "key", "n")))
+                entries, n = count_entries(batch["token"].to_pylist(), batch["n"].to_numpy())
+                yield pa.RecordBatch.from_pydict({"entry": entries, "n": n})
+
+    def entries_of(table: pa.Table) -> pa.Table:
+        entries = np.unique(longest_entries(table["token"].to_pylist()))
+        return pa.table({"block": pa.array(np.full(len(entries), table["block"][0].as_py(), np.int32)), "entry": entries})
+
+    def add_up(block: pa.Table, known: pa.Table) -> pa.Table:
+        tokens = block["token"].to_pylist()
+        entries = known["entry"].to_numpy()
+        order = np.argsort(entries)
+        logs = known["log"].to_numpy()[order][np.searchsorted(entries[order], longest_entries(tokens))]
+        sizes = np.array([len(t) + 1 for t in tokens])
+        return pa.table({"hash": block["hash"], "n": block["n"], "spelled": np.add.reduceat(logs, np.cumsum(sizes) - sizes)})
+
+    counted = words.select("token", "n").mapInArrow(count, "entry long, n long")
+    trie = log_probabilities(counted.groupBy("entry").agg(F.sum("n").alias("n")).checkpoint())
+    size = words.agg(F.coalesce(F.sum(F.octet_length("token") + 1), F.lit(0))).first()[0]
+    number = F.pmod(F.xxhash64("hash"), F.lit(math.ceil(size / SPELLED_BYTES) or 1)).cast("int")
+    blocks = words.select("hash", "token", "n", number.alias("block"))
+    asked = blocks.groupBy("block").applyInArrow(entries_of, "block int, entry long").join(trie, "entry")
+    return blocks.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(add_up, "hash long, n long, spelled double")
 
 
 def adaptive_scores(index: np.ndarray, first: np.ndarray, logs: np.ndarray) -> np.ndarray:
@@ -122,14 +137,6 @@ def score_documents(docs: DataFrame, training: Column) -> tuple[DataFrame, Total
     size, ends = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if(training)).first()
     tokens, distinct = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     totals = Totals(tokens + ends, distinct + (ends > 0), ends)
-    trie = spark.sparkContext.broadcast(pretrain(words))
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spelled = 10 ** log_probabilities(trie.value, batch["token"].to_pylist())
-            whole = batch["n"].to_numpy() / max(1, totals.tokens)
-            logs = np.log10(np.maximum(WHOLE_TOKEN * whole + (1 - WHOLE_TOKEN) * spelled, 1e-300))
-            yield pa.RecordBatch.from_pydict({"hash": batch["hash"], "n": batch["n"], "log": logs})
 
     def tokens_of(table: pa.Table) -> pa.Table:
         found = [np.unique(hash_words(t, NON_SPACE).hashes) for t in text_slices(table["text"])]
@@ -168,7 +175,8 @@ def score_documents(docs: DataFrame, training: Column) -> tuple[DataFrame, Total
             )
         return pa.concat_tables(parts)
 
-    entries = words.mapInArrow(weigh, "hash long, n long, log double")
+    likely = WHOLE_TOKEN * F.col("n") / max(1, totals.tokens) + (1 - WHOLE_TOKEN) * F.pow(F.lit(10.0), "spelled")
+    entries = spell(words).select("hash", "n", F.log10(F.greatest(likely, F.lit(1e-300))).alias("log"))
     number = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(math.ceil(size / BLOCK_BYTES) or 1)).cast("int")
     blocks = docs.select("doc_id", "text", number.alias("block"))
     asked = blocks.groupBy("block").applyInArrow(tokens_of, "block int, hash long").join(entries, "hash")
