@@ -64,8 +64,7 @@ def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == components_of(texts, 3, 90)
 
 
-def test_repeated_strings_equal_brute_force(docs):
-    frame, texts = docs
+def check_repeats(frame, texts):
     raw = [(t or "").encode() for t in texts]
     size = repeats.LENGTH
     seen = Counter(t[k : k + size] for t in raw for k in range(len(t) - size + 1))
@@ -80,10 +79,33 @@ def test_repeated_strings_equal_brute_force(docs):
         spans = int((np.diff(np.concatenate([[False], gone]).astype(int)) == 1).sum())
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans) == (len(text), int(gone.sum()), spans)
         assert got[i].kept_sha256 == hashlib.sha256(kept).hexdigest()
+
+
+def test_repeated_strings_equal_brute_force(docs):
+    frame, texts = docs
+    check_repeats(frame, texts)
     cleaned = repeats.remove_repeats(frame)
     assert cleaned.columns == frame.columns and cleaned.count() == len(texts)
 
 
+def test_windows_of_frequent_anchors_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "FREQUENT", 10, raising=False)
+    rng, sizes, match = np.random.default_rng(8), [], repeats.match_contexts
+    noise = lambda n: "".join(map(chr, rng.integers(97, 123, n)))
+    line, longer = noise(150), noise(90)
+    texts = [noise(int(rng.integers(0, 300))) + line + noise(int(rng.integers(0, 300))) for _ in range(60)]
+    texts += [noise(50) + longer[k:] + line + noise(200) for k in range(0, 90, 7)]
+    texts += [noise(200) + line + longer[: 90 - k] for k in range(0, 90, 7)] + [line + longer, noise(9) + line + longer]
+
+    def watched(contexts):
+        sizes.extend(r["count"] for r in contexts.groupBy("anchor").count().collect())
+        return match(contexts)
+
+    monkeypatch.setattr(repeats, "match_contexts", watched)
+    check_repeats(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), texts)
+    assert max(sizes, default=0) <= 10
+
+
 def test_empty_tables(docs):
     nothing = docs[0].limit(0)
     assert near_duplicates.duplicate_groups(nothing).count() == 0

@@ -8,12 +8,16 @@ an anchor are aligned at it and indexed by a run-compressed positional Burrows-W
 transform, built column by column from the right. Inside a run of equal bytes the match
 with the neighbour just grows by one; only at the run ends are match lengths looked up.
 Streaming these matching statistics marks every window that another context holds.
+
+An anchor with very many differing contexts, such as a line that stands in a third of
+all documents, would not fit in one task. Its windows are hashed and counted instead.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,10 @@ REACH = LENGTH - GRAM
 WIDTH = REACH + LENGTH
 MISSING = 256
 CONTEXTS_AT_ONCE = 20_000
+#: The windows of an anchor with more open contexts than this are counted by their hashes.
+FREQUENT = 2_000
+#: So many neighbouring windows are first counted as one, by the bytes that they have in common.
+TOGETHER = 12
 _PLACE = np.uint64((1 << 31) - 1)
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
@@ -61,6 +69,14 @@ def window_anchors(texts: Texts, hashes: np.ndarray) -> np.ndarray:
     return chosen[new].astype(np.int64)
 
 
+def range_hashes(hashes: np.ndarray, low: np.ndarray, high: np.ndarray, seed: np.ndarray) -> np.ndarray:
+    """Hash of each byte range of ``GRAM`` to ``WIDTH`` bytes, from the grams that cover it."""
+    out = mix(seed.astype(np.uint64))
+    for k in range(-(-WIDTH // GRAM)):
+        out = mix(out ^ hashes[np.minimum(low + GRAM * k, high - GRAM)])
+    return out
+
+
 def find_anchors(docs: DataFrame) -> DataFrame:
     """``anchor, context`` hashes and ``row_key, place, low, high`` in bytes for all anchors of all rows."""
 
@@ -76,9 +92,7 @@ def find_anchors(docs: DataFrame) -> DataFrame:
                 begin = texts.bounds[owner]
                 low = np.maximum(begin, at - REACH)
                 high = np.minimum(texts.bounds[owner + 1], at + LENGTH)
-                context = mix(((at - low) * 1024 + high - at).astype(np.uint64))
-                for k in range(-(-WIDTH // GRAM)):
-                    context = mix(context ^ hashes[np.minimum(low + GRAM * k, high - GRAM)])
+                context = range_hashes(hashes, low, high, (at - low) * 1024 + high - at)
                 columns = {
                     "anchor": hashes[at].view(np.int64),
                     "context": context.view(np.int64),
@@ -234,6 +248,75 @@ def match_contexts(contexts: DataFrame) -> DataFrame:
     return dealt.mapInArrow(match, "row_key long, low int, high int")
 
 
+class Cut(NamedTuple):
+    """Gram hashes of contexts in a row, each one's anchor, and the fewest and most bytes its windows have before it."""
+
+    hashes: np.ndarray
+    at: np.ndarray
+    fewest: np.ndarray
+    most: np.ndarray
+
+
+def _hash_contexts(batch: pa.RecordBatch) -> Cut:
+    parts = batch["bytes"].to_pylist()
+    ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
+    most = np.minimum(batch["place"].to_numpy(), REACH).astype(np.int64)
+    at = np.concatenate([[0], ends[:-1]]) + most
+    return Cut(gram_hashes(np.frombuffer(b"".join(parts), np.uint8)), at, np.maximum(0, LENGTH - (ends - at)), most)
+
+
+def count_windows(contexts: DataFrame) -> DataFrame:
+    """``row_key, low, high`` of all windows that occur in several contexts, for anchors of any frequency.
+
+    Equal windows have equal bytes in common with their neighbours. So groups of
+    ``TOGETHER`` windows are counted first, and single ones only where a group occurs again.
+    """
+
+    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            cut, groups = _hash_contexts(batch), np.arange(REACH // TOGETHER + 1)
+            first, last = groups * TOGETHER, np.minimum(groups * TOGETHER + TOGETHER - 1, REACH)
+            context, part = np.nonzero((first <= cut.most[:, None]) & (last >= cut.fewest[:, None]))
+            at = cut.at[context]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "key": range_hashes(cut.hashes, at - first[part], at + LENGTH - last[part], part).view(np.int64),
+                    "row_key": batch["row_key"].to_numpy()[context],
+                    "place": batch["place"].to_numpy()[context],
+                    "part": part.astype(np.int32),
+                }
+            )
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            cut, parts = _hash_contexts(batch), batch["parts"].to_pylist()
+            context = np.repeat(np.arange(len(parts)), [len(p) * TOGETHER for p in parts])
+            before = (np.concatenate(parts)[:, None] * TOGETHER + np.arange(TOGETHER)).ravel()
+            exists = (before >= cut.fewest[context]) & (before <= cut.most[context])
+            context, before = context[exists], before[exists]
+            low = cut.at[context] - before
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "anchor": batch["anchor"].to_numpy()[context],
+                    "window": range_hashes(cut.hashes, low, low + LENGTH, before).view(np.int64),
+                    "row_key": batch["row_key"].to_numpy()[context],
+                    "low": (batch["place"].to_numpy()[context] - before).astype(np.int32),
+                }
+            )
+
+    def again(rows: DataFrame, *key: str) -> DataFrame:
+        return rows.join(rows.groupBy(*key).count().where("count > 1").select(*key), [*key], "left_semi")
+
+    groups = again(contexts.mapInArrow(group, "key long, row_key long, place int, part int"), "key")
+    wanted = groups.groupBy("row_key", "place").agg(F.collect_set("part").alias("parts"))
+    windows = contexts.join(wanted, ["row_key", "place"]).mapInArrow(single, "anchor long, window long, row_key long, low int")
+    return again(windows, "anchor", "window").select("row_key", "low", (F.col("low") + LENGTH).alias("high"))
+
+
 def saved(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """Write a table in the shared folder and read it back, so that later steps do not compute it again."""
     path = new_work_dir(spark, label)
@@ -246,9 +329,17 @@ def mark_repeats(docs: DataFrame) -> DataFrame:
 
     Null and short texts have none. Repeated rows repeat each other's whole text.
     """
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    known = saved(docs.sparkSession, sort_out(find_anchors(keyed.where("text IS NOT NULL"))), "anchors")
-    parts = match_contexts(cut_contexts(keyed.where("text IS NOT NULL"), known.where("open")))
+    spark, keyed = docs.sparkSession, docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    known = saved(spark, sort_out(find_anchors(keyed.where("text IS NOT NULL"))), "anchors")
+    contexts = cut_contexts(keyed.where("text IS NOT NULL"), known.where("open"))
+    frequent = known.where("open").groupBy("anchor").count().where(F.col("count") > FREQUENT).select("anchor")
+    frequent = saved(spark, frequent, "frequent-anchors")
+    if frequent.isEmpty():
+        parts = match_contexts(contexts)
+    else:
+        contexts = saved(spark, contexts, "contexts")
+        parts = match_contexts(contexts.join(frequent, "anchor", "left_anti"))
+        parts = parts.unionByName(count_windows(contexts.join(frequent, "anchor", "left_semi")))
     ranges = known.where("repeated").select("row_key", "low", "high").unionByName(parts)
     by_row = ranges.groupBy("row_key").agg(F.collect_list(F.struct("low", "high")).alias("repeats"))
     return keyed.join(by_row, "row_key", "left").drop("row_key")
