@@ -198,3 +198,21 @@ def test_page_text_without_site_furniture(spark):
         assert got[i].text == f"Story {i}\n\nBody & soul of number {i} with bold words."
         assert got[i].n_chars == len(got[i].text)
     assert got[12].text == got[13].text == ""
+
+
+PAGE = "page_id long, url string, html string"
+
+
+def test_names_on_the_whole_page_do_not_empty_it(spark):
+    story = lambda i: f"<h1>Story {i}</h1><p>What happened on day {i} in town.</p>"
+    shapes = [
+        "<body class='no-sidebar'><article>{}</article></body>",
+        "<body><article class='post comments-open'>{}</article></body>",
+        "<body><form id='aspnet'><div>{}</div></form></body>",
+        "<body><div class='menu-left'><article>{}</article></div><aside><article>Ad</article></aside></body>",
+        "<body><article>{}<div class='tip'>Call us now</div></article></body>",
+    ]
+    rows = [(10 * k + i, f"https://s{k}.example/{i}", s.format(story(i))) for k, s in enumerate(shapes) for i in range(8)]
+    for r in html_text.extract_text(spark.createDataFrame(rows, PAGE)).collect():
+        i = r.page_id % 10
+        assert r.text == f"Story {i}\n\nWhat happened on day {i} in town."

@@ -4,8 +4,9 @@ The block elements of all pages of a host are merged by their path (tags and mai
 classes from the root). A node's importance is the entropy of its presentation and of
 its content over the pages that hold it, less the share of its text inside links, and
 weighted by the element's stated role: menus, adverts, footers and the like weigh
-nothing, the inside of an article counts in full. Branches of low importance are
-removed from every page; what is left is the page's text.
+nothing, or less than other elements if they stand inside an article. What holds the
+article or nearly the whole page is never such an element, whatever its name. Branches
+of low importance are removed from every page; what is left is the page's text.
 """
 
 from __future__ import annotations
@@ -47,13 +48,22 @@ NOISE_NAMES = frozenset(
     "form login search pagination pager copyright complementary contentinfo".split()
 )
 HEADER_NAMES = frozenset(["header", "masthead", "topbar"])
-PLAIN, NOISE, ARTICLE = 0, 1, 2
+PLAIN, NOISE, ARTICLE, DOUBTFUL = 0, 1, 2, 3
+#: Weight of elements inside an article whose names are those of noise.
+DOUBTFUL_WEIGHT = 0.3
+#: An element with this share of a page's text is the page, not an addition to it.
+WHOLE_PAGE = 0.8
+PAGE_TAGS = frozenset(["html", "body", "main", "article"])
 
 
 class Element(NamedTuple):
+    """An open or closed element; ``parent`` is its parent's number in page order."""
+
     tag: str
     path: str
-    role: int
+    words: frozenset[str]
+    number: int
+    parent: int
 
 
 class Block(NamedTuple):
@@ -63,17 +73,40 @@ class Block(NamedTuple):
     linked: int
 
 
-def _open(tag: str, attributes: str, parent: Element) -> Element:
+def _open(tag: str, attributes: str, parent: Element, number: int) -> Element:
     names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower() if attributes else ""
-    words = set(re.split(r"[^a-z0-9]+", names))
-    role = parent.role
-    header = tag == "header" or not HEADER_NAMES.isdisjoint(words)
-    if tag in NOISE_TAGS or not NOISE_NAMES.isdisjoint(words) or (header and role != ARTICLE):
-        role = NOISE
-    elif role == PLAIN and (tag in ("article", "main") or "main" in words):
-        role = ARTICLE
+    words = frozenset(re.split(r"[^a-z0-9]+", names)) if names else frozenset()
     # Numbers in names tell pages of one template apart, such as post-17 and post-18.
-    return Element(tag, f"{parent.path}/{tag}.{_NUMBER.sub('0', names)}" if names else f"{parent.path}/{tag}", role)
+    path = f"{parent.path}/{tag}.{_NUMBER.sub('0', names)}" if names else f"{parent.path}/{tag}"
+    return Element(tag, path, words, number, parent.number)
+
+
+def _roles(elements: list[Element], sizes: list[int]) -> list[int]:
+    """Role of every element; ``sizes`` has the characters directly in each."""
+    sizes = sizes.copy()
+    for e in reversed(elements[1:]):
+        sizes[e.parent] += sizes[e.number]
+    holders = set()
+    articles = [e for e in elements if e.tag == "article"] or [e for e in elements if e.tag == "main" or "main" in e.words]
+    if articles:
+        number = max(articles, key=lambda e: sizes[e.number]).number
+        while number:
+            holders.add(number)
+            number = elements[number].parent
+    roles = [PLAIN]
+    for e in elements[1:]:
+        role = roles[e.parent]
+        whole = e.tag in PAGE_TAGS or e.number in holders or sizes[e.number] >= WHOLE_PAGE * sizes[0]
+        inside = role in (ARTICLE, DOUBTFUL)
+        header = not inside and (e.tag == "header" or not HEADER_NAMES.isdisjoint(e.words))
+        if e.tag == "head" or (not whole and e.tag in NOISE_TAGS and not (inside and e.tag == "form")):
+            role = NOISE
+        elif not whole and (header or e.tag == "form" or not NOISE_NAMES.isdisjoint(e.words)):
+            role = DOUBTFUL if inside else NOISE
+        elif role == PLAIN and (e.tag in ("article", "main") or "main" in e.words):
+            role = ARTICLE
+        roles.append(role)
+    return roles
 
 
 def parse_blocks(page: str | None) -> list[Block]:
@@ -82,8 +115,9 @@ def parse_blocks(page: str | None) -> list[Block]:
     References are decoded and white space becomes single spaces. Scripts, styles,
     comments and markup give no text; a null page has no blocks.
     """
-    blocks: list[Block] = []
-    stack = [Element("", "", PLAIN)]
+    found: list[tuple[Element, str, int]] = []
+    elements = [Element("", "", frozenset(), 0, 0)]
+    stack = elements[:]
     parts: list[str] = []
     linked, link_from = 0, None
 
@@ -96,7 +130,7 @@ def parse_blocks(page: str | None) -> list[Block]:
             linked, link_from = linked + size() - link_from, 0
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(stack[-1].path, stack[-1].role, text, min(linked, len(text))))
+            found.append((stack[-1], text, min(linked, len(text))))
         parts.clear()
         linked = 0
 
@@ -126,10 +160,15 @@ def parse_blocks(page: str | None) -> list[Block]:
                 stack.pop()
             if tag == "body" and any(e.tag == "head" for e in stack):
                 del stack[next(i for i, e in enumerate(stack) if e.tag == "head") :]
-            stack.append(_open(tag, token[4], stack[-1]))
+            elements.append(_open(tag, token[4], stack[-1], len(elements)))
+            stack.append(elements[-1])
     parts.append(page[done:])
     flush()
-    return blocks
+    sizes = [0] * len(elements)
+    for element, text, _ in found:
+        sizes[element.number] += len(text)
+    roles = _roles(elements, sizes)
+    return [Block(element.path, roles[element.number], text, linked) for element, text, linked in found]
 
 
 def _digest(text: str) -> int:
@@ -154,7 +193,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
                 for (path, role), found in merged.items():
                     text = "\n".join(b.text for b in found)
                     links = sum(b.linked for b in found) / len(text)
-                    rows.append((host, _digest(path), role, links, len(found), _digest(text)))
+                    rows.append((host, _digest(f"{role} {path}"), role, links, len(found), _digest(text)))
             yield pd.DataFrame(rows, columns=["host", "node", "role", "links", "style", "content"])
 
     n = F.col("n")
@@ -174,8 +213,8 @@ def style_tree(pages: DataFrame) -> DataFrame:
         return F.when(n > 1, 1 - F.col(term) / (n * F.log(n))).otherwise(1.0)
 
     varied = 0.9 * entropy("content") + 0.1 * entropy("style")
-    importance = F.when(F.col("role") == NOISE, 0.0).when(F.col("role") == ARTICLE, 1.0)
-    importance = importance.otherwise(varied * (1 - F.col("links") / n))
+    weight = F.when(F.col("role") == NOISE, 0.0).when(F.col("role") == DOUBTFUL, DOUBTFUL_WEIGHT).otherwise(1.0)
+    importance = weight * varied * (1 - F.col("links") / n)
     return merged.select("host", "node", "role", importance.alias("importance"))
 
 
@@ -196,14 +235,15 @@ def extract_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE, broad
             texts = []
             for page, nodes in zip(frame["html"], frame["removed"]):
                 gone = set(nodes) if nodes is not None else set()
-                digests: dict[str, int] = {}
+                digests: dict[tuple[str, int], int] = {}
                 kept = []
                 for block in parse_blocks(page):
                     if block.role == NOISE:
                         continue
-                    if block.path not in digests:
-                        digests[block.path] = _digest(block.path)
-                    if digests[block.path] not in gone:
+                    node = (block.path, block.role)
+                    if node not in digests:
+                        digests[node] = _digest(f"{block.role} {block.path}")
+                    if digests[node] not in gone:
                         kept.append(block.text)
                 texts.append("\n\n".join(kept))
             yield frame[["page_id", "url"]].assign(text=texts, n_chars=[len(t) for t in texts])
