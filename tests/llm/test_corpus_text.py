@@ -216,3 +216,12 @@ def test_names_on_the_whole_page_do_not_empty_it(spark):
     for r in html_text.extract_text(spark.createDataFrame(rows, PAGE)).collect():
         i = r.page_id % 10
         assert r.text == f"Story {i}\n\nWhat happened on day {i} in town."
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    page = "<body><div><h1>One story</h1><p>It was told again and again.</p></div></body>"
+    other = "<body><div><h1>Another</h1><p>It was told once.</p></div></body>"
+    rows = [(i, f"https://a.example/{i}", page) for i in range(30)] + [(30, "https://a.example/x", other)]
+    rows += [(i, "https://b.example/", page) for i in (31, 32)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, PAGE)).collect()}
+    assert got == dict.fromkeys(range(33), "One story\n\nIt was told again and again.") | {30: "Another\n\nIt was told once."}

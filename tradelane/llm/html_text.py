@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_IMPORTANCE = 0.2
-NODE_SCHEMA = "host string, node long, role int, links double, style long, content long"
+NODE_SCHEMA = "host string, page long, node long, role int, links double, style long, content long"
 TEXT_SCHEMA = "page_id long, url string, text string, n_chars long"
 
 _TOKEN = re.compile(
@@ -181,23 +181,30 @@ def host_of(url: str) -> Column:
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """Importance (0 to 1) of every node of every host: ``host, node, role, importance``."""
+    """Importance (0 to 1) of every node of every host: ``host, node, role, importance``.
+
+    Pages of a host with the same text count once, as copies do not show what its
+    template is. A node that only one of them has is kept, unless its role is noise.
+    """
 
     def nodes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
             for host, page in zip(frame["host"], frame["html"]):
                 merged: dict[tuple[str, int], list[Block]] = {}
-                for block in parse_blocks(page):
+                blocks = parse_blocks(page)
+                whole = _digest("\n".join(b.text for b in blocks))
+                for block in blocks:
                     merged.setdefault((block.path, block.role), []).append(block)
                 for (path, role), found in merged.items():
                     text = "\n".join(b.text for b in found)
                     links = sum(b.linked for b in found) / len(text)
-                    rows.append((host, _digest(f"{role} {path}"), role, links, len(found), _digest(text)))
-            yield pd.DataFrame(rows, columns=["host", "node", "role", "links", "style", "content"])
+                    rows.append((host, whole, _digest(f"{role} {path}"), role, links, len(found), _digest(text)))
+            yield pd.DataFrame(rows, columns=["host", "page", "node", "role", "links", "style", "content"])
 
     n = F.col("n")
     found = pages.select(host_of("url").alias("host"), "html").mapInPandas(nodes, NODE_SCHEMA)
+    found = found.dropDuplicates(["host", "page", "node", "role"])
     contents = found.groupBy("host", "node", "role", "style", "content").agg(
         F.count(F.lit(1)).alias("n"), F.sum("links").alias("links")
     )
@@ -214,7 +221,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
 
     varied = 0.9 * entropy("content") + 0.1 * entropy("style")
     weight = F.when(F.col("role") == NOISE, 0.0).when(F.col("role") == DOUBTFUL, DOUBTFUL_WEIGHT).otherwise(1.0)
-    importance = weight * varied * (1 - F.col("links") / n)
+    importance = weight * F.when(n > 1, varied * (1 - F.col("links") / n)).otherwise(1.0)
     return merged.select("host", "node", "role", importance.alias("importance"))
 
 
