@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tradelane.llm import decontamination, html_text, language, licenses, lm_scoring, packing, quality
 from tradelane.llm.queries import TOKENIZER_FOLDER, tokenizer_json
 
@@ -74,6 +75,14 @@ def test_mixed_language_spans(spark):
     assert all(0 <= r.score <= 1 for r in by_id.values())
 
 
+def test_unlabelled_documents_pass_the_language_stage(spark):
+    texts = ["plain words", "漢字", "12 34", None, "", "é"]
+    for lang in (None, "en"):
+        docs = documents(spark, texts, lang).unionByName(documents(spark, ["of the same id", "77"], lang))
+        kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+        assert sorted(r.text for r in kept.collect()) == ["of the same id", "plain words", "é", "漢字"]
+
+
 def test_contamination_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     words = lambda n: [f"w{k}" for k in rng.integers(0, 12, n)]
