@@ -57,6 +57,16 @@ def test_near_duplicates_equal_brute_force(docs, words, percent):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({root for _, root in want.values()})
 
 
+def test_rows_with_one_id_or_none_are_compared_by_text(spark):
+    story, other, third = (" ".join(f"{w}{k}" for k in range(40)) for w in "abc")
+    rows = [(1, story), (1, other), (1, other), (None, third), (None, story), (None, third + " end"), (None, "d e f")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((r.doc_id or 0, r.text[:2]) for r in near_duplicates.keep_one_of_each(frame).collect())
+    assert kept == [(0, "c0"), (0, "d "), (1, "a0"), (1, "b0")]
+    groups = near_duplicates.duplicate_groups(frame).collect()
+    assert len(groups) == 7 and len({r.component_id for r in groups if r.doc_id is None}) == 3
+
+
 def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 150)
     frame, texts = docs

@@ -141,17 +141,17 @@ def describe_sets(docs: DataFrame, rule: Rule) -> DataFrame:
                 prints = np.array([(s.sum(), np.bitwise_xor.reduce(mix(s + np.uint64(1)))) for s in sets], np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch["doc_id"].slice(texts.first, len(texts)),
+                        *(batch[c].slice(texts.first, len(texts)) for c in ("doc_id", "given_id")),
                         pa.array([len(s) for s in sets], pa.int64()),
                         *(pa.array(np.ascontiguousarray(prints[:, k]).view(np.int64)) for k in range(2)),
                         pa.array([chunk_keys(s, rule).tobytes() for s in sets], pa.binary()),
                         pa.array([parity_sketch(s).tobytes() for s in sets], pa.binary()),
                     ],
-                    names=["doc_id", "n_shingles", "print_a", "print_b", "chunks", "sketch"],
+                    names=["doc_id", "given_id", "n_shingles", "print_a", "print_b", "chunks", "sketch"],
                 )
 
-    schema = "doc_id long, n_shingles long, print_a long, print_b long, chunks binary, sketch binary"
-    return docs.select("doc_id", "text").mapInArrow(describe, schema)
+    schema = "doc_id long, given_id long, n_shingles long, print_a long, print_b long, chunks binary, sketch binary"
+    return docs.select("doc_id", "given_id", "text").mapInArrow(describe, schema)
 
 
 def _joined_keys(column: pa.Array) -> np.ndarray:
@@ -335,13 +335,14 @@ def verified_links(docs: DataFrame, groups: DataFrame, rule: Rule) -> DataFrame:
     return links_within(groups, docs.select("doc_id", "text"), F.col("n_shingles") + DOCUMENT_LOAD, describe, rule)
 
 
-def duplicate_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` per row; a component is named by its smallest id.
+def group_rows(docs: DataFrame, rule: Rule) -> DataFrame:
+    """``doc_id, given_id, n_shingles, component`` per row, where doc_id is a key made of the row's id and text.
 
-    Null and empty texts have no shingles and link with nothing. Rows that share an id
-    count as one document, and rows with equal sets are linked without being compared.
+    Null and empty texts have no shingles and link with nothing. Rows with equal sets
+    are linked without being compared.
     """
-    sets = saved(docs.sparkSession, describe_sets(docs.where("doc_id IS NOT NULL"), rule), "shingle-sets")
+    docs = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), F.col("doc_id").alias("given_id"), "text")
+    sets = saved(docs.sparkSession, describe_sets(docs, rule), "shingle-sets")
     key = ["n_shingles", "print_a", "print_b"]
     equal = sets.where("n_shingles > 0").groupBy(key).agg(F.min("doc_id").alias("first_id")).checkpoint()
     distinct = equal.select(F.col("first_id").alias("node"), "n_shingles")
@@ -353,13 +354,30 @@ def duplicate_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     linked = connected_components(verified_links(docs, similar, rule)).withColumnRenamed("node", "first_id")
     named = equal.join(linked, "first_id", "left").withColumn("component", F.coalesce("component", "first_id"))
     joined = sets.drop("chunks", "sketch").join(named, key, "left")
-    return joined.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    return joined.select("doc_id", "given_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")).checkpoint()
+
+
+def duplicate_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` per row; a component is named by its smallest id.
+
+    Rows without an id take part like all others; a component of such rows alone is
+    named by a key made of their texts.
+    """
+    rows = group_rows(docs, rule)
+    names = rows.groupBy("component").agg(F.min("given_id").alias("name"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    name = F.coalesce("name", "given_id", "component").alias("component_id")
+    return rows.join(names, "component", "left").select(F.col("given_id").alias("doc_id"), "n_shingles", name)
 
 
 def keep_one_of_each(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
-    """Of every group of near duplicates, the document with the smallest id; a repeated id stays once."""
-    groups = duplicate_groups(docs, rule).checkpoint()
-    gone = groups.where("doc_id > component_id").select("doc_id").distinct()
-    kept = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.groupBy("doc_id").count().where("count > 1").limit(1).count()
-    return kept.dropDuplicates(["doc_id"]) if repeated else kept
+    """Of every group of near duplicates, the document with the smallest id; a repeated row stays once.
+
+    Different texts with one id, or without an id, are different documents.
+    """
+    rows = group_rows(docs, rule)
+    order = F.struct(F.col("given_id").isNull(), "given_id", "doc_id")
+    first = rows.groupBy("component").agg(F.min_by("doc_id", order).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    gone = rows.join(first, "component").where("doc_id != first").select(F.col("doc_id").alias("row_key")).distinct()
+    kept = docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(gone, "row_key", "left_anti")
+    repeated = rows.groupBy("doc_id").count().where("count > 1").join(gone, F.col("doc_id") == F.col("row_key"), "left_anti")
+    return (kept if repeated.isEmpty() else kept.dropDuplicates(["row_key"])).select(docs.columns)
