@@ -4,8 +4,8 @@ Every 200-byte window is represented by one anchor: the 64-byte gram inside it w
 the smallest hash. Equal windows have equal anchors, so repeats are searched only
 among places with the same anchor. Where the whole context of an anchor (all windows
 that hold it) stands elsewhere too, it is a repeat at once. The differing contexts of
-an anchor are aligned at it and indexed by a run-compressed positional Burrows-Wheeler
-transform, built column by column from the right. Inside a run of equal bytes the match
+an anchor are aligned at it and indexed by a positional Burrows-Wheeler transform,
+built column by column from the right. Inside a run of equal bytes the match
 with the neighbour just grows by one; only at the run ends are match lengths looked up.
 Streaming these matching statistics marks every window that another context holds.
 
