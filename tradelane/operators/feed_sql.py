@@ -170,3 +170,20 @@ FROM (SELECT topic, "partition", "offset",
       FROM feed_messages)
 WHERE "offset" > prev + 1
 """
+
+_ROUNDED_SQL = "make_timestamp((t // 1000 + CASE WHEN t % 1000 > 500 OR (t % 1000 = 500 AND (t // 1000) % 2 = 1) THEN 1 ELSE 0 END) * 1000000)"
+
+PRICE_OUTLIERS_SQL = f"""
+SELECT "partition", "offset", pos, s, date, p, median_p
+FROM (SELECT *, median(p) OVER (PARTITION BY s, date) AS median_p
+      FROM (SELECT *, CAST({_ROUNDED_SQL} AS DATE) AS date FROM ({ACCEPTED_TRADES_SQL})))
+WHERE p > 2 * median_p OR p < median_p / 2
+"""
+
+PRICE_BARS_SQL = f"""
+SELECT s, date_trunc('minute', {_ROUNDED_SQL}) AS minute,
+       arg_min(p, (t, "timestamp", "partition", "offset", pos)) AS open, max(p) AS high, min(p) AS low,
+       arg_max(p, (t, "timestamp", "partition", "offset", pos)) AS close, sum(v) AS volume,
+       sum(p * v) / nullif(sum(v), 0) AS vwap, count(*) AS trades
+FROM ({ACCEPTED_TRADES_SQL}) GROUP BY ALL
+"""

@@ -33,14 +33,15 @@ DEFAULT_CHUNK_SECONDS = 3600
 CHUNK_ROWS = 200_000
 
 
-def chunk_width(records: DataFrame, rows: int = CHUNK_ROWS) -> int:
-    """Seconds of arrival time that hold about ``rows`` records where the feed is busiest.
+def chunk_width(records: DataFrame, rows: int = CHUNK_ROWS, seconds: Column | None = None) -> int:
+    """Seconds that hold about ``rows`` records where the ordering time is busiest.
 
-    Reads only ``timestamp``: one partial aggregate with a row per minute. At most a day, at
+    The time is ``seconds`` since the epoch, by default that of the record ``timestamp``.
+    Reads only that column: one partial aggregate with a row per minute. At most a day, at
     least a second.
     """
-    minute = F.floor(F.unix_seconds("timestamp") / 60).alias("minute")
-    peak = records.groupBy(minute).count().agg(F.max("count")).first()[0] or 1
+    seconds = F.unix_seconds("timestamp") if seconds is None else seconds
+    peak = records.groupBy(F.floor(seconds / 60).alias("minute")).count().agg(F.max("count")).first()[0] or 1
     return max(1, min(86_400, 60 * rows // peak))
 
 
@@ -100,6 +101,30 @@ def previous_row(
     )
 
 
+def last_known(
+    df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Add ``name``: the last ``value`` that is not null, at or before each row, within ``keys``.
+
+    This is an as-of join once both sides are stacked: the right side's rows carry the
+    value and sort before the left side's at the same place.
+    """
+    keys = list(keys)
+    part = keys + [chunk]
+    w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inner = df.select("*", F.last(value, ignorenulls=True).over(w).alias("__inner_last"))
+    known = F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("__value")))
+    tails = df.groupBy(*part).agg(F.max(known)["__value"].alias("__tail"))
+    before = (
+        (Window.partitionBy(*keys) if keys else Window)
+        .orderBy(chunk)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carry = tails.select(*part, F.last("__tail", ignorenulls=True).over(before).alias("__carry_last"))
+    joined = _join_on(inner, carry, part)
+    return joined.select(*df.columns, F.coalesce("__inner_last", "__carry_last").alias(name))
+
+
 def prior_max(
     df: DataFrame,
     keys: Sequence[str],
@@ -147,3 +172,36 @@ def row_index(
     )
     joined = _join_on(inner, carry, part)
     return joined.select(*df.columns, (F.col("__inner_idx") + F.col("__carry_n")).alias(name))
+
+
+def group_median(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """The exact median of a number in each group of ``keys``: one row per group, with ``name``.
+
+    Equal values are counted before anything is sorted, and the counts run over steps of the
+    value's magnitude, so a group that holds a third of all rows is split over many tasks.
+    An even count gives the mean of the two middle values. Null values are not counted.
+    """
+    keys = list(keys)
+    part = keys + ["__step"]
+    x = F.col(value)
+    # Non-decreasing in the value: about 700 steps for each doubling.
+    step = (F.signum(x) * F.floor(F.log1p(F.abs(x) * 1e6) * 1000)).cast("long")
+    counts = df.where(x.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n"))
+    counts = counts.withColumn("__step", step)
+    steps = counts.groupBy(*part).agg(F.sum("__n").alias("__step_n"))
+    group, before = Window.partitionBy(*keys), Window.partitionBy(*keys).orderBy("__step").rowsBetween(Window.unboundedPreceding, -1)
+    steps = steps.select(
+        *part,
+        F.coalesce(F.sum("__step_n").over(before), F.lit(0)).alias("__before"),
+        "__step_n",
+        F.sum("__step_n").over(group).alias("__total"),
+    )
+    low, high = F.expr("(__total + 1) div 2"), F.expr("__total div 2 + 1")  # places of the middle values, from 1
+    middle = steps.where((F.col("__before") < high) & (F.col("__before") + F.col("__step_n") >= low)).drop("__step_n")
+    running = Window.partitionBy(*part).orderBy(value)
+    places = counts.join(middle, part).withColumn("__last", F.col("__before") + F.sum("__n").over(running))
+
+    def at(place: Column) -> Column:
+        return F.max(F.when((F.col("__last") >= place) & (F.col("__last") - F.col("__n") < place), x))
+
+    return places.groupBy(*keys).agg(((at(low) + at(high)) / 2).alias(name))

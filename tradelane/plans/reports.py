@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelane.functions.symbols import SUBSCRIBED_SYMBOLS, TRACKED_SYMBOLS, in_symbols
-from tradelane.operators import envelopes, feed_health, history, ordered, ticks, views
+from tradelane.operators import envelopes, feed_health, history, markets, ordered, ticks, views
 from tradelane.schemas import TRADE_COLUMNS
 from tradelane.sources.feed import read_feed_table, read_table
 
@@ -204,3 +204,21 @@ def latest_dates(spark: SparkSession, folder: str) -> DataFrame:
 def current_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each employee's current department rows."""
     return history.current_records(read_table(spark, folder, "dept_emp"))
+
+
+# --- comparisons across instruments ------------------------------------------
+
+
+def hourly_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Dollars traded per exchange and hour, so that shares, coins and currencies compare."""
+    return markets.hourly_turnover(_master(spark, folder))
+
+
+def daily_movers(spark: SparkSession, folder: str) -> DataFrame:
+    """All instruments ranked each day by the move of their closing price."""
+    return markets.daily_movers(_master(spark, folder))
+
+
+def market_beta(spark: SparkSession, folder: str) -> DataFrame:
+    """How each instrument's hourly price moves follow Bitcoin's."""
+    return markets.market_beta(_master(spark, folder))
