@@ -139,7 +139,7 @@ def has_accepted_trade(elements):
 def checked_feed(parsed: DataFrame) -> DataFrame:
     """Every trade element and every unusable record as one compact row, before routing.
 
-    Columns: partition, offset, pos (null for records), kind ('trade' or
+    Columns: topic, partition, offset, pos (null for records), kind ('trade' or
     'record'), reason (null for accepted trades), timestamp, type, p, s, t, v.
     Caching this instead of the parsed records lets one parse feed both the
     accepted trades and the quarantine without keeping raw values around.
@@ -147,6 +147,7 @@ def checked_feed(parsed: DataFrame) -> DataFrame:
     elements = trade_elements(parsed)
     fields = E.trade_fields(F.col("trade"))
     trades = elements.select(
+        "topic",
         "partition",
         "offset",
         F.col("pos").cast("int").alias("pos"),
@@ -157,6 +158,7 @@ def checked_feed(parsed: DataFrame) -> DataFrame:
         *[F.when(F.col("problem").isNull(), fields[name]).alias(name) for name in ("p", "s", "t", "v")],
     )
     records = parsed.where(F.col("reject_reason").isNotNull()).select(
+        "topic",
         "partition",
         "offset",
         F.lit(None).cast("int").alias("pos"),

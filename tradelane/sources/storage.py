@@ -117,6 +117,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of a folder's entries in order, on whatever file system it lies; none if it is missing."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(entry.getPath().getName() for entry in fs.listStatus(target)) if fs.exists(target) else []
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself wrote during this run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def write_view(df: DataFrame, path: str, schema: T.StructType, keys: list[str]) -> None:
     """Replace a view in full: conform to ``schema``, sort by ``keys``, write Parquet."""
     df.to(schema).orderBy(*keys).write.mode("overwrite").parquet(path)
