@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import datetime
+import math
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tests.landing import land_feed
-from tradelane.operators import envelopes, ticks, views
-from tradelane.plans import jobs, quotes
+from tests.sql_check import assert_same_rows, duck
+from tradelane.operators import envelopes, feed_sql, ticks, views
+from tradelane.plans import jobs, quotes, reports
 from tradelane.schemas import TRADE_COLUMNS
 from tradelane.sources import storage
 from tradelane.sources.feed import read_feed_stream, read_table
-from tradelane.streaming import feed_stream, price_tracker
+from tradelane.streaming import feed_stream, price_bars, price_tracker
 
 
 def _bag_equal(a, b, cols):
@@ -131,7 +137,17 @@ def test_landed_trades_feed_the_tick_operators(spark, odd_dir):
     assert _bag_equal(from_landed, direct, ticks.CHANGE_COLUMNS)
 
 
-def test_partitions_that_arrive_one_after_another(spark, odd_dir):
+def _land_partition(feed, landing, number, parts=1):
+    rows = feed.where(f"partition = {number}")
+    rows = rows.repartitionByRange(parts, "offset") if parts > 1 else rows.coalesce(1)
+    rows.write.parquet(f"{landing}/{number}")
+
+
+def _expected_changes(feed):
+    return ticks.price_changes(envelopes.accepted_trades(envelopes.parse_records(feed)))
+
+
+def test_partitions_that_arrive_after_a_drain(spark, odd_dir):
     work = tempfile.mkdtemp(prefix="by-partition-")
     feed = read_table(spark, odd_dir, "feed_messages")
     numbers = sorted(r[0] for r in feed.select("partition").distinct().collect())
@@ -141,12 +157,84 @@ def test_partitions_that_arrive_one_after_another(spark, odd_dir):
         stream = read_feed_stream(spark, f"{landing}/*", "*.parquet", max_files_per_trigger=1)
         return price_tracker.stream_price_changes(spark, stream, out, checkpoint, partitions=len(numbers))
 
+    half = len(numbers) // 2
+    for group in (numbers[:half], numbers[half:]):
+        for number in group:
+            _land_partition(feed, landing, number)
+        got, arrived = drain(), feed.where(f"partition <= {group[-1]}")
+        assert _bag_equal(got, _expected_changes(arrived), ticks.CHANGE_COLUMNS)
+    assert drain().count() == got.count()
+
+
+def test_partition_that_stays_silent_for_many_batches(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="silent-")
+    feed = read_table(spark, sf0001, "feed_messages")
+    numbers = sorted(r[0] for r in feed.select("partition").distinct().collect())
+    landing = os.path.join(work, "landing")
     for number in numbers:
-        feed.where(f"partition = {number}").coalesce(1).write.parquet(f"{landing}/{number}")
-    got = drain()
-    expected = ticks.price_changes(envelopes.accepted_trades(envelopes.parse_records(feed)))
-    assert _bag_equal(got, expected, ticks.CHANGE_COLUMNS)
-    assert drain().count() == expected.count()
+        _land_partition(feed, landing, number, parts=12 if number == numbers[0] else 1)
+    stream = read_feed_stream(spark, f"{landing}/*", "*.parquet", max_files_per_trigger=1)
+    paths = os.path.join(work, "out"), os.path.join(work, "ck")
+    got = price_tracker.stream_price_changes(spark, stream, *paths, partitions=len(numbers))
+    assert _bag_equal(got, _expected_changes(feed), ticks.CHANGE_COLUMNS)
+
+
+def test_live_quotes_when_partitions_arrive_late(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="late-quotes-")
+    feed = read_table(spark, odd_dir, "feed_messages")
+    numbers = sorted((r[0] for r in feed.select("partition").distinct().collect()), reverse=True)
+    table, landing = jobs.unique_name("live"), os.path.join(work, "landing")
+    storage.create_table_if_absent(spark, table, quotes.LIVE_QUOTE_DDL, os.path.join(work, table), nested=False)
+    for number in numbers:
+        _land_partition(feed, landing, number)
+        stream = read_feed_stream(spark, f"{landing}/*", "*.parquet", 1)
+        paths = os.path.join(work, "q"), os.path.join(work, "ck")
+        live = price_tracker.speed_layer(spark, stream, table, *paths, partitions=len(numbers))
+    assert _bag_equal(live, ticks.newest_changes(_expected_changes(feed)), live.columns)
+
+
+def test_price_bars_are_revised_by_late_trades(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(price_bars, "MERGE_EVERY", 3)  # so that finished blocks and single batches are both read
+    work = tempfile.mkdtemp(prefix="bars-")
+    source, landing = os.path.join(odd_dir, "feed_messages.parquet"), os.path.join(work, "landing")
+
+    def drain():
+        stream = read_feed_stream(spark, landing, "*.parquet", 1)
+        return price_bars.stream_price_bars(spark, stream, os.path.join(work, "bars"), os.path.join(work, "ck"))
+
+    land_feed(source, landing, parts=8, first=4)
+    drain()
+    land_feed(source, landing, parts=8, last=4)  # the older half arrives after the newer one
+    assert_same_rows(drain(), duck(odd_dir, feed_sql.PRICE_BARS_SQL, ["feed_messages"]))
+
+
+def test_one_stream_feeds_master_and_live_quotes(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="overview-")
+    live = jobs.unique_name("live")
+    storage.create_table_if_absent(spark, live, quotes.LIVE_QUOTE_DDL, os.path.join(work, live), nested=False)
+    storage.append_rows(spark, read_table(spark, odd_dir, "live_quotes"), live)
+    master = jobs.master_from(spark, read_table(spark, odd_dir, "trade_master"))
+    got = {r.s: r for r in jobs.live_market_overview(spark, odd_dir, master, live).collect()}
+    trades = spark.table(master).toPandas()
+    assert len(trades) == read_table(spark, odd_dir, "trade_master").count() + reports.flatten_trades(spark, odd_dir).count()
+    pair = trades.crypto_pair.where(trades.crypto_pair != "None")
+    trades["s"] = trades.exchange + (":" + pair).fillna("")
+    trades["date"] = [datetime.datetime.fromtimestamp(round(t / 1000), datetime.UTC).date() for t in trades.t]
+    assert set(got) == {r.s for r in spark.table(live).collect()}
+    for s, row in got.items():
+        day = trades[(trades.s == s) & (trades.date == row.date)]
+        assert row.day_trades == len(day) and math.isclose(row.day_volume, day.v.sum(), rel_tol=1e-9)
+        assert (row.day_high, row.day_low) == ((day.p.max(), day.p.min()) if len(day) else (None, None))
+
+
+def test_failure_reaches_the_caller(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="fails-")
+    landing = os.path.join(work, "landing")
+    land_feed(os.path.join(odd_dir, "feed_messages.parquet"), landing, parts=1)
+    stream = read_feed_stream(spark, landing, "*.parquet", 1)
+    query = price_tracker.speed_layer(spark, stream, "no_such_table", f"{work}/q", f"{work}/ck", available_now=False)
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination(120)
 
 
 def test_preview_and_running_streams(spark, odd_dir, capfd):

@@ -9,13 +9,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from tradelane.operators import envelopes, ordered, ticks, views
-from tradelane.plans import batch_jobs, feed_jobs, reports, serving
+from tradelane.operators import envelopes, forecast, markets, ordered, ticks, views
+from tradelane.plans import batch_jobs, feed_jobs, ingest_ledger, reports, serving
 from tradelane.schemas import DAILY_RANGE, HOURLY_VOLUME, MASTER_COLUMNS
 from tradelane.session import new_work_dir
 from tradelane.sources import connectors, storage
 from tradelane.sources.feed import read_feed_stream, read_feed_table, read_table
-from tradelane.streaming import feed_stream, price_tracker
+from tradelane.streaming import feed_stream, price_bars, price_tracker
 
 FEED_FILE = "feed_messages.parquet"
 
@@ -51,6 +51,16 @@ def trade_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(spark, reports.trade_quarantine(spark, folder), "trade-quarantine")
 
 
+def price_outliers(spark: SparkSession, folder: str, factor: float = 2.0) -> DataFrame:
+    """Trades far from their symbol's median price of the day; the feed is parsed once and its trades stored."""
+    return ticks.price_outliers(_stored(spark, reports.flatten_trades(spark, folder), "trades"), factor)
+
+
+def volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each exchange's hourly volume over the last week of the master, forecast from the time before."""
+    return forecast.volume_forecast(_stored(spark, reports.hourly_volume(spark, folder), "hourly-volume"))
+
+
 def rebuild_views(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the four views from one scan of the master; returns view 0 read back."""
     root = new_work_dir(spark, "views")
@@ -161,6 +171,36 @@ def stream_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_price_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute price bars kept current by a checkpointed stream over the feed."""
+    work = new_work_dir(spark, "price-bars")
+    return price_bars.stream_price_bars(spark, feed_as_stream(spark, folder), f"{work}/bars", f"{work}/checkpoint")
+
+
+def scheduled_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """All daily runs due over the folder's feed, into a new master table; returns the ledger of the runs."""
+    work, master = new_work_dir(spark, "scheduled-ingest"), unique_name("master")
+    storage.create_master_table(spark, master, f"{work}/master")
+    return ingest_ledger.ingest_due(
+        spark, read_feed_table(spark, folder), master, unique_name("quarantine"), f"{work}/quarantine", f"{work}/ledger"
+    )
+
+
+def live_market_overview(spark: SparkSession, folder: str, master_table: str, live_table: str) -> DataFrame:
+    """Feed ``master_table`` and ``live_table`` from one stream, then join both; returns the overview."""
+    work = new_work_dir(spark, "market-overview")
+    live = price_tracker.speed_layer(
+        spark,
+        feed_as_stream(spark, folder),
+        live_table,
+        f"{work}/quarantine",
+        f"{work}/checkpoint",
+        partitions=topic_partitions(spark, folder),
+        master_table=master_table,
+    )
+    return markets.market_overview(live, spark.table(master_table))
+
+
 def console_preview(spark: SparkSession, folder: str, rows: int = 20) -> DataFrame:
     """Print parsed trades and the hourly view for people watching a run; returns the view."""
     stream = envelopes.flatten_trades(feed_as_stream(spark, folder))
