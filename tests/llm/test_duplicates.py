@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradelane.llm import near_duplicates, repeats, vector_search
+from tradelane.llm.text import text_slices
 from tradelane.llm.components import connected_components
 
 
@@ -98,22 +99,18 @@ def test_repeated_strings_equal_brute_force(docs):
     assert cleaned.columns == frame.columns and cleaned.count() == len(texts)
 
 
-def test_windows_of_frequent_anchors_are_counted(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "FREQUENT", 10, raising=False)
-    rng, sizes, match = np.random.default_rng(8), [], repeats.match_contexts
+def test_common_lines_with_differing_surroundings(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "text_slices", lambda column: text_slices(column, 4_000))  # several texts at a time
+    rng = np.random.default_rng(8)
     noise = lambda n: "".join(map(chr, rng.integers(97, 123, n)))
     line, longer = noise(150), noise(90)
     texts = [noise(int(rng.integers(0, 300))) + line + noise(int(rng.integers(0, 300))) for _ in range(60)]
     texts += [noise(50) + longer[k:] + line + noise(200) for k in range(0, 90, 7)]
     texts += [noise(200) + line + longer[: 90 - k] for k in range(0, 90, 7)] + [line + longer, noise(9) + line + longer]
-
-    def watched(contexts):
-        sizes.extend(r["count"] for r in contexts.groupBy("anchor").count().collect())
-        return match(contexts)
-
-    monkeypatch.setattr(repeats, "match_contexts", watched)
+    texts += [texts[3]] * 5
+    order = rng.permutation(len(texts))
+    texts = [texts[i] for i in order]
     check_repeats(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), texts)
-    assert max(sizes, default=0) <= 10
 
 
 def test_empty_tables(docs):

@@ -3,14 +3,10 @@
 Every 200-byte window is represented by one anchor: the 64-byte gram inside it with
 the smallest hash. Equal windows have equal anchors, so repeats are searched only
 among places with the same anchor. Where the whole context of an anchor (all windows
-that hold it) stands elsewhere too, it is a repeat at once. The differing contexts of
-an anchor are aligned at it and indexed by a positional Burrows-Wheeler transform,
-built column by column from the right. Inside a run of equal bytes the match
-with the neighbour just grows by one; only at the run ends are match lengths looked up.
-Streaming these matching statistics marks every window that another context holds.
-
-An anchor with very many differing contexts, such as a line that stands in a third of
-all documents, would not fit in one task. Its windows are hashed and counted instead.
+that hold it) stands elsewhere too, it is a repeat at once. The windows of an anchor with
+differing contexts are counted by their hashes, a group of neighbouring windows at a time.
+Hashes spread evenly however common an anchor is, so a line that stands in a third of all
+documents is handled like any other.
 """
 
 from __future__ import annotations
@@ -24,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelane.llm.key_filter import in_filter, key_filter
 from tradelane.llm.text import Texts, mix, text_slices
 from tradelane.session import new_work_dir
 
@@ -31,12 +28,11 @@ LENGTH = 200
 GRAM = 64
 REACH = LENGTH - GRAM
 WIDTH = REACH + LENGTH
-MISSING = 256
-CONTEXTS_AT_ONCE = 20_000
-#: The windows of an anchor with more open contexts than this are counted by their hashes.
-FREQUENT = 2_000
 #: So many neighbouring windows are first counted as one, by the bytes that they have in common.
 TOGETHER = 12
+PLACE_SCHEMA = (
+    "deal long, anchor long, context long, row_key long, place int, low int, high int, repeated boolean, open boolean"
+)
 _PLACE = np.uint64((1 << 31) - 1)
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
@@ -77,8 +73,34 @@ def range_hashes(hashes: np.ndarray, low: np.ndarray, high: np.ndarray, seed: np
     return out
 
 
+def compare_nearby(anchor: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which places of a batch are ``repeated`` and ``open`` by what the batch itself shows, and where each goes next.
+
+    Of the places of one anchor, those with its least and greatest context go to the anchor, where
+    they tell all others whether it has differing contexts. The rest is spread: to its context,
+    or, as the batch has an equal one, anywhere.
+    """
+    order = np.lexsort((context, anchor))
+    a, c = anchor[order], context[order]
+    new_anchor = np.concatenate([[True], a[1:] != a[:-1], [True]])
+    new_context = new_anchor.copy()
+    new_context[1:-1] |= c[1:] != c[:-1]
+    contexts = np.bincount(np.cumsum(new_anchor[:-1]) - 1, weights=new_context[:-1])
+    first = new_context[:-1]
+    repeated, is_open, deal = np.empty(len(a), bool), np.empty(len(a), bool), np.empty(len(a), np.uint64)
+    repeated[order] = ~(first & new_context[1:])
+    is_open[order] = first & (contexts[np.cumsum(new_anchor[:-1]) - 1] > 1)
+    elsewhere = np.where(first, mix(a ^ mix(c)), mix(c + np.arange(len(a), dtype=np.uint64)))
+    deal[order] = np.where(new_anchor[:-1] | new_anchor[1:], a, elsewhere)
+    return repeated, is_open, deal
+
+
 def find_anchors(docs: DataFrame) -> DataFrame:
-    """``anchor, context`` hashes and ``row_key, place, low, high`` in bytes for all anchors of all rows."""
+    """``anchor, context`` hashes and ``row_key, place, low, high`` in bytes for all anchors of all rows.
+
+    ``repeated`` and ``open`` are as in ``sort_out``, as far as nearby rows show. ``deal`` brings
+    equal anchors together, but spreads places of common ones that need not be compared again.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,25 +115,29 @@ def find_anchors(docs: DataFrame) -> DataFrame:
                 low = np.maximum(begin, at - REACH)
                 high = np.minimum(texts.bounds[owner + 1], at + LENGTH)
                 context = range_hashes(hashes, low, high, (at - low) * 1024 + high - at)
+                anchor = hashes[at]
+                repeated, is_open, deal = compare_nearby(anchor, context)
                 columns = {
-                    "anchor": hashes[at].view(np.int64),
+                    "deal": deal.view(np.int64),
+                    "anchor": anchor.view(np.int64),
                     "context": context.view(np.int64),
                     "row_key": keys[texts.first : texts.first + len(texts)][owner],
                     "place": (at - begin).astype(np.int32),
                     "low": (low - begin).astype(np.int32),
                     "high": (high - begin).astype(np.int32),
+                    "repeated": repeated,
+                    "open": is_open,
                 }
                 yield pa.RecordBatch.from_pydict(columns)
 
-    schema = "anchor long, context long, row_key long, place int, low int, high int"
-    return docs.select("row_key", "text").mapInArrow(find, schema)
+    return docs.select("row_key", "text").mapInArrow(find, PLACE_SCHEMA)
 
 
 def sort_out(anchors: DataFrame) -> DataFrame:
     """Keep anchors that occur again: ``repeated`` with the same context, ``open`` with another one.
 
-    Rows come sorted and are judged by their neighbours alone, so an anchor of any
-    frequency is read as a stream. Of equal contexts, only the first and last stay open.
+    Rows come sorted and are judged by their neighbours alone, as a stream. Of equal
+    contexts that meet, only the first and last stay open.
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,18 +158,19 @@ def sort_out(anchors: DataFrame) -> DataFrame:
             if before is not None:
                 same_anchor[0] = before[0] == anchor[0]
                 same_context[0] = same_anchor[0] and before[1] == context[0]
-            repeated = (same_context[:-1] | same_context[1:])[:count]
+            known = [rows[c].to_numpy()[:count].astype(bool) for c in ("repeated", "open")]
+            repeated = (same_context[:-1] | same_context[1:])[:count] | known[0]
             differs = same_anchor & ~same_context
-            is_open = (differs[:-1] | differs[1:])[:count]
+            is_open = (differs[:-1] | differs[1:])[:count] | (known[1] & ~same_context[:-1][:count])
             chosen = np.flatnonzero(repeated | is_open)
-            out = rows.slice(0, count).take(pa.array(chosen)).drop_columns(["context"])
+            out = rows.slice(0, count).take(pa.array(chosen)).select(["anchor", "row_key", "place", "low", "high"])
             out = out.append_column("repeated", pa.array(repeated[chosen])).append_column("open", pa.array(is_open[chosen]))
             yield from out.combine_chunks().to_batches()
             if count:
                 before = (int(anchor[count - 1]), int(context[count - 1]))
             held = rows.slice(count)
 
-    dealt = anchors.repartition("anchor").sortWithinPartitions("anchor", "context")
+    dealt = anchors.repartition("deal").sortWithinPartitions("deal", "anchor", "context", F.desc("open")).drop("deal")
     schema = "anchor long, row_key long, place int, low int, high int, repeated boolean, open boolean"
     return dealt.mapInArrow(judge, schema)
 
@@ -154,11 +181,16 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 
 
 def cut_contexts(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The bytes around every open anchor."""
+    """The bytes around every open anchor; only texts that have one are shuffled."""
+    shared = docs.sparkSession.sparkContext.broadcast(key_filter(places.select(F.col("row_key").alias("key"))))
     wanted = places.groupBy("row_key").agg(
         F.collect_list("anchor").alias("anchors"), F.collect_list("place").alias("places")
     )
 
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(in_filter(shared.value, batch["row_key"].to_numpy())))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text, anchors, places in zip(*(batch[c] for c in ("row_key", "text", "anchors", "places"))):
@@ -172,82 +204,10 @@ def cut_contexts(docs: DataFrame, places: DataFrame) -> DataFrame:
                     }
                 )
 
-    joined = docs.select("row_key", "text").join(wanted, "row_key")
+    joined = docs.select("row_key", "text").mapInArrow(choose, "row_key long, text string").join(wanted, "row_key")
     return joined.mapInArrow(cut, "anchor long, row_key long, place int, bytes binary")
 
 
-def shared_windows(groups: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """Which bytes of each aligned context lie in a window that another context of its group holds.
-
-    ``groups`` is sorted; ``columns[c]`` has the bytes of all contexts at offset c, or MISSING.
-    """
-    width, n = columns.shape
-    order, match = np.arange(n), np.zeros(n + 1, np.int32)
-    change = np.zeros((width + 1, n), np.int32)
-    base = np.cumsum(np.concatenate([[0], groups[1:] != groups[:-1]])) * 512
-    for c in range(width - 1, -1, -1):
-        column = columns[c][order]
-        key = base + column
-        moved = np.argsort(key, kind="stable")
-        above, below = moved[:-1], moved[1:]
-        same = (key[above] == key[below]) & (column[below] != MISSING)
-        grown = np.where(same, match[below] + 1, 0).astype(np.int32)
-        ends = np.flatnonzero(same & (below != above + 1))
-        if len(ends):
-            spans = np.stack([above[ends] + 1, below[ends] + 1], axis=1).ravel()
-            grown[ends] = np.minimum.reduceat(match, spans)[::2] + 1
-        order = order[moved]
-        match = np.concatenate([[0], grown, [0]]).astype(np.int32)
-        if c + LENGTH <= width:
-            found = order[np.maximum(match[:-1], match[1:]) >= LENGTH]
-            change[c, found] += 1
-            change[c + LENGTH, found] -= 1
-    return np.cumsum(change[:-1], axis=0) > 0
-
-
-def match_contexts(contexts: DataFrame) -> DataFrame:
-    """``row_key, low, high`` of the byte ranges that open contexts share with others of their anchor."""
-
-    def compare(table: pa.Table) -> pa.RecordBatch:
-        parts = table["bytes"].to_pylist()
-        data, sizes = np.frombuffer(b"".join(parts), np.uint8), np.fromiter(map(len, parts), np.int64, len(parts))
-        begins = np.cumsum(sizes) - sizes
-        place = np.asarray(table["place"]).astype(np.int64)
-        shift = np.maximum(0, REACH - place)
-        columns = np.full((WIDTH, len(parts)), MISSING, np.int16)
-        context = np.repeat(np.arange(len(parts)), sizes)
-        columns[np.arange(len(data)) - np.repeat(begins - shift, sizes), context] = data
-        hit = np.zeros((len(parts), WIDTH + 2), np.int8)
-        hit[:, 1:-1] = shared_windows(np.asarray(table["anchor"]), columns).T
-        edges = np.argwhere(np.diff(hit, axis=1))
-        context, offset = edges[::2, 0], edges[:, 1]
-        start = place[context] - REACH
-        return pa.RecordBatch.from_pydict(
-            {
-                "row_key": np.asarray(table["row_key"])[context],
-                "low": (start + offset[::2]).astype(np.int32),
-                "high": (start + offset[1::2]).astype(np.int32),
-            }
-        )
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.Table] = []
-        for batch in _with_end(batches):
-            if batch is not None and batch.num_rows:
-                waiting.append(pa.Table.from_batches([batch]))
-            if not waiting or (batch is not None and sum(t.num_rows for t in waiting) < CONTEXTS_AT_ONCE):
-                continue
-            rows = pa.concat_tables(waiting)
-            anchors = np.asarray(rows["anchor"])
-            whole = rows.num_rows if batch is None else int(np.searchsorted(anchors, anchors[-1]))
-            if whole:
-                yield compare(rows.slice(0, whole))
-                waiting = [rows.slice(whole)] if whole < rows.num_rows else []
-
-    dealt = contexts.repartition("anchor").sortWithinPartitions("anchor")
-    return dealt.mapInArrow(match, "row_key long, low int, high int")
-
-
 class Cut(NamedTuple):
     """Gram hashes of contexts in a row, each one's anchor, and the fewest and most bytes its windows have before it."""
 
@@ -266,10 +226,11 @@ def _hash_contexts(batch: pa.RecordBatch) -> Cut:
 
 
 def count_windows(contexts: DataFrame) -> DataFrame:
-    """``row_key, low, high`` of all windows that occur in several contexts, for anchors of any frequency.
+    """``row_key, low, high`` of all byte ranges whose windows occur in several contexts.
 
-    Equal windows have equal bytes in common with their neighbours. So groups of
-    ``TOGETHER`` windows are counted first, and single ones only where a group occurs again.
+    ``TOGETHER`` neighbouring windows are judged as one: they can occur elsewhere only if the
+    bytes that all of them share do, and they all do if the bytes that they cover do. Only
+    where the first is true and the second is open are single windows counted.
     """
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -279,13 +240,22 @@ def count_windows(contexts: DataFrame) -> DataFrame:
             cut, groups = _hash_contexts(batch), np.arange(REACH // TOGETHER + 1)
             first, last = groups * TOGETHER, np.minimum(groups * TOGETHER + TOGETHER - 1, REACH)
             context, part = np.nonzero((first <= cut.most[:, None]) & (last >= cut.fewest[:, None]))
-            at = cut.at[context]
+            at, place = cut.at[context], batch["place"].to_numpy()[context]
+            shared = range_hashes(cut.hashes, at - first[part], at + LENGTH - last[part], part)
+            nearest, farthest = np.maximum(first[part], cut.fewest[context]), np.minimum(last[part], cut.most[context])
+            covered = range_hashes(cut.hashes, at - farthest, at + LENGTH - nearest, nearest * 1024 + farthest)
+            repeated, is_open, deal = compare_nearby(shared, covered)
             yield pa.RecordBatch.from_pydict(
                 {
-                    "key": range_hashes(cut.hashes, at - first[part], at + LENGTH - last[part], part).view(np.int64),
+                    "deal": deal.view(np.int64),
+                    "anchor": shared.view(np.int64),
+                    "context": covered.view(np.int64),
                     "row_key": batch["row_key"].to_numpy()[context],
-                    "place": batch["place"].to_numpy()[context],
-                    "part": part.astype(np.int32),
+                    "place": place,
+                    "low": (place - farthest).astype(np.int32),
+                    "high": (place + LENGTH - nearest).astype(np.int32),
+                    "repeated": repeated,
+                    "open": is_open,
                 }
             )
 
@@ -311,10 +281,20 @@ def count_windows(contexts: DataFrame) -> DataFrame:
     def again(rows: DataFrame, *key: str) -> DataFrame:
         return rows.join(rows.groupBy(*key).count().where("count > 1").select(*key), [*key], "left_semi")
 
-    groups = again(contexts.mapInArrow(group, "key long, row_key long, place int, part int"), "key")
-    wanted = groups.groupBy("row_key", "place").agg(F.collect_set("part").alias("parts"))
+    groups = saved(contexts.sparkSession, sort_out(contexts.mapInArrow(group, PLACE_SCHEMA)), "window-groups")
+    part = F.floor((F.col("place") - F.col("low")) / TOGETHER).cast("int")
+    wanted = groups.where("open").groupBy("row_key", "place").agg(F.collect_set(part).alias("parts"))
     windows = contexts.join(wanted, ["row_key", "place"]).mapInArrow(single, "anchor long, window long, row_key long, low int")
-    return again(windows, "anchor", "window").select("row_key", "low", (F.col("low") + LENGTH).alias("high"))
+    found = again(windows, "anchor", "window").select("row_key", "low", (F.col("low") + LENGTH).alias("high"))
+    return groups.where("repeated").select("row_key", "low", "high").unionByName(found)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front if the table has such a column already."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
 
 
 def saved(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
@@ -324,25 +304,19 @@ def saved(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def mark_repeats(docs: DataFrame) -> DataFrame:
-    """The given rows with ``repeats``: byte ranges (low, high) of text that occurs elsewhere, unmerged.
+def mark_repeats(docs: DataFrame, name: str = "repeats") -> DataFrame:
+    """The given rows with ``name``: byte ranges (low, high) of text that occurs elsewhere, unmerged.
 
-    Null and short texts have none. Repeated rows repeat each other's whole text.
+    Null and short texts have none. Repeated rows repeat each other's whole text. Other
+    columns are kept as they are, whatever their names; ``name`` must be a new one.
     """
-    spark, keyed = docs.sparkSession, docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    known = saved(spark, sort_out(find_anchors(keyed.where("text IS NOT NULL"))), "anchors")
-    contexts = cut_contexts(keyed.where("text IS NOT NULL"), known.where("open"))
-    frequent = known.where("open").groupBy("anchor").count().where(F.col("count") > FREQUENT).select("anchor")
-    frequent = saved(spark, frequent, "frequent-anchors")
-    if frequent.isEmpty():
-        parts = match_contexts(contexts)
-    else:
-        contexts = saved(spark, contexts, "contexts")
-        parts = match_contexts(contexts.join(frequent, "anchor", "left_anti"))
-        parts = parts.unionByName(count_windows(contexts.join(frequent, "anchor", "left_semi")))
-    ranges = known.where("repeated").select("row_key", "low", "high").unionByName(parts)
-    by_row = ranges.groupBy("row_key").agg(F.collect_list(F.struct("low", "high")).alias("repeats"))
-    return keyed.join(by_row, "row_key", "left").drop("row_key")
+    spark, key = docs.sparkSession, free_name(docs, "row_key")
+    texts = docs.where("text IS NOT NULL").select(F.xxhash64("doc_id", "text").alias("row_key"), "text")
+    known = saved(spark, sort_out(find_anchors(texts)), "anchors")
+    contexts = saved(spark, cut_contexts(texts, known.where("open")), "contexts")
+    ranges = known.where("repeated").select("row_key", "low", "high").unionByName(count_windows(contexts))
+    by_row = ranges.groupBy(F.col("row_key").alias(key)).agg(F.collect_list(F.struct("low", "high")).alias(name))
+    return docs.withColumn(key, F.xxhash64("doc_id", "text")).join(by_row, key, "left").select(*docs.columns, name)
 
 
 def _covered(size: int, ranges: pa.Scalar) -> np.ndarray:
@@ -380,14 +354,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     ``n_chars`` is brought up to date. A text that is all repeats becomes empty.
     """
-    found = mark_repeats(docs)
-    schema = found.drop("repeats").schema
+    name = free_name(docs, "repeats")
+    found, schema = mark_repeats(docs, name), docs.schema
     types = {field.name: field.dataType for field in schema}
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts: list[str | None] = []
-            for text, ranges in zip(batch["text"], batch["repeats"]):
+            for text, ranges in zip(batch["text"], batch[name]):
                 if not text.is_valid or not ranges.is_valid:
                     texts.append(text.as_py())
                     continue
