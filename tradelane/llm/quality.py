@@ -176,18 +176,23 @@ def posteriors(found: DataFrame, base_rates: dict[str, float]) -> DataFrame:
     )
 
 
-def classify(docs: DataFrame, labels: DataFrame, host: Column, path: Column) -> DataFrame:
+def classify(docs: DataFrame, labels: DataFrame, host: Column, path: Column, max_labels: int = 200_000) -> DataFrame:
     """Posterior quality and toxicity of every document row, learned from ``labels`` (doc_id, quality, toxic).
 
-    Null hosts and paths form groups of their own. Without labels every document is
-    kept. Repeated rows are judged alike.
+    The classifier is fitted on at most about ``max_labels`` labelled documents, drawn by a hash
+    of their ids: four of five teach it, the others calibrate it. Null hosts and paths form
+    groups of their own. Without labels every document is kept. Repeated rows are judged alike.
     """
     known = labels.select("doc_id", "quality", "toxic").where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    known = known.where(draw < min(1.0, max_labels / max(1, labels.count())) * 1_000_000)
+    # Its size is bounded, so every task gets it and picks the texts where it reads them.
+    known = F.broadcast(known.withColumn("teaches", draw % 5 != 0).checkpoint())
     n, low, toxic = known.agg(F.count(F.lit(1)), F.count_if(F.col("quality") == 0), F.count_if(F.col("toxic") == 1)).first()
     rates = {"low_quality": (low + 0.5) / (n + 10), "toxic": (toxic + 0.5) / (n + 10)}
-    weights = train(docs.select("doc_id", "text").join(known, "doc_id"))
+    weights = train(docs.select("doc_id", "text").join(known.where("teaches"), "doc_id"))
     found = evidence(docs, weights, host, path).checkpoint()
-    judged = found.select("doc_id", *(F.col(t).alias(f"{t}_sum") for t in TARGETS)).join(known, "doc_id")
+    judged = found.select("doc_id", *(F.col(t).alias(f"{t}_sum") for t in TARGETS)).join(known.where("NOT teaches"), "doc_id")
     flags = {"low_quality": F.col("quality") == 0, "toxic": F.col("toxic") == 1}
     for t, flag in flags.items():
         flagged = F.coalesce(flag.cast("int"), F.lit(0)).alias("flagged")
