@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +27,17 @@ MATCH_SCHEMA = (
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
+#: Matches whose places in the benchmark are compared at once.
+PLACES_AT_ONCE = 10_000
+
+
 class TestSuffixes(NamedTuple):
-    """Distinct test suffixes of one length, sorted; ``at`` is where each stands in the benchmark's ids."""
+    """Distinct test suffixes of one length, sorted; suffix k stands at ``at[first[k]:first[k + 1]]`` in the ids."""
 
     length: int
     keys: np.ndarray
     at: np.ndarray
+    first: np.ndarray
     items: list[frozenset[str]]
 
 
@@ -65,11 +71,11 @@ def index_benchmark(items: list[tuple[object, str | None]], window: int = 13) ->
     suffixes = []
     for length, found in sorted(owners.items()):
         starts = np.array([p for p, _ in found])
-        keys, first, which = np.unique(_keys(ids, starts, length), return_index=True, return_inverse=True)
+        keys, which, count = np.unique(_keys(ids, starts, length), return_inverse=True, return_counts=True)
         holders: list[set[str]] = [set() for _ in keys]
         for k, (_, item) in zip(which.tolist(), found):
             holders[k].add(item)
-        suffixes.append(TestSuffixes(length, keys, starts[first], [frozenset(h) for h in holders]))
+        suffixes.append(TestSuffixes(length, keys, starts[np.argsort(which, kind="stable")], np.concatenate([[0], np.cumsum(count)]), [frozenset(h) for h in holders]))
     return BenchmarkIndex(vocabulary, pairs, ids, suffixes)
 
 
@@ -124,12 +130,20 @@ def search_shard(index: BenchmarkIndex, hashes: np.ndarray, first: np.ndarray) -
         doc = np.searchsorted(doc_start, at, "right") - 1
         for d, k in set(zip(doc.tolist(), which.tolist())):
             items[d] |= test.items[k]
-        begins = ~np.isin(at - 1, at)  # a match is extended from its first word
-        at, which, doc = at[begins], which[begins], doc[begins]
-        lengths = _extend(ids, at, index.ids, test.at[which], test.length)
-        for k in np.lexsort((-at, lengths)).tolist():  # the longest last, the earliest of equals
-            if lengths[k] >= longest[doc[k]]:
-                longest[doc[k]], longest_at[doc[k]] = lengths[k], at[k] - doc_start[doc[k]]
+        for part in range(0, len(at), PLACES_AT_ONCE):
+            hits = slice(part, part + PLACES_AT_ONCE)
+            places = np.diff(test.first)[which[hits]]
+            hit = np.repeat(np.arange(len(at))[hits], places)
+            offset = np.arange(len(hit)) - np.repeat(np.cumsum(places) - places, places)
+            test_at = test.at[test.first[which[hit]] + offset]
+            before = ids[at[hit] - 1]
+            begins = (before == 0) | (before != index.ids[test_at - 1])  # a match is extended from its first word
+            hit, test_at = hit[begins], test_at[begins]
+            lengths = _extend(ids, at[hit], index.ids, test_at, test.length)
+            for k in np.lexsort((-at[hit], lengths)).tolist():  # the longest last, the earliest of equals
+                d, start = doc[hit[k]], at[hit[k]] - doc_start[doc[hit[k]]]
+                if (lengths[k], -start) >= (longest[d], -longest_at[d]):
+                    longest[d], longest_at[d] = lengths[k], start
     hit = np.cumsum(change[:-1]) > 0
     edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8)))
     spans: list[list[dict[str, int]]] = [[] for _ in range(n_docs)]
@@ -145,6 +159,15 @@ def search_shard(index: BenchmarkIndex, hashes: np.ndarray, first: np.ndarray) -
     }
 
 
+def share_benchmark(benchmark: DataFrame, window: int, max_benchmark_bytes: int) -> Broadcast[BenchmarkIndex]:
+    """The benchmark's index for every task, after its size is checked."""
+    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size > max_benchmark_bytes:
+        raise ValueError(f"the benchmark has {size} bytes of text, over max_benchmark_bytes={max_benchmark_bytes}")
+    rows = [(r.item_id, r.text) for r in benchmark.select("item_id", "text").collect()]
+    return benchmark.sparkSession.sparkContext.broadcast(index_benchmark(rows, window))
+
+
 def find_matches(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, max_benchmark_bytes: int = 200_000_000
 ) -> DataFrame:
@@ -154,11 +177,7 @@ def find_matches(
     first: beyond ``max_benchmark_bytes`` a ValueError asks for a larger limit. Null
     or empty texts have no words. Repeated rows are judged alike, each on its own.
     """
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > max_benchmark_bytes:
-        raise ValueError(f"the benchmark has {size} bytes of text, over max_benchmark_bytes={max_benchmark_bytes}")
-    rows = [(r.item_id, r.text) for r in benchmark.select("item_id", "text").collect()]
-    shared = docs.sparkSession.sparkContext.broadcast(index_benchmark(rows, window))
+    shared = share_benchmark(benchmark, window, max_benchmark_bytes)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
@@ -186,7 +205,23 @@ def is_contaminated() -> Column:
     return (F.col("n_hit") > 0) & (F.col("n_hit") * 20 >= F.col("n_words"))
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
-    """The documents without those that are contaminated; a document id is judged as a whole."""
-    bad = find_matches(docs, benchmark, window).where(is_contaminated()).select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+def remove_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, max_benchmark_bytes: int = 200_000_000
+) -> DataFrame:
+    """The rows without those that are contaminated, each judged by its own text alone.
+
+    So rows with a null or shared id are neither spared nor lost through each other. All
+    columns stay as they are. The benchmark's size is limited as in ``find_matches``.
+    """
+    shared = share_benchmark(benchmark, window, max_benchmark_bytes)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = np.ones(batch.num_rows, bool)
+            for shard in text_slices(batch["text"]):
+                words = hash_words(shard, ALPHANUMERIC)
+                n_hit = np.array(search_shard(shared.value, words.hashes, words.first)["n_hit"])
+                keep[shard.first : shard.first + len(shard)] = (n_hit == 0) | (20 * n_hit < np.diff(words.first))
+            yield batch.filter(pa.array(keep))
+
+    return docs.mapInArrow(clean, docs.schema)

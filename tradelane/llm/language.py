@@ -8,12 +8,12 @@ language that labels most of its letters.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +45,9 @@ for _name, _low, _high in SCRIPTS:
     _SCRIPT_BITS[_low : _high + 1] = 1 << _NAMES.index(_name)
 LETTERS = ALPHANUMERIC.copy()
 LETTERS[0x30:0x3A] = False
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
+_ASCII_LETTER = np.zeros(256, bool)
+_ASCII_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 
 COUNT_SCHEMA = "lang string, feature int, n long"
 LANGUAGE_SCHEMA = (
@@ -163,6 +165,16 @@ def label_words(scores: np.ndarray) -> np.ndarray:
     return path
 
 
+def with_letters(texts: Texts) -> np.ndarray:
+    """Which texts hold a letter of any script; digits, signs and numerals such as ½ are none."""
+    before = np.concatenate([[0], np.cumsum(_ASCII_LETTER[texts.data])])[texts.bounds]
+    found = before[1:] > before[:-1]
+    for i in np.flatnonzero(~found & (texts.bounds[1:] > texts.bounds[:-1])).tolist():
+        raw = texts.data[texts.bounds[i] : texts.bounds[i + 1]]
+        found[i] = _LETTER.search(raw.tobytes().decode()) is not None
+    return found
+
+
 def predict_texts(model: Model, texts: Texts) -> list[tuple[str, float, list[dict[str, object]]]]:
     """Language, score and labelled spans of each text."""
     runs = letter_runs(texts)
@@ -170,10 +182,8 @@ def predict_texts(model: Model, texts: Texts) -> list[tuple[str, float, list[dic
     if len(runs.offsets) and model.languages:
         scores = np.add.reduceat(model.trigrams[runs.features], runs.offsets, axis=0)
         scores = np.where(model.scripts[runs.scripts], scores, scores.min(axis=1, keepdims=True) - SWITCH_PENALTY)
-    for i, (a, b) in enumerate(zip(runs.first.tolist(), runs.first[1:].tolist())):
-        raw = texts.data[texts.bounds[i] : texts.bounds[i + 1]]
-        ascii_letters = a < b and bool((runs.scripts[a:b] & 1).any())
-        if not model.languages or a == b or not (ascii_letters or _LETTER.search(raw.tobytes().decode())):
+    for a, b, has_letter in zip(runs.first.tolist(), runs.first[1:].tolist(), with_letters(texts).tolist()):
+        if not (model.languages and has_letter):
             out.append((UNDETERMINED, 0.0, []))
             continue
         path, weight = label_words(scores[a:b]), runs.lengths[a:b]
@@ -214,3 +224,30 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 )
 
     return docs.select("doc_id", "text").mapInArrow(predict, LANGUAGE_SCHEMA)
+
+
+def keep_languages(docs: DataFrame, model: Model, wanted: Collection[str] | None = None) -> DataFrame:
+    """The documents in one of the ``wanted`` languages, or in any that the model knows; a null ``lang`` is filled in.
+
+    Each row is judged by its stated language, or else by the one its text shows. Null texts
+    and those without a letter go in any case. A model that knows no language judges by
+    letters alone. All other columns and repeated rows stay as they are.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    limit = max(100_000, SLICE_BYTES * 4 // max(4, len(model.languages)))
+    names = docs.columns
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value.languages
+        for batch in batches:
+            langs, keep = batch["lang"].to_pylist(), np.zeros(batch.num_rows, bool)
+            for texts in text_slices(batch["text"], limit):
+                found = predict_texts(shared.value, texts) if known else []
+                for i, has_letter in enumerate(with_letters(texts).tolist(), texts.first):
+                    if known and langs[i] is None and has_letter:
+                        langs[i] = found[i - texts.first][0]
+                    keep[i] = has_letter and (wanted is None or langs[i] in wanted)
+            columns = [pa.array(langs, pa.string()) if name == "lang" else batch[name] for name in names]
+            yield pa.RecordBatch.from_arrays(columns, names=names).filter(pa.array(keep))
+
+    return docs.mapInArrow(judge, docs.schema)
