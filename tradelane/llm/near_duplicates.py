@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelane.llm.components import connected_components
-from tradelane.llm.repeats import saved
+from tradelane.llm.repeats import free_name, saved
 from tradelane.llm.text import NON_SPACE, Texts, hash_words, mix, text_slices
 
 BAND_RATIO = 1.5
@@ -268,9 +268,14 @@ def link_group(ids: np.ndarray, blocks: np.ndarray, group: Described, rule: Rule
 
 
 def links_within(
-    groups: DataFrame, rows: DataFrame, load: Column, describe: Callable[[pa.Table], Described], rule: Rule
+    groups: DataFrame,
+    rows: DataFrame,
+    load: Column,
+    describe: Callable[[pa.Table], Described],
+    rule: Rule,
+    link: Callable[[np.ndarray, np.ndarray, Described, Rule], list[tuple[int, int]]] = link_group,
 ) -> DataFrame:
-    """Links (a, b) inside groups (doc_id, n_shingles, component), from what ``describe`` makes of ``rows``.
+    """Links (a, b) that ``link`` finds inside groups (doc_id, n_shingles, component), from what ``describe`` makes of ``rows``.
 
     Linked sets differ in size by a bounded factor, so a group is first split into steps of
     that factor; each document is compared within its own step and with the next. A step
@@ -306,7 +311,7 @@ def links_within(
         cuts = np.flatnonzero(np.diff(tile["component"].to_numpy())) + 1
         found = []
         for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(ids)]):
-            found += link_group(ids[a:b], blocks[a:b], described.take(np.arange(a, b)), rule)
+            found += link(ids[a:b], blocks[a:b], described.take(np.arange(a, b)), rule)
         pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
@@ -372,12 +377,14 @@ def duplicate_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
 def keep_one_of_each(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """Of every group of near duplicates, the document with the smallest id; a repeated row stays once.
 
-    Different texts with one id, or without an id, are different documents.
+    Different texts with one id, or without an id, are different documents. Other columns
+    are kept as they are, whatever their names.
     """
     rows = group_rows(docs, rule)
     order = F.struct(F.col("given_id").isNull(), "given_id", "doc_id")
     first = rows.groupBy("component").agg(F.min_by("doc_id", order).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    gone = rows.join(first, "component").where("doc_id != first").select(F.col("doc_id").alias("row_key")).distinct()
-    kept = docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(gone, "row_key", "left_anti")
-    repeated = rows.groupBy("doc_id").count().where("count > 1").join(gone, F.col("doc_id") == F.col("row_key"), "left_anti")
-    return (kept if repeated.isEmpty() else kept.dropDuplicates(["row_key"])).select(docs.columns)
+    key = free_name(docs, "row_key")
+    gone = rows.join(first, "component").where("doc_id != first").select(F.col("doc_id").alias(key)).distinct()
+    kept = docs.withColumn(key, F.xxhash64("doc_id", "text")).join(gone, key, "left_anti")
+    repeated = rows.groupBy("doc_id").count().where("count > 1").join(gone, F.col("doc_id") == F.col(key), "left_anti")
+    return (kept if repeated.isEmpty() else kept.dropDuplicates([key])).select(docs.columns)
