@@ -269,24 +269,29 @@ def count_windows(contexts: DataFrame) -> DataFrame:
             exists = (before >= cut.fewest[context]) & (before <= cut.most[context])
             context, before = context[exists], before[exists]
             low = cut.at[context] - before
+            window = range_hashes(cut.hashes, low, low + LENGTH, before)
+            key = mix(window ^ mix(batch["anchor"].to_numpy()[context].view(np.uint64)))
+            repeated, is_open, deal = compare_nearby(key, key)
+            begin = (batch["place"].to_numpy()[context] - before).astype(np.int32)
             yield pa.RecordBatch.from_pydict(
                 {
-                    "anchor": batch["anchor"].to_numpy()[context],
-                    "window": range_hashes(cut.hashes, low, low + LENGTH, before).view(np.int64),
+                    "deal": deal.view(np.int64),
+                    "anchor": key.view(np.int64),
+                    "context": key.view(np.int64),
                     "row_key": batch["row_key"].to_numpy()[context],
-                    "low": (batch["place"].to_numpy()[context] - before).astype(np.int32),
+                    "place": begin,
+                    "low": begin,
+                    "high": begin + np.int32(LENGTH),
+                    "repeated": repeated,
+                    "open": is_open,
                 }
             )
 
-    def again(rows: DataFrame, *key: str) -> DataFrame:
-        return rows.join(rows.groupBy(*key).count().where("count > 1").select(*key), [*key], "left_semi")
-
     groups = saved(contexts.sparkSession, sort_out(contexts.mapInArrow(group, PLACE_SCHEMA)), "window-groups")
     part = F.floor((F.col("place") - F.col("low")) / TOGETHER).cast("int")
     wanted = groups.where("open").groupBy("row_key", "place").agg(F.collect_set(part).alias("parts"))
-    windows = contexts.join(wanted, ["row_key", "place"]).mapInArrow(single, "anchor long, window long, row_key long, low int")
-    found = again(windows, "anchor", "window").select("row_key", "low", (F.col("low") + LENGTH).alias("high"))
-    return groups.where("repeated").select("row_key", "low", "high").unionByName(found)
+    windows = sort_out(contexts.join(wanted, ["row_key", "place"]).mapInArrow(single, PLACE_SCHEMA))
+    return groups.unionByName(windows).where("repeated").select("row_key", "low", "high")
 
 
 def free_name(df: DataFrame, name: str) -> str:
