@@ -287,11 +287,11 @@ def count_windows(contexts: DataFrame) -> DataFrame:
                 }
             )
 
-    groups = saved(contexts.sparkSession, sort_out(contexts.mapInArrow(group, PLACE_SCHEMA)), "window-groups")
+    groups = saved(contexts.sparkSession, sort_out(contexts.mapInArrow(group, PLACE_SCHEMA)).drop("anchor"), "window-groups")
     part = F.floor((F.col("place") - F.col("low")) / TOGETHER).cast("int")
     wanted = groups.where("open").groupBy("row_key", "place").agg(F.collect_set(part).alias("parts"))
     windows = sort_out(contexts.join(wanted, ["row_key", "place"]).mapInArrow(single, PLACE_SCHEMA))
-    return groups.unionByName(windows).where("repeated").select("row_key", "low", "high")
+    return groups.unionByName(windows.drop("anchor")).where("repeated").select("row_key", "low", "high")
 
 
 def free_name(df: DataFrame, name: str) -> str:
