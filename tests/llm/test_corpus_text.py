@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -234,3 +235,25 @@ def test_copies_of_a_page_are_no_template(spark):
     rows += [(i, "https://b.example/", page) for i in (31, 32)]
     got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, PAGE)).collect()}
     assert got == dict.fromkeys(range(33), "One story\n\nIt was told again and again.") | {30: "Another\n\nIt was told once."}
+
+
+def test_names_that_only_mention_noise_leave_the_decision_to_the_tree(spark):
+    """Related work and share prices are content; a comment list and the same promotion everywhere are not."""
+    rows = [
+        (i, f"https://d.example/{i}", f"<div class='story share-price'><p>Price {i} rose.</p></div>"
+         f"<section id='related-work'>Study {i} found less.</section><div class='related-offers'>Buy now</div>"
+         f"<div class='comment-list'>Reader {i} disagrees.</div><div>Long enough text number {i} to read on.</div>")
+        for i in range(8)
+    ]
+    for r in html_text.extract_text(spark.createDataFrame(rows, PAGE)).collect():
+        i = r.page_id
+        assert r.text == f"Price {i} rose.\n\nStudy {i} found less.\n\nLong enough text number {i} to read on."
+
+
+@pytest.mark.parametrize(
+    "page", ["<a " * 100_000, "<p>" + "<a href=x>w</a> " * 100_000, "<div>" * 100_000 + "</p>" * 100_000, "<!" * 100_000]
+)
+def test_broken_pages_are_parsed_in_linear_time(page):
+    started = time.process_time()
+    html_text.parse_blocks(page)
+    assert time.process_time() - started < 10

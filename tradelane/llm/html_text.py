@@ -4,14 +4,18 @@ The block elements of all pages of a host are merged by their path (tags and mai
 classes from the root). A node's importance is the entropy of its presentation and of
 its content over the pages that hold it, less the share of its text inside links, and
 weighted by the element's stated role: menus, adverts, footers and the like weigh
-nothing, or less than other elements if they stand inside an article. What holds the
-article or nearly the whole page is never such an element, whatever its name. Branches
-of low importance are removed from every page; what is left is the page's text.
+nothing, or less than other elements if they stand inside an article or if their name
+only mentions such a word (``share-price``). What holds the article or nearly the whole
+page is never such an element, whatever its name. Branches of low importance are removed
+from every page; what is left is the page's text.
+
+Parsing takes time in proportion to the page, however broken its markup is.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -26,13 +30,15 @@ NODE_SCHEMA = "host string, page long, node long, role int, links double, style
 TEXT_SCHEMA = "page_id long, url string, text string, n_chars long"
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""",
+    # A tag that is never closed ends where the next one starts.
+    r"""|<(/?)([a-zA-Z][^\s/<>]*+)((?:"[^"]*"|'[^']*'|[^'"<>]|<(?![a-zA-Z/!]))*+)(?:>|(?=<))""",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _NUMBER = re.compile(r"\d+")
+_WORD_END = re.compile(r"[^a-z0-9]+")
 #: Elements that stay inside a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter q s samp small "
@@ -48,8 +54,14 @@ NOISE_NAMES = frozenset(
     "form login search pagination pager copyright complementary contentinfo".split()
 )
 HEADER_NAMES = frozenset(["header", "masthead", "topbar"])
-PLAIN, NOISE, ARTICLE, DOUBTFUL = 0, 1, 2, 3
-#: Weight of elements inside an article whose names are those of noise.
+#: Words that say where or how large an element is, not what it holds.
+LAYOUT_WORDS = frozenset(
+    "site page top bottom left right primary secondary main inner outer wrap wrapper container content box block "
+    "area section region slot unit bar panel list item items link links button buttons icons posts articles stories "
+    "title text js".split()
+)
+PLAIN, NOISE, ARTICLE, DOUBTFUL, MENTIONED = 0, 1, 2, 3, 4
+#: Weight of elements named as noise inside an article, or whose names mention noise among other things.
 DOUBTFUL_WEIGHT = 0.3
 #: An element with this share of a page's text is the page, not an addition to it.
 WHOLE_PAGE = 0.8
@@ -60,25 +72,37 @@ class Element(NamedTuple):
     """An open or closed element; ``parent`` is its parent's number in page order."""
 
     tag: str
-    path: str
+    path: int
     words: frozenset[str]
+    names_noise: bool
     number: int
     parent: int
 
 
 class Block(NamedTuple):
-    path: str
+    path: int
     role: int
     text: str
     linked: int
 
 
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) - 2**63
+
+
+def _names_noise(name: str) -> bool:
+    """Whether one class, id or role says that the element is noise, as ``comment-list`` does."""
+    words = {w for w in _WORD_END.split(name) if w and not w.isdigit()}
+    return not words.isdisjoint(NOISE_NAMES) and words <= NOISE_NAMES | LAYOUT_WORDS
+
+
 def _open(tag: str, attributes: str, parent: Element, number: int) -> Element:
     names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower() if attributes else ""
-    words = frozenset(re.split(r"[^a-z0-9]+", names)) if names else frozenset()
+    words = frozenset(_WORD_END.split(names)) if names else frozenset()
+    noise = not words.isdisjoint(NOISE_NAMES) and any(map(_names_noise, names.split()))
     # Numbers in names tell pages of one template apart, such as post-17 and post-18.
-    path = f"{parent.path}/{tag}.{_NUMBER.sub('0', names)}" if names else f"{parent.path}/{tag}"
-    return Element(tag, path, words, number, parent.number)
+    path = _digest(f"{parent.path}/{tag}.{_NUMBER.sub('0', names)}")
+    return Element(tag, path, words, noise, number, parent.number)
 
 
 def _roles(elements: list[Element], sizes: list[int]) -> list[int]:
@@ -102,8 +126,11 @@ def _roles(elements: list[Element], sizes: list[int]) -> list[int]:
         if e.tag == "head" or (not whole and e.tag in NOISE_TAGS and not (inside and e.tag == "form")):
             role = NOISE
         elif not whole and (header or e.tag == "form" or not NOISE_NAMES.isdisjoint(e.words)):
-            role = DOUBTFUL if inside else NOISE
-        elif role == PLAIN and (e.tag in ("article", "main") or "main" in e.words):
+            if inside:
+                role = DOUBTFUL
+            elif role != NOISE:
+                role = NOISE if header or e.names_noise else MENTIONED
+        elif role in (PLAIN, MENTIONED) and (e.tag in ("article", "main") or "main" in e.words):
             role = ARTICLE
         roles.append(role)
     return roles
@@ -116,28 +143,31 @@ def parse_blocks(page: str | None) -> list[Block]:
     comments and markup give no text; a null page has no blocks.
     """
     found: list[tuple[Element, str, int]] = []
-    elements = [Element("", "", frozenset(), 0, 0)]
+    elements = [Element("", 0, frozenset(), False, 0, 0)]
     stack = elements[:]
+    is_open: Counter[str] = Counter()
     parts: list[str] = []
-    linked, link_from = 0, None
+    size, linked, link_from = 0, 0, None
 
-    def size() -> int:
-        return sum(map(len, parts))
+    def close(depth: int) -> None:
+        is_open.subtract(e.tag for e in stack[depth:])
+        del stack[depth:]
 
     def flush() -> None:
-        nonlocal linked, link_from
+        nonlocal size, linked, link_from
         if link_from is not None:
-            linked, link_from = linked + size() - link_from, 0
+            linked, link_from = linked + size - link_from, 0
         text = " ".join(unescape("".join(parts)).split())
         if text:
             found.append((stack[-1], text, min(linked, len(text))))
         parts.clear()
-        linked = 0
+        size = linked = 0
 
     page, done = page or "", 0
     for token in _TOKEN.finditer(page):
         if token.start() > done:
             parts.append(page[done : token.start()])
+            size += token.start() - done
         done = token.end()
         tag = (token[3] or "").lower()
         if not tag:
@@ -145,24 +175,26 @@ def parse_blocks(page: str | None) -> list[Block]:
         if tag in INLINE:
             if tag == "br":
                 parts.append(" ")
+                size += 1
             elif tag == "a":
                 if link_from is not None:
-                    linked += size() - link_from
-                link_from = None if token[2] else size()
+                    linked += size - link_from
+                link_from = None if token[2] else size
             continue
         flush()
         if token[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), None)
-            if depth:
-                del stack[depth:]
+            if is_open[tag] > 0:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
         elif tag not in VOID:
             if stack[-1].tag == "p" or (stack[-1].tag == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option")):
-                stack.pop()
-            if tag == "body" and any(e.tag == "head" for e in stack):
-                del stack[next(i for i, e in enumerate(stack) if e.tag == "head") :]
+                close(len(stack) - 1)
+            if tag == "body" and is_open["head"] > 0:
+                close(next(i for i, e in enumerate(stack) if e.tag == "head"))
             elements.append(_open(tag, token[4], stack[-1], len(elements)))
             stack.append(elements[-1])
+            is_open[tag] += 1
     parts.append(page[done:])
+    size += len(page) - done
     flush()
     sizes = [0] * len(elements)
     for element, text, _ in found:
@@ -171,10 +203,6 @@ def parse_blocks(page: str | None) -> list[Block]:
     return [Block(element.path, roles[element.number], text, linked) for element, text, linked in found]
 
 
-def _digest(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text) - 2**63
-
-
 def host_of(url: str) -> Column:
     """Lower-case host of a URL; null and relative URLs share the empty host."""
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
@@ -191,7 +219,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
         for frame in frames:
             rows = []
             for host, page in zip(frame["host"], frame["html"]):
-                merged: dict[tuple[str, int], list[Block]] = {}
+                merged: dict[tuple[int, int], list[Block]] = {}
                 blocks = parse_blocks(page)
                 whole = _digest("\n".join(b.text for b in blocks))
                 for block in blocks:
@@ -220,7 +248,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
         return F.when(n > 1, 1 - F.col(term) / (n * F.log(n))).otherwise(1.0)
 
     varied = 0.9 * entropy("content") + 0.1 * entropy("style")
-    weight = F.when(F.col("role") == NOISE, 0.0).when(F.col("role") == DOUBTFUL, DOUBTFUL_WEIGHT).otherwise(1.0)
+    weight = F.when(F.col("role") == NOISE, 0.0).when(F.col("role").isin(DOUBTFUL, MENTIONED), DOUBTFUL_WEIGHT).otherwise(1.0)
     importance = weight * F.when(n > 1, varied * (1 - F.col("links") / n)).otherwise(1.0)
     return merged.select("host", "node", "role", importance.alias("importance"))
 
@@ -242,7 +270,7 @@ def extract_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE, broad
             texts = []
             for page, nodes in zip(frame["html"], frame["removed"]):
                 gone = set(nodes) if nodes is not None else set()
-                digests: dict[tuple[str, int], int] = {}
+                digests: dict[tuple[int, int], int] = {}
                 kept = []
                 for block in parse_blocks(page):
                     if block.role == NOISE:
