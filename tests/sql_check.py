@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import math
+import numbers
 import os
 
 import duckdb
@@ -18,7 +19,7 @@ def duck(folder: str, sql: str, tables: list[str]) -> pd.DataFrame:
 
 
 def _norm(value):
-    if value is None:
+    if value is None or value is pd.NA:
         return None
     if isinstance(value, float) and math.isnan(value):
         return None
@@ -32,7 +33,8 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-9) -> Non
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     assert len(got) == len(expected), (len(got), len(expected))
-    float_cols = [c for c in got.columns if got[c].dtype.kind == "f" or expected[c].dtype.kind == "f"]
+    # By declared type, since pandas turns whole numbers with nulls among them into floats.
+    float_cols = [f.name for f in spark_df.schema if f.dataType.typeName() in ("double", "float", "decimal")]
     key_cols = [c for c in got.columns if c not in float_cols]
 
     def rows(frame):
@@ -44,7 +46,7 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-9) -> Non
     idx = [list(got.columns).index(c) for c in key_cols]
 
     def sort_key(row):
-        return tuple((v is None, str(v)) for v in (row[i] for i in idx))
+        return tuple((v is None, str(float(v) if isinstance(v, numbers.Number) else v)) for v in (row[i] for i in idx))
 
     a = sorted(rows(got), key=sort_key)
     b = sorted(rows(expected), key=sort_key)

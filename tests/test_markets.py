@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.sql_check import assert_same_rows, duck
-from tradelane.operators import feed_sql, forecast, markets, ordered, views
+from tradelane.operators import feed_sql, forecast, markets, ordered, reconciliation, ticks, views
 from tradelane.plans import jobs, reports
 from tradelane.schemas import MASTER_DDL
 from tradelane.sources.feed import read_table
@@ -20,6 +20,9 @@ CASES = [
     (reports.daily_movers, markets.DAILY_MOVERS_SQL),
     (reports.market_beta, markets.MARKET_BETA_SQL),
     (jobs.price_outliers, feed_sql.PRICE_OUTLIERS_SQL),
+    (jobs.order_flow, feed_sql.ORDER_FLOW_SQL),
+    (reports.time_weighted_prices, markets.TIME_WEIGHTED_PRICES_SQL),
+    (reports.serving_reconciliation, reconciliation.SERVING_RECONCILIATION_SQL),
 ]
 
 
@@ -27,7 +30,7 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_report_matches_sql(spark, folder, query, sql):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    assert_same_rows(query(spark, root), duck(root, sql, ["trade_master", "feed_messages"]), rel=1e-6)
+    assert_same_rows(query(spark, root), duck(root, sql, ["trade_master", "feed_messages", "serving_volume"]), rel=1e-6)
 
 
 def test_last_rate_is_carried_over_empty_chunks(spark):
@@ -48,6 +51,25 @@ def test_last_rate_is_carried_over_empty_chunks(spark):
     assert markets.hourly_turnover(master.limit(0)).count() == 0
 
 
+def test_order_flow_keeps_the_side_of_a_repeated_price_across_chunks(spark):
+    start = datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc)
+    prices = [5.0, 5.0, 6.0, 6.0, 6.0, 4.0, 4.0, 0.0, 4.0]
+    rows = [("A", p, 1000, 2.0**i, start + datetime.timedelta(hours=3 * i), 0, i, 0) for i, p in enumerate(prices)]
+    rows.append(("B", 1.0, 1000, 7.0, start, 1, 0, 0))
+    schema = "s string, p double, t long, v double, timestamp timestamp, partition int, offset long, pos int"
+    got = {r.s: r for r in ticks.order_flow(spark.createDataFrame(rows, schema), 3600).collect()}
+    assert (got["A"].undecided_v, got["A"].buy_v, got["A"].sell_v) == (3.0, 4.0 + 8 + 16 + 256, 32.0 + 64 + 128)
+    assert got["A"].buy_share == 284 / 508 and got["B"].undecided_v == 7.0 and got["B"].buy_share is None
+
+
+def test_prices_stand_through_hours_without_trades(spark):
+    hour = 3_600_000
+    rows = [(10.0, "X", None, 1800_000, 0.0), (30.0, "X", None, 1800_000, 0.0), (40.0, "X", None, 50 * hour + 900_000, 0.0)]
+    got = markets.time_weighted_prices(spark.createDataFrame(rows, MASTER_DDL)).orderBy("date", "hour").collect()
+    assert [(r.price, r.trades) for r in got] == [(20.0, 2)] + [(20.0, 0)] * 49 + [(35.0, 1)]
+    assert (got[-1].date, got[-1].hour) == (datetime.date(1970, 1, 3), 2)
+
+
 def test_group_median_is_exact(spark):
     rng = np.random.default_rng(5)
     values = {

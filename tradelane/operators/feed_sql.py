@@ -187,3 +187,20 @@ SELECT s, date_trunc('minute', {_ROUNDED_SQL}) AS minute,
        sum(p * v) / nullif(sum(v), 0) AS vwap, count(*) AS trades
 FROM ({ACCEPTED_TRADES_SQL}) GROUP BY ALL
 """
+
+ORDER_FLOW_SQL = f"""
+WITH moves AS (
+  SELECT *, sign(p - lag(p) OVER w) AS move FROM ({ACCEPTED_TRADES_SQL})
+  WINDOW w AS (PARTITION BY s ORDER BY "timestamp", "partition", "offset", pos)
+), sided AS (
+  SELECT *, {_ROUNDED_SQL} AS moment, last_value(nullif(move, 0) IGNORE NULLS) OVER (
+    PARTITION BY s ORDER BY "timestamp", "partition", "offset", pos ROWS UNBOUNDED PRECEDING) AS side
+  FROM moves
+), flow AS (
+  SELECT s, CAST(moment AS DATE) AS date, CAST(hour(moment) AS INT) AS hour,
+         coalesce(sum(v) FILTER (side = 1), 0) AS buy_v, coalesce(sum(v) FILTER (side = -1), 0) AS sell_v,
+         coalesce(sum(v) FILTER (side IS NULL), 0) AS undecided_v
+  FROM sided GROUP BY ALL
+)
+SELECT *, CASE WHEN buy_v + sell_v <> 0 THEN buy_v / (buy_v + sell_v) END AS buy_share FROM flow
+"""

@@ -131,6 +131,41 @@ def market_beta(master: DataFrame, benchmark: tuple[str, str] = BENCHMARK) -> Da
     )
 
 
+def time_weighted_prices(master: DataFrame) -> DataFrame:
+    """Each instrument's price per UTC hour, weighted by the seconds that each price stood.
+
+    The mean price of a second's trades stands until the instrument's next second with
+    trades, the last one until its hour ends. Every hour from the first trade to the last
+    has a row, with ``trades`` 0 where none fell into it.
+    """
+    second = rounded_epoch_seconds(F.col("t")).alias("second")
+    prices = _by_instrument(master).groupBy(*INSTRUMENT, second).agg(
+        F.avg("p").alias("price"), F.count(F.lit(1)).alias("n")
+    )
+    # Backwards in time, the next price is the row before.
+    width = ordered.chunk_width(master, seconds=F.col("t") / 1000)
+    backwards = prices.withColumn("back", -F.col("second"))
+    backwards = backwards.withColumn("chunk", ordered.number_chunk(F.col("back"), width))
+    stood = ordered.previous_row(backwards, INSTRUMENT, "chunk", ["back"], ["second"], "next_")
+    first = F.floor(F.col("second") / 3600)
+    until = F.coalesce("next_second", (first + 1) * 3600)
+    stood = stood.select(*INSTRUMENT, "second", "price", "n", first.alias("first"), until.alias("until"))
+    # By days, then hours, so that a gap of many years makes no long array.
+    last = F.floor((F.col("until") - 1) / 3600)
+    days = stood.withColumn("day", F.explode(F.sequence(F.floor(F.col("first") / 24), F.floor(last / 24))))
+    within = F.sequence(F.greatest("first", F.col("day") * 24), F.least(last, F.col("day") * 24 + 23))
+    hours = days.withColumn("hour_no", F.explode(within))
+    seconds = F.least("until", (F.col("hour_no") + 1) * 3600) - F.greatest("second", F.col("hour_no") * 3600)
+    hourly = hours.withColumn("seconds", seconds).groupBy(*INSTRUMENT, "hour_no").agg(
+        (F.sum(F.col("price") * F.col("seconds")) / F.sum("seconds")).alias("price"),
+        F.sum(F.when(F.col("hour_no") == F.col("first"), F.col("n")).otherwise(0)).alias("trades"),
+    )
+    return hourly.select(
+        F.date_from_unix_date(F.floor(F.col("hour_no") / 24).cast("int")).alias("date"),
+        F.pmod("hour_no", F.lit(24)).cast("int").alias("hour"), *INSTRUMENT, "price", "trades",
+    )
+
+
 def market_overview(live: DataFrame, master: DataFrame) -> DataFrame:
     """Each live quote beside its symbol's range, volume and trades in the master on the quote's date.
 
@@ -170,6 +205,22 @@ SELECT CAST(moment AS DATE) AS date, CAST(hour(moment) AS INT) AS hour, exchange
 FROM valued GROUP BY ALL
 """
 
+TIME_WEIGHTED_PRICES_SQL = f"""
+WITH prices AS (
+  SELECT exchange, coalesce(crypto_pair, 'None') AS pair_label, {ROUNDED_SECONDS_SQL} AS x, avg(p) AS price, count(*) AS n
+  FROM trade_master GROUP BY 1, 2, 3
+), stood AS (
+  SELECT *, coalesce(lead(x) OVER (PARTITION BY exchange, pair_label ORDER BY x), (x // 3600 + 1) * 3600) AS until FROM prices
+), hours AS (
+  SELECT *, unnest(range(x // 3600, (until - 1) // 3600 + 1)) AS h FROM stood
+), weighted AS (
+  SELECT *, least(until, (h + 1) * 3600) - greatest(x, h * 3600) AS w FROM hours
+)
+SELECT CAST(make_timestamp(h * 3600000000) AS DATE) AS date, CAST(h % 24 AS INT) AS hour, exchange, pair_label,
+       sum(price * w) / sum(w) AS price, CAST(coalesce(sum(n) FILTER (h = x // 3600), 0) AS BIGINT) AS trades
+FROM weighted GROUP BY h, exchange, pair_label
+"""
+
 DAILY_MOVERS_SQL = f"""
 WITH closes AS (
   SELECT CAST(make_timestamp({ROUNDED_SECONDS_SQL} * 1000000) AS DATE) AS date, exchange,

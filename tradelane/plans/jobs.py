@@ -56,6 +56,13 @@ def price_outliers(spark: SparkSession, folder: str, factor: float = 2.0) -> Dat
     return ticks.price_outliers(_stored(spark, reports.flatten_trades(spark, folder), "trades"), factor)
 
 
+def order_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume driven by buyers and by sellers per symbol and hour; the feed is parsed once and its trades stored."""
+    feed = read_feed_table(spark, folder)
+    trades = envelopes.accepted_trades(envelopes.parse_records(feed)).select("s", "p", "t", "v", *envelopes.ARRIVAL_ORDER)
+    return ticks.order_flow(_stored(spark, trades, "order-flow"), ordered.chunk_width(feed))
+
+
 def volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each exchange's hourly volume over the last week of the master, forecast from the time before."""
     return forecast.volume_forecast(_stored(spark, reports.hourly_volume(spark, folder), "hourly-volume"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelane.functions.symbols import SUBSCRIBED_SYMBOLS, TRACKED_SYMBOLS, in_symbols
-from tradelane.operators import envelopes, feed_health, history, markets, ordered, ticks, views
+from tradelane.operators import envelopes, feed_health, history, markets, ordered, reconciliation, ticks, views
 from tradelane.schemas import TRADE_COLUMNS
 from tradelane.sources.feed import read_feed_table, read_table
 
@@ -222,3 +222,13 @@ def daily_movers(spark: SparkSession, folder: str) -> DataFrame:
 def market_beta(spark: SparkSession, folder: str) -> DataFrame:
     """How each instrument's hourly price moves follow Bitcoin's."""
     return markets.market_beta(_master(spark, folder))
+
+
+def time_weighted_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """A fair price of every instrument for each hour, also for hours without trades."""
+    return markets.time_weighted_prices(_master(spark, folder))
+
+
+def serving_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly volumes that the serving table shows wrongly or not at all."""
+    return reconciliation.serving_reconciliation(_master(spark, folder), read_table(spark, folder, "serving_volume"))
