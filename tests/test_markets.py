@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.sql_check import assert_same_rows, duck
-from tradelane.operators import feed_sql, forecast, markets, ordered, reconciliation, ticks, views
+from tradelane.operators import backtest, feed_sql, forecast, markets, ordered, reconciliation, ticks, views
 from tradelane.plans import jobs, reports
 from tradelane.schemas import MASTER_DDL
 from tradelane.sources.feed import read_table
@@ -19,6 +19,7 @@ CASES = [
     (reports.hourly_turnover, markets.HOURLY_TURNOVER_SQL),
     (reports.daily_movers, markets.DAILY_MOVERS_SQL),
     (reports.market_beta, markets.MARKET_BETA_SQL),
+    (reports.strategy_backtest, backtest.STRATEGY_BACKTEST_SQL),
     (jobs.price_outliers, feed_sql.PRICE_OUTLIERS_SQL),
     (jobs.order_flow, feed_sql.ORDER_FLOW_SQL),
     (reports.time_weighted_prices, markets.TIME_WEIGHTED_PRICES_SQL),
@@ -70,6 +71,18 @@ def test_prices_stand_through_hours_without_trades(spark):
     assert (got[-1].date, got[-1].hour) == (datetime.date(1970, 1, 3), 2)
 
 
+def test_backtest_holds_only_above_the_slow_mean(spark):
+    hour = 3_600_000
+    prices = [10.0, 20.0, 0.0, 30.0, 15.0, 15.0, 45.0, 30.0]  # the hour without a price above 0 is skipped
+    rows = [(p, "X", None, i * hour, 1.0) for i, p in enumerate(prices)]
+    rows += [(5.0, "FLAT", "1", i * hour, 1.0) for i in range(4)] + [(5.0, "SHORT", None, i * hour, 1.0) for i in range(2)]
+    got = {r.exchange: r for r in backtest.strategy_backtest(spark.createDataFrame(rows, MASTER_DDL), [(1, 2)]).collect()}
+    x = got["X"]  # held from 20 to 30, from 30 to 15 and from 45 to 30
+    assert x.held_steps == 3 and x.hold_wealth == 1.5
+    assert x.wealth == pytest.approx(1.5 * 0.5 * 30 / 45) and x.trough == pytest.approx(0.5 * 30 / 45)
+    assert (got["FLAT"].held_steps, got["FLAT"].wealth, got["FLAT"].trough) == (0, 1.0, 1.0) and "SHORT" not in got
+
+
 def test_group_median_is_exact(spark):
     rng = np.random.default_rng(5)
     values = {

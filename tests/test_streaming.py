@@ -9,6 +9,7 @@ import tempfile
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.landing import land_feed
 from tests.sql_check import assert_same_rows, duck
@@ -17,7 +18,7 @@ from tradelane.plans import jobs, quotes, reports
 from tradelane.schemas import TRADE_COLUMNS
 from tradelane.sources import storage
 from tradelane.sources.feed import read_feed_stream, read_table
-from tradelane.streaming import feed_stream, price_bars, price_tracker
+from tradelane.streaming import feed_stream, price_bars, price_records, price_tracker
 
 
 def _bag_equal(a, b, cols):
@@ -64,8 +65,6 @@ def test_stream_hourly_volume_equals_batch(spark, odd_dir):
         spark, read_feed_stream(spark, landing, "*.parquet", 1), os.path.join(work, "view"), os.path.join(work, "ck")
     )
     trades = envelopes.accepted_trades(envelopes.parse_records(read_table(spark, odd_dir, "feed_messages")))
-    from pyspark.sql import functions as F
-
     from tradelane.functions.symbols import exchange_of
 
     expected = views.hourly_volume(trades.select("t", "v", exchange_of(F.col("s")).alias("exchange")))
@@ -250,3 +249,21 @@ def test_preview_and_running_streams(spark, odd_dir, capfd):
     assert query.isActive
     query.stop()
     assert feed_stream.read_epochs(spark, paths[0], TRADE_COLUMNS).count() > 0
+
+
+@pytest.mark.parametrize("late", ["first", "last"])
+def test_new_highs_and_lows_for_any_split_and_restart(spark, odd_dir, late):
+    work = tempfile.mkdtemp(prefix="records-")
+    feed, master = read_table(spark, odd_dir, "feed_messages"), read_table(spark, odd_dir, "trade_master")
+    numbers = sorted((r[0] for r in feed.select("partition").distinct().collect()), reverse=late == "first")
+    landing, out, checkpoint = (os.path.join(work, name) for name in ("landing", "out", "checkpoint"))
+    for number in numbers:
+        _land_partition(feed, landing, number, parts=2)
+        if number in (numbers[0], numbers[-2], numbers[-1]):
+            # What the master gains after the first start is no history.
+            seen = master if number == numbers[0] else master.withColumn("p", F.col("p") * 1000)
+            stream = read_feed_stream(spark, f"{landing}/*", "*.parquet", max_files_per_trigger=3)
+            got = price_records.stream_new_highs_lows(spark, stream, seen, out, checkpoint, partitions=len(numbers))
+    expected = duck(odd_dir, feed_sql.NEW_HIGHS_LOWS_SQL, ["feed_messages", "trade_master"])
+    assert set(expected.record) == {"high", "low"}
+    assert_same_rows(got, expected)

@@ -49,6 +49,12 @@ def pair_label(pair: Column) -> Column:
     return F.coalesce(pair, F.lit(NO_PAIR_LABEL))
 
 
+def symbol_of(exchange: Column, pair: Column) -> Column:
+    """The feed symbol of a master row: its exchange, with a colon and the pair if it has one."""
+    suffix = F.when(pair != NO_PAIR_LABEL, F.concat(F.lit(":"), pair))
+    return F.concat(exchange, F.coalesce(suffix, F.lit("")))
+
+
 def in_symbols(symbol: Column, symbols: Iterable[str] | None) -> Column:
     """Exact-text membership; ``None`` means every symbol."""
     if symbols is None:

@@ -204,3 +204,19 @@ WITH moves AS (
 )
 SELECT *, CASE WHEN buy_v + sell_v <> 0 THEN buy_v / (buy_v + sell_v) END AS buy_share FROM flow
 """
+
+# Needs ``trade_master`` as well. A symbol's master rows come before all of its feed trades.
+NEW_HIGHS_LOWS_SQL = f"""
+WITH history AS (
+  SELECT exchange || CASE WHEN coalesce(crypto_pair, 'None') = 'None' THEN '' ELSE ':' || crypto_pair END AS s,
+         max(p) AS high, min(p) AS low
+  FROM trade_master WHERE p > 0 GROUP BY 1
+), ranges AS (
+  SELECT x.*, greatest(max(p) OVER w, high) AS high, least(min(p) OVER w, low) AS low
+  FROM ({ACCEPTED_TRADES_SQL}) x LEFT JOIN history USING (s) WHERE p > 0
+  WINDOW w AS (PARTITION BY s ORDER BY "timestamp", "partition", "offset", pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT "partition", "offset", pos, s, t, CASE WHEN p > high THEN 'high' ELSE 'low' END AS record, p,
+       CASE WHEN p > high THEN high ELSE low END AS previous_p
+FROM ranges WHERE p > high OR p < low
+"""

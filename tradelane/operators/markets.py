@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelane.functions.symbols import NO_PAIR_LABEL, pair_label
+from tradelane.functions.symbols import NO_PAIR_LABEL, pair_label, symbol_of
 from tradelane.functions.timecols import rounded_epoch_seconds, rounded_trade_time
 from tradelane.operators import ordered, views
 
@@ -88,16 +88,20 @@ def daily_movers(master: DataFrame) -> DataFrame:
     return moved.withColumn("mover_rank", F.when(F.col("ratio").isNotNull(), rank).cast("long"))
 
 
+def hourly_prices(master: DataFrame) -> DataFrame:
+    """``exchange, pair_label, hour_no, price``: each instrument's mean price per hour since the epoch."""
+    hour_no = F.floor(rounded_epoch_seconds(F.col("t")) / 3600).alias("hour_no")
+    return _by_instrument(master).groupBy(*INSTRUMENT, hour_no).agg(F.avg("p").alias("price"))
+
+
 def hourly_returns(master: DataFrame) -> DataFrame:
     """``exchange, pair_label, hour_no, r``: relative change of an instrument's mean price from the hour before.
 
     Null where the hour before has no trades or a price of 0.
     """
-    hour_no = F.floor(rounded_epoch_seconds(F.col("t")) / 3600).alias("hour_no")
-    hourly = _by_instrument(master).groupBy(*INSTRUMENT, hour_no).agg(F.avg("p").alias("price"))
     w = Window.partitionBy(*INSTRUMENT).orderBy("hour_no")
     before = F.when(F.lag("hour_no").over(w) == F.col("hour_no") - 1, F.lag("price").over(w))
-    return hourly.select(*INSTRUMENT, "hour_no", (F.try_divide("price", before) - 1).alias("r"))
+    return hourly_prices(master).select(*INSTRUMENT, "hour_no", (F.try_divide("price", before) - 1).alias("r"))
 
 
 def market_beta(master: DataFrame, benchmark: tuple[str, str] = BENCHMARK) -> DataFrame:
@@ -174,8 +178,7 @@ def market_overview(live: DataFrame, master: DataFrame) -> DataFrame:
     quotes = live.select(
         "s", "p", "t", "percentage_change", "absolute_price_change", F.to_date(rounded_trade_time(F.col("t"))).alias("date")
     )
-    pair = F.when(F.col("crypto_pair") != NO_PAIR_LABEL, F.concat(F.lit(":"), "crypto_pair"))
-    symbol = F.concat("exchange", F.coalesce(pair, F.lit("")))
+    symbol = symbol_of(F.col("exchange"), F.col("crypto_pair"))
     trades = views.with_time_buckets(master).select(symbol.alias("s"), "date", "p", "v")
     day = trades.join(quotes.select("s", "date"), ["s", "date"]).groupBy("s").agg(
         F.max("p").alias("day_high"), F.min("p").alias("day_low"), F.sum("v").alias("day_volume"),

@@ -6,16 +6,21 @@ Each writes only to a fresh folder under the session's shared folder
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from tradelane.operators import envelopes, forecast, markets, ordered, ticks, views
 from tradelane.plans import batch_jobs, feed_jobs, ingest_ledger, reports, serving
+from tradelane.plans.concurrent import run_together
 from tradelane.schemas import DAILY_RANGE, HOURLY_VOLUME, MASTER_COLUMNS
 from tradelane.session import new_work_dir
 from tradelane.sources import connectors, storage
 from tradelane.sources.feed import read_feed_stream, read_feed_table, read_table
-from tradelane.streaming import feed_stream, price_bars, price_tracker
+from tradelane.sources.versioned import MAX_ROWS, VersionedTable, file_name
+from tradelane.streaming import feed_stream, price_bars, price_records, price_tracker
 
 FEED_FILE = "feed_messages.parquet"
 
@@ -184,6 +189,19 @@ def stream_price_bars(spark: SparkSession, folder: str) -> DataFrame:
     return price_bars.stream_price_bars(spark, feed_as_stream(spark, folder), f"{work}/bars", f"{work}/checkpoint")
 
 
+def stream_new_highs_lows(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades that break their symbol's highest or lowest price so far, from a stream that starts at the master."""
+    work = new_work_dir(spark, "new-highs-lows")
+    return price_records.stream_new_highs_lows(
+        spark,
+        feed_as_stream(spark, folder),
+        read_table(spark, folder, "trade_master"),
+        f"{work}/records",
+        f"{work}/checkpoint",
+        partitions=topic_partitions(spark, folder),
+    )
+
+
 def scheduled_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """All daily runs due over the folder's feed, into a new master table; returns the ledger of the runs."""
     work, master = new_work_dir(spark, "scheduled-ingest"), unique_name("master")
@@ -217,6 +235,43 @@ def console_preview(spark: SparkSession, folder: str, rows: int = 20) -> DataFra
     return hourly
 
 
+def ingest_while_compacting(
+    spark: SparkSession, folder: str, master: VersionedTable, appends: int = 12, max_rows: int = MAX_ROWS
+) -> DataFrame:
+    """Append the folder's feed to ``master`` in many small steps while its small files are merged.
+
+    The records are taken by arrival time. Returns, for each date of the final table, its
+    rows, their volume and the files that hold them.
+    """
+    accepted = envelopes.accepted_trades(envelopes.parse_records(read_feed_table(spark, folder)))
+    trades = _stored(spark, accepted.select("p", "s", "t", "v", "timestamp"), "accepted-trades")
+    micros = F.unix_micros("timestamp")
+    first, last = trades.agg(F.min(micros), F.max(micros)).first()
+    finished = threading.Event()
+
+    def ingest() -> None:
+        try:
+            for step in range(appends if first is not None else 0):
+                due = F.floor((micros - first) * appends / (last - first + 1)) == step
+                rows = views.with_time_buckets(batch_jobs.master_rows(trades.where(due)))
+                master.append(rows.select(*MASTER_COLUMNS, "date"), "feed", step)
+        finally:
+            finished.set()
+
+    def compact() -> None:
+        while not finished.is_set():
+            if not master.compact(max_rows):
+                finished.wait(1)
+
+    run_together(ingest, compact)
+    master.compact(max_rows)
+    master.remove_replaced()
+    by_file = master.read().groupBy("date", file_name().alias("name")).agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("v"))
+    return by_file.groupBy("date").agg(
+        F.sum("n").alias("rows"), F.sum("v").alias("sum_v"), F.count(F.lit(1)).alias("files")
+    )
+
+
 def master_from(spark: SparkSession, master: DataFrame, fmt: str = "parquet") -> str:
     """A new master table holding ``master``'s rows; returns its name."""
     table = unique_name("master")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelane.functions.symbols import SUBSCRIBED_SYMBOLS, TRACKED_SYMBOLS, in_symbols
-from tradelane.operators import envelopes, feed_health, history, markets, ordered, reconciliation, ticks, views
+from tradelane.operators import backtest, envelopes, feed_health, history, markets, ordered, reconciliation, ticks, views
 from tradelane.schemas import TRADE_COLUMNS
 from tradelane.sources.feed import read_feed_table, read_table
 
@@ -224,6 +224,11 @@ def market_beta(spark: SparkSession, folder: str) -> DataFrame:
     return markets.market_beta(_master(spark, folder))
 
 
+def strategy_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What trading each instrument by its moving averages would have earned, against holding it."""
+    return backtest.strategy_backtest(_master(spark, folder))
+
+
 def time_weighted_prices(spark: SparkSession, folder: str) -> DataFrame:
     """A fair price of every instrument for each hour, also for hours without trades."""
     return markets.time_weighted_prices(_master(spark, folder))
