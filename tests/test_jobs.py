@@ -8,12 +8,13 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.landing import land_feed
 from tests.sql_check import assert_same_rows
 from tradelane.operators import envelopes, feed_health, views
-from tradelane.plans import batch_jobs, feed_jobs, jobs, serving
+from tradelane.plans import batch_jobs, feed_jobs, jobs, reports, serving
 from tradelane.schemas import MASTER, MASTER_COLUMNS
 from tradelane.sources import storage
 from tradelane.sources.feed import read_feed_stream, read_table
@@ -263,3 +264,25 @@ def test_relay_publishes_valid_records_to_both_topics(spark, odd_dir):
     assert {r.topic for r in relayed.select("topic").distinct().collect()} == {"speed_topic", "batch_topic"}
     joined = relayed.join(feed.select("partition", "offset", F.col("value").alias("orig")), ["partition", "offset"])
     assert joined.where(F.col("value") != F.col("orig")).count() == 0
+
+
+def test_drain_runs_cost_no_spark_jobs_of_their_own(spark, odd_dir):
+    work, context = tempfile.mkdtemp(prefix="drain-jobs-"), spark.sparkContext
+    feed = read_table(spark, odd_dir, "feed_messages")
+    started = []
+    for cap in (1000, 100):
+        context.setJobGroup(f"drain-{cap}", "drain")
+        drained = feed_jobs.drain_runs(spark, feed, f"{work}/{cap}", f"{work}/state-{cap}", cap)
+        started.append(len(context.statusTracker().getJobIdsForGroup(f"drain-{cap}")))
+        context.setLocalProperty("spark.jobGroup.id", None)
+    runs = drained.agg(F.max("run_no")).first()[0]
+    assert runs > 20 and started[1] < started[0] + runs / 2
+
+
+def test_drain_redoes_a_run_that_stopped_before_its_commit(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="drain-again-")
+    feed = read_table(spark, odd_dir, "feed_messages")
+    feed_jobs.drain_runs(spark, feed, f"{work}/out", f"{work}/state", cap=1000, max_runs=2)
+    os.rename(f"{work}/state/committed/run_no=2", f"{work}/never-committed")
+    drained = feed_jobs.drain_runs(spark, feed, f"{work}/out", f"{work}/state", cap=1000)
+    assert _bag_equal(drained, envelopes.flatten_trades(feed), ["partition", "offset", "pos", "p", "s", "t", "v"])

@@ -93,10 +93,10 @@ def drain_runs(
     """Drain the feed in runs of at most ``cap`` counted envelopes, committing after each run.
 
     A call takes what lies past the committed offset of every topic partition, numbers it
-    in arrival order and stages its accepted trades by run. Each run then writes its trades
-    to ``<out_dir>/run_no=<n>`` (n from 1) and commits by storing the last offsets it took
-    in ``<state_dir>/committed/run_no=<n>``. A run that failed before its commit is done
-    again in full. ``max_runs`` stops early; the next call resumes, and also finds records
+    in arrival order and stages the accepted trades and last offsets of all runs. Each run
+    then moves its trades to ``<out_dir>/run_no=<n>`` (n from 1) and commits by moving the
+    last offsets it took to ``<state_dir>/committed/run_no=<n>``, so a run costs no Spark job,
+    however many there are. A run that failed before its commit is done again in full. ``max_runs`` stops early; the next call resumes, and also finds records
     that have arrived since. Returns all drained trades with their run number.
     """
     committed = f"{state_dir}/committed"
@@ -117,15 +117,21 @@ def drain_runs(
     trades = trades.select("partition", "offset", "pos", "p", "s", "t", "v", "run_no")
     trades.repartition("run_no").write.partitionBy("run_no").parquet(f"{staged}/trades")
     trades = spark.read.schema(trades.schema).parquet(f"{staged}/trades")
+    ends = numbered.groupBy("run_no", "partition").agg(F.max("offset").alias("offset"))
+    ends.repartition("run_no").write.partitionBy("run_no").parquet(f"{staged}/ends")
     last_run = numbered.agg(F.max("run_no")).first()[0] or done
     if max_runs is not None:
         last_run = min(last_run, done + max_runs)
-    for run_no in range(done + 1, last_run + 1):
-        rows = trades.where(F.col("run_no") == run_no).drop("run_no")
-        rows.write.mode("overwrite").parquet(f"{out_dir}/run_no={run_no}")
-        ends = numbered.where(F.col("run_no") == run_no).groupBy("partition").agg(F.max("offset").alias("offset"))
-        ends.coalesce(1).write.mode("overwrite").parquet(f"{committed}/run_no={run_no}")
-        log.info("drain run %d committed", run_no)
+    with_trades = set(storage.child_names(spark, f"{staged}/trades"))
+    unfinished = set(storage.child_names(spark, out_dir))
+    for run in (f"run_no={run_no}" for run_no in range(done + 1, last_run + 1)):
+        if run in unfinished:  # written by a run that stopped before its commit
+            rows = trades.where(F.col("run_no") == int(run.split("=")[1])).drop("run_no")
+            rows.write.mode("overwrite").parquet(f"{out_dir}/{run}")
+        elif run in with_trades:
+            storage.move_folder(spark, f"{staged}/trades/{run}", f"{out_dir}/{run}")
+        storage.move_folder(spark, f"{staged}/ends/{run}", f"{committed}/{run}")
+        log.info("drain %s committed", run)
     if not storage.path_exists(spark, out_dir):
         return spark.createDataFrame([], DRAINED_SCHEMA)
     return spark.read.schema(DRAINED_SCHEMA).parquet(out_dir)

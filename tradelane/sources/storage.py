@@ -124,6 +124,16 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in fs.listStatus(target)) if fs.exists(target) else []
 
 
+def move_folder(spark: SparkSession, path: str, target: str) -> None:
+    """Give a folder a new place on the same file system; nothing may lie there yet."""
+    jvm = spark.sparkContext._jvm
+    source, to = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(target)
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(to.getParent())
+    if fs.exists(to) or not fs.rename(source, to):
+        raise FileExistsError(f"cannot move {path} to {target}")
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller itself wrote during this run."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
