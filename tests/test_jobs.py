@@ -266,6 +266,21 @@ def test_relay_publishes_valid_records_to_both_topics(spark, odd_dir):
     assert joined.where(F.col("value") != F.col("orig")).count() == 0
 
 
+@pytest.fixture(scope="module")
+def feed_folder(spark, odd_dir):
+    """The odd tables with the feed as a folder of several files."""
+    folder = tempfile.mkdtemp(prefix="feed-folder-")
+    land_feed(os.path.join(odd_dir, "feed_messages.parquet"), f"{folder}/feed_messages.parquet", 3)
+    read_table(spark, odd_dir, "trade_master").write.parquet(f"{folder}/trade_master.parquet")
+    return folder
+
+
+def test_stream_of_new_highs_follows_a_folder_of_files(spark, odd_dir, feed_folder):
+    records = jobs.stream_new_highs_lows(spark, feed_folder)
+    assert records.count() > 0
+    assert _bag_equal(records, jobs.stream_new_highs_lows(spark, odd_dir), records.columns)
+
+
 def test_drain_runs_cost_no_spark_jobs_of_their_own(spark, odd_dir):
     work, context = tempfile.mkdtemp(prefix="drain-jobs-"), spark.sparkContext
     feed = read_table(spark, odd_dir, "feed_messages")

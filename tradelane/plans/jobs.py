@@ -22,7 +22,8 @@ from tradelane.sources.feed import read_feed_stream, read_feed_table, read_table
 from tradelane.sources.versioned import MAX_ROWS, VersionedTable, file_name
 from tradelane.streaming import feed_stream, price_bars, price_records, price_tracker
 
-FEED_FILE = "feed_messages.parquet"
+# A pattern, so that the stream takes both a single file of this name and a folder of files.
+FEED_FILES = "feed_messages.parque[t]"
 
 
 def unique_name(prefix: str) -> str:
@@ -32,7 +33,7 @@ def unique_name(prefix: str) -> str:
 
 def feed_as_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's landed feed records followed as a stream from the first record."""
-    return read_feed_stream(spark, folder, FEED_FILE)
+    return read_feed_stream(spark, f"{folder.rstrip('/')}/{FEED_FILES}")
 
 
 def topic_partitions(spark: SparkSession, folder: str) -> int:
