@@ -281,6 +281,12 @@ def test_stream_of_new_highs_follows_a_folder_of_files(spark, odd_dir, feed_fold
     assert _bag_equal(records, jobs.stream_new_highs_lows(spark, odd_dir), records.columns)
 
 
+def test_stream_of_price_changes_follows_a_folder_of_files(spark, feed_folder):
+    changes = jobs.stream_price_changes(spark, feed_folder)
+    assert changes.count() > 0
+    assert _bag_equal(changes, reports.price_changes(spark, feed_folder), changes.columns)
+
+
 def test_drain_runs_cost_no_spark_jobs_of_their_own(spark, odd_dir):
     work, context = tempfile.mkdtemp(prefix="drain-jobs-"), spark.sparkContext
     feed = read_table(spark, odd_dir, "feed_messages")
