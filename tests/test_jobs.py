@@ -287,6 +287,12 @@ def test_stream_of_price_changes_follows_a_folder_of_files(spark, feed_folder):
     assert _bag_equal(changes, reports.price_changes(spark, feed_folder), changes.columns)
 
 
+def test_stream_quarantine_follows_a_folder_of_files(spark, feed_folder):
+    parsed = envelopes.parse_records(read_table(spark, feed_folder, "feed_messages"))
+    quarantined = jobs.stream_quarantine(spark, feed_folder)
+    assert _bag_equal(quarantined, envelopes.quarantine(parsed), quarantined.columns)
+
+
 def test_drain_runs_cost_no_spark_jobs_of_their_own(spark, odd_dir):
     work, context = tempfile.mkdtemp(prefix="drain-jobs-"), spark.sparkContext
     feed = read_table(spark, odd_dir, "feed_messages")
