@@ -293,6 +293,11 @@ def test_stream_quarantine_follows_a_folder_of_files(spark, feed_folder):
     assert _bag_equal(quarantined, envelopes.quarantine(parsed), quarantined.columns)
 
 
+def test_stream_of_trades_follows_a_folder_of_files(spark, feed_folder):
+    trades = jobs.stream_trades(spark, feed_folder)
+    assert _bag_equal(trades, envelopes.flatten_trades(read_table(spark, feed_folder, "feed_messages")), trades.columns)
+
+
 def test_drain_runs_cost_no_spark_jobs_of_their_own(spark, odd_dir):
     work, context = tempfile.mkdtemp(prefix="drain-jobs-"), spark.sparkContext
     feed = read_table(spark, odd_dir, "feed_messages")
