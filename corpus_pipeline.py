@@ -21,9 +21,9 @@ from tradelane.sources.feed import read_table
 def keep_known_languages(
     spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: Collection[str] | None = None
 ) -> DataFrame:
-    """Drop documents without letters or outside the ``wanted`` languages (default: all), and name missing languages.
+    """Drop documents without letters or outside the ``wanted`` languages (default: all), and name each text's language.
 
-    The languages are learned from the documents that state one.
+    The languages are learned from the documents that state one. Packing keeps them apart.
     """
     return language.keep_languages(docs, language.train(docs, fold(3) != 1), wanted)
 
@@ -45,8 +45,8 @@ def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of at most 1024."""
-    return packing.pack_documents(docs, tokenizer_json())
+    """Place every document's tokens in sequences of at most 1024, each of one language."""
+    return packing.pack_documents(docs, tokenizer_json(), apart="lang")
 
 
 STAGES = [

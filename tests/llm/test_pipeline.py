@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from tradelane.llm import decontamination, language
+from tradelane.llm.repeats import saved
 
 ITEM = " ".join(f"question{k}" for k in range(20))
 
@@ -77,3 +78,25 @@ def test_longest_match_follows_every_place_of_a_window(spark):
     docs = spark.createDataFrame([(1, " ".join(["x", "y", *quoted, "end"]))], "doc_id long, text string")
     row = decontamination.find_matches(docs, items).first()
     assert (row.longest_match, row.longest_at, row.n_hit) == (30, 2, 32)
+
+
+def test_languages_found_in_the_texts_are_packed_apart(spark, tmp_path):
+    texts = {"de": "der hund und die katze schlafen nicht", "en": "the dog and the cat are not asleep"}
+    docs = [(i, f"{texts[('de', 'en')[i % 2]]} {i}", ("de", "en")[i % 2], "web", 40) for i in range(40)]
+    docs += [(i, f"{texts[('de', 'en')[i % 2]]} {i}", "de", "web", 40) for i in range(40, 44)]  # some state a wrong one
+    found = corpus_pipeline.keep_known_languages(
+        spark, spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long"), ""
+    )
+    assert all(r.lang == ("de", "en")[r.doc_id % 2] for r in found.collect())
+    packed = corpus_pipeline.pack_sequences(spark, found, "")
+    assert packed.count() == 44
+    assert packed.groupBy("sequence_id").agg({"lang": "min"}).count() == packed.select("sequence_id", "lang").distinct().count()
+
+
+def test_saving_a_table_frees_what_it_shuffled(spark, tmp_path):
+    tables = [saved(spark, spark.range(1000).repartition(3, "id"), "shuffled") for _ in range(2)]
+    assert [t.count() for t in tables] == [1000, 1000]
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = manager.getAllFiles().size()
+    saved(spark, spark.range(1000).repartition(3, "id"), "shuffled")
+    assert manager.getAllFiles().size() <= before

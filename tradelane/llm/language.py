@@ -227,11 +227,11 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def keep_languages(docs: DataFrame, model: Model, wanted: Collection[str] | None = None) -> DataFrame:
-    """The documents whose text is in one of the ``wanted`` languages, or has any letters at all; a null ``lang`` is filled in.
+    """The documents whose text is in a ``wanted`` language (default: has any letters); ``lang`` becomes the text's own.
 
-    With ``wanted``, each row is judged by the language that its text shows, whatever it states.
-    Null texts and those without a letter go in any case. A model that knows no language
-    judges by stated ones. All other columns and repeated rows stay as they are.
+    Each row is judged by the language that its text shows, whatever it states. Null texts and
+    those without a letter go in any case. A model that knows no language leaves the stated
+    ones. All other columns and repeated rows stay as they are.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     limit = max(100_000, SLICE_BYTES * 4 // max(4, len(model.languages)))
@@ -239,18 +239,16 @@ def keep_languages(docs: DataFrame, model: Model, wanted: Collection[str] | None
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            stated = batch["lang"].to_pylist()
             keep = np.concatenate([np.zeros(0, bool), *(with_letters(texts) for texts in text_slices(batch["text"]))])
-            shown = list(stated)
-            unsure = [i for i, lang in enumerate(stated) if keep[i] and (wanted is not None or lang is None)]
-            if shared.value.languages and unsure:
-                for texts in text_slices(batch["text"].take(pa.array(unsure)), limit):
-                    for i, (lang, *_) in zip(unsure[texts.first :], predict_texts(shared.value, texts)):
+            shown = batch["lang"].to_pylist()
+            judged = np.flatnonzero(keep).tolist()
+            if shared.value.languages and judged:
+                for texts in text_slices(batch["text"].take(pa.array(judged)), limit):
+                    for i, (lang, *_) in zip(judged[texts.first :], predict_texts(shared.value, texts)):
                         shown[i] = lang
             if wanted is not None:
                 keep &= np.array([lang in wanted for lang in shown], bool)
-            langs = pa.array([b if a is None else a for a, b in zip(stated, shown)], pa.string())
-            columns = [langs if name == "lang" else batch[name] for name in names]
+            columns = [pa.array(shown, pa.string()) if name == "lang" else batch[name] for name in names]
             yield pa.RecordBatch.from_arrays(columns, names=names).filter(pa.array(keep))
 
     return docs.mapInArrow(judge, docs.schema)

@@ -124,11 +124,11 @@ def _encoder(tokenizer_json: str) -> ChunkEncoder:
     return ChunkEncoder(tokenizer_json)
 
 
-def cut_pieces(docs: DataFrame, tokenizer_json: str, max_tokens: int = 1024) -> DataFrame:
+def cut_pieces(docs: DataFrame, tokenizer_json: str, max_tokens: int = 1024, apart: str | None = None) -> DataFrame:
     """Tokenise every text and cut the ids into pieces of ``max_tokens``; only a first piece may be shorter.
 
     A null or empty text has the end id alone. Each row is handled on its own, so
-    repeated rows give repeated pieces.
+    repeated rows give repeated pieces. The text column ``apart`` is kept, if named.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")
@@ -152,11 +152,17 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, max_tokens: int = 1024) ->
         place = (np.cumsum(counts) - counts)[row] + start
         raw = memoryview(ids.astype("<u4").tobytes())
         crc = [zlib.crc32(raw[4 * a : 4 * (a + n)]) for a, n in zip(place.tolist(), length.tolist())]
+        kept = {name: part[name].array[row] for name in extra}
         return pd.DataFrame(
-            {"doc_id": part["doc_id"].array[row], "piece": piece, "start": start, "length": length, "ids_crc32": crc}
+            {"doc_id": part["doc_id"].array[row], "piece": piece, "start": start, "length": length, "ids_crc32": crc, **kept}
         )
 
-    return docs.select("doc_id", "text").mapInPandas(pieces, PIECE_SCHEMA)
+    extra = [apart] if apart else []
+    return docs.select("doc_id", "text", *extra).mapInPandas(pieces, _with_text(PIECE_SCHEMA, apart))
+
+
+def _with_text(schema: str, column: str | None) -> str:
+    return f"{schema}, {column} string" if column else schema
 
 
 def best_fit(
@@ -206,16 +212,18 @@ def pack(
     weights: tuple[float, float, float] = (1.0, 1e-3, 1e-3),
     rule: str = "norm",
     block_rows: int = 10_000,
+    apart: str | None = None,
 ) -> DataFrame:
     """Assign each piece a ``sequence_id`` and its gapless ``offset`` there.
 
     Pieces are dealt out at random but repeatably, and packed in blocks of
     ``block_rows``: memory is bounded whatever the input, no key can gather rows in
-    one task, and each block wastes at most a few partly filled sequences.
+    one task, and each block wastes at most a few partly filled sequences. Pieces that
+    differ in the text column ``apart`` never share a sequence.
     """
 
     def assign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        base, waiting, rows = TaskContext.get().partitionId() << 40, [], 0
+        base, waiting, rows, label = TaskContext.get().partitionId() << 40, [], 0, None
 
         def packed() -> pd.DataFrame:
             nonlocal base, waiting, rows
@@ -226,20 +234,29 @@ def pack(
             return block
 
         for frame in frames:
-            for start in range(0, len(frame), block_rows):
-                part = frame.iloc[start : start + block_rows]
-                if rows and rows + len(part) > block_rows:
+            for group in [part for _, part in frame.groupby(apart, sort=False, dropna=False)] if apart else [frame]:
+                if apart and rows and group[apart].iloc[0] != label:
                     yield packed()
-                waiting.append(part)
-                rows += len(part)
+                label = group[apart].iloc[0] if apart else None
+                for start in range(0, len(group), block_rows):
+                    part = group.iloc[start : start + block_rows]
+                    if rows and rows + len(part) > block_rows:
+                        yield packed()
+                    waiting.append(part)
+                    rows += len(part)
         if rows:
             yield packed()
 
     order = F.xxhash64("doc_id", "piece", "ids_crc32")
-    dealt = pieces.repartition(order).sortWithinPartitions(order, "doc_id", "piece")
-    return dealt.mapInPandas(assign, PACKED_SCHEMA)
+    dealt = pieces.repartition(order).sortWithinPartitions(*([apart] if apart else []), order, "doc_id", "piece")
+    return dealt.mapInPandas(assign, _with_text(PACKED_SCHEMA, apart))
 
 
-def pack_documents(docs: DataFrame, tokenizer_json: str, capacities: Capacities = Capacities()) -> DataFrame:
-    """One row per piece of every document, with its place in a packed sequence."""
-    return pack(cut_pieces(docs, tokenizer_json, capacities.tokens), capacities)
+def pack_documents(
+    docs: DataFrame, tokenizer_json: str, capacities: Capacities = Capacities(), apart: str | None = None
+) -> DataFrame:
+    """One row per piece of every document, with its place in a packed sequence.
+
+    Documents that differ in the text column ``apart``, such as their language, share none.
+    """
+    return pack(cut_pieces(docs, tokenizer_json, capacities.tokens, apart), capacities, apart=apart)

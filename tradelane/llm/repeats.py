@@ -305,7 +305,12 @@ def free_name(df: DataFrame, name: str) -> str:
 def saved(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """Write a table in the shared folder and read it back, so that later steps do not compute it again."""
     path = new_work_dir(spark, label)
-    df.write.parquet(path)
+    # What the write has shuffled is of no use once it is done, so its disk space is freed at once.
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.unset("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
     return spark.read.parquet(path)
 
 
