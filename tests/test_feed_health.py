@@ -114,3 +114,8 @@ def test_subscribed_and_tracked_are_exact(spark, odd_dir, odd_records):
     tracked = reports.tracked_trades(spark, odd_dir).count()
     assert sub == sum(tr["s"] in ref.SUBSCRIBED for tr in trades)
     assert tracked == sum(tr["s"] in ref.TRACKED for tr in trades)
+
+
+def test_copies_are_found_with_one_parse(spark, odd_dir):
+    plan = reports.duplicate_envelopes(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1

@@ -10,7 +10,7 @@ append time, then its topic partition and offset, then the array position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelane.functions import envelope as E
@@ -20,6 +20,15 @@ ARRIVAL_ORDER = ["timestamp", "partition", "offset", "pos"]
 RECORD_ORDER = ["timestamp", "partition", "offset"]
 
 
+def _once(value: Column) -> Column:
+    """``value`` as a column that is evaluated once for each row, however many later filters read it.
+
+    Spark copies a plain expression into every filter above it, once per mention; what an
+    explode gives it takes as it is.
+    """
+    return F.explode_outer(F.array(value))
+
+
 def parse_records(feed: DataFrame) -> DataFrame:
     """Attach the parsed document, the reject reason and the ``data`` elements.
 
@@ -30,7 +39,7 @@ def parse_records(feed: DataFrame) -> DataFrame:
     feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     record = ["topic", "partition", "offset", "timestamp", "value"]
     sealed = feed.select(*record, E.sealed_document(F.col("value")).alias("sealed"))
-    parsed = sealed.select(*record, E.opened_document(F.col("sealed"), F.col("value")).alias("doc"))
+    parsed = sealed.select(*record, _once(E.opened_document(F.col("sealed"), F.col("value"))).alias("doc"))
     return parsed.select(
         "topic",
         "partition",
@@ -64,7 +73,7 @@ def trade_elements(parsed: DataFrame) -> DataFrame:
         F.posexplode_outer("elements").alias("pos", "element"),
     ).where(F.col("pos").isNotNull())
     trades = exploded.select(
-        "topic", "partition", "offset", "timestamp", "type", "pos", E.trade_struct(F.col("element")).alias("trade")
+        "topic", "partition", "offset", "timestamp", "type", "pos", _once(E.trade_struct(F.col("element"))).alias("trade")
     )
     return trades.withColumn("problem", E.trade_problem(F.col("trade")))
 
@@ -123,16 +132,23 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     return records.unionByName(trades)
 
 
+def _is_accepted(trade: Column) -> Column:
+    return E.trade_problem(trade).isNull()
+
+
 def accepted_structs(elements):
     """The accepted trades of a ``data`` array, in order, each cast once to its field struct."""
     structs = F.transform(elements, E.trade_struct)
-    return F.filter(structs, lambda trade: E.trade_problem(trade).isNull())
+    return F.filter(structs, _is_accepted)
 
 
 def has_accepted_trade(elements):
-    """True when a ``data`` array holds at least one accepted trade (stops at the first)."""
+    """True when a ``data`` array holds at least one accepted trade (stops at the first).
+
+    The inner array names each element's fields, so that they are taken out once.
+    """
     return F.coalesce(
-        F.exists(elements, lambda element: E.trade_problem(E.trade_struct(element)).isNull()), F.lit(False)
+        F.exists(elements, lambda element: F.exists(F.array(E.trade_struct(element)), _is_accepted)), F.lit(False)
     )
 
 

@@ -28,7 +28,7 @@ from tradelane.functions.timecols import (
     utc_date_of_millis,
 )
 from tradelane.operators import ordered
-from tradelane.operators.envelopes import RECORD_ORDER, counted_envelopes, has_accepted_trade
+from tradelane.operators.envelopes import RECORD_ORDER, counted_envelopes, has_accepted_trade, parse_records
 
 # Offsets per chunk when walking a topic partition in offset order.
 OFFSET_CHUNK = 1_000_000
@@ -105,7 +105,7 @@ def partition_gaps(feed: DataFrame, offset_chunk: int = OFFSET_CHUNK) -> DataFra
     )
 
 
-def duplicate_envelopes(parsed: DataFrame, chunk_seconds: int = ordered.DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def duplicate_envelopes(feed: DataFrame, chunk_seconds: int = ordered.DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Records carrying trades whose value bytes repeat an earlier record's.
 
     A value is identified by its SHA-256 digest and length, so the shuffles
@@ -113,20 +113,22 @@ def duplicate_envelopes(parsed: DataFrame, chunk_seconds: int = ordered.DEFAULT_
     partial aggregates per (value, arrival chunk): copies per chunk, the
     earliest copy, and the copies in earlier chunks. The records themselves are
     only joined and windowed on (value, chunk), so one envelope re-sent a huge
-    number of times is still spread over many tasks.
+    number of times is still spread over many tasks. Copies carry the same trades, so
+    they are counted unparsed, and each record is parsed once, where it is returned.
     """
-    has_trades = has_accepted_trade(F.col("elements"))
     identity = ["digest", "size"]
-    records = parsed.where(F.col("reject_reason").isNull() & has_trades).select(
+    record = [
         "timestamp",
         "partition",
         "offset",
         F.sha2(F.col("value"), 256).alias("digest"),
         F.length("value").alias("size"),
         ordered.time_chunk(F.col("timestamp"), chunk_seconds).alias("__chunk"),
-    )
+    ]
+    carries_trades = has_accepted_trade(F.col("elements"))
+    records = parse_records(feed).select(*record, carries_trades.alias("__trades")).where("__trades")
     part = identity + ["__chunk"]
-    per_chunk = records.groupBy(*part).agg(
+    per_chunk = feed.select(*record).groupBy(*part).agg(
         F.count(F.lit(1)).alias("__n"), F.min(F.struct(*RECORD_ORDER)).alias("__first_in_chunk")
     )
     per_value = per_chunk.groupBy(*identity).agg(

@@ -122,7 +122,7 @@ def late_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Re-deliveries of an identical trade envelope, with the first copy and copy number."""
-    return feed_health.duplicate_envelopes(_parsed_feed(spark, folder), _chunk(spark, folder))
+    return feed_health.duplicate_envelopes(read_feed_table(spark, folder), _chunk(spark, folder))
 
 
 def feed_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
