@@ -85,3 +85,12 @@ def test_normalize_keeps_views(spark, odd_dir):
     assert normalized.count() == master.count()
     for fn in (views.hourly_volume, views.pair_means, views.daily_range_by_pair):
         assert_same_rows(fn(normalized), fn(master).toPandas())
+
+
+def test_price_conflicts_take_more_tasks_for_a_longer_master(spark, monkeypatch):
+    monkeypatch.setattr(views, "INSTANTS_PER_TASK", 10)
+    rows = [("X", None, k // 2, float(k % 3), 1.0) for k in range(200)]
+    master = spark.createDataFrame(rows, "exchange string, crypto_pair string, t long, p double, v double")
+    conflicts = views.same_time_price_conflicts(master)
+    assert conflicts.count() == 100
+    assert conflicts.rdd.getNumPartitions() == 21

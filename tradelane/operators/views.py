@@ -178,9 +178,19 @@ def duplicate_profile(master: DataFrame) -> DataFrame:
     )
 
 
+#: Rows of the master that one task compares by instant.
+INSTANTS_PER_TASK = 500_000
+
+
 def same_time_price_conflicts(master: DataFrame) -> DataFrame:
-    """Instants where one instrument traded at two or more prices in one millisecond."""
-    per_price = master.groupBy("exchange", "crypto_pair", "t", "p").agg(F.count(F.lit(1)).alias("copies"))
+    """Instants where one instrument traded at two or more prices in one millisecond.
+
+    Nearly every row is an instant of its own, so the rows are dealt out to as many tasks as
+    keep each one's table of instants small, whatever the master's length.
+    """
+    tasks = max(master.sparkSession.sparkContext.defaultParallelism, master.count() // INSTANTS_PER_TASK + 1)
+    dealt = master.select("exchange", "crypto_pair", "t", "p").repartition(tasks, "exchange", "crypto_pair", "t")
+    per_price = dealt.groupBy("exchange", "crypto_pair", "t", "p").agg(F.count(F.lit(1)).alias("copies"))
     grouped = per_price.groupBy("exchange", "crypto_pair", "t").agg(
         F.sum("copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_prices"),
