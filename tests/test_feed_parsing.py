@@ -164,3 +164,10 @@ def test_text_around_an_object(spark):
     got = {r.offset for r in envelopes.accepted_trades(parsed).collect()}
     assert got == {i for i, n in enumerate(values.values()) if n}
     assert {r.offset for r in envelopes.rejected_records(parsed).collect()} == {1, 2, 3, 4}
+
+
+def test_records_and_trades_are_taken_apart_once(spark):
+    trades = envelopes.accepted_trades(envelopes.parse_records(_records(spark, [b'{"data":[]}'])))
+    plan = trades._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+    assert plan.count("StructField(p,VariantType") == 1

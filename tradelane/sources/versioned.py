@@ -29,7 +29,7 @@ _COMMIT = threading.Lock()
 
 def file_name() -> Column:
     """A row's data file, relative to the table's root."""
-    return F.regexp_extract("_metadata.file_path", "batch=[^/]+/date=[^/]+/[^/]+$", 0)
+    return F.substring_index("_metadata.file_path", "/", -3)  # batch=.../date=.../file
 
 
 class VersionedTable:
