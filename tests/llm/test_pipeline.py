@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from tradelane.llm import decontamination, language
+from tradelane.llm import decontamination, language, near_duplicates, repeats
 from tradelane.llm.repeats import saved
+from tradelane.session import shared_dir
+from tradelane.sources.storage import child_names
 
 ITEM = " ".join(f"question{k}" for k in range(20))
 
@@ -100,3 +102,15 @@ def test_saving_a_table_frees_what_it_shuffled(spark, tmp_path):
     before = manager.getAllFiles().size()
     saved(spark, spark.range(1000).repartition(3, "id"), "shuffled")
     assert manager.getAllFiles().size() <= before
+
+
+def test_what_a_stage_stores_in_between_is_gone_when_its_result_is_due(spark):
+    folder, passage = f"{shared_dir(spark)}/tradelane", " ".join(f"word{k}" for k in range(60))
+    docs = spark.createDataFrame([(k, f"{k} {passage} {k * k}") for k in range(6)], "doc_id long, text string")
+    before = set(child_names(spark, folder))
+    kept = near_duplicates.keep_one_of_each(docs)
+    assert set(child_names(spark, folder)) == before
+    assert [r.doc_id for r in kept.collect()] == [0]
+    cut = repeats.remove_repeats(docs)
+    assert [name.rsplit("-", 1)[0] for name in set(child_names(spark, folder)) - before] == ["ranges"]
+    assert max(len(r.text) for r in cut.collect()) < 10

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelane.llm.components import connected_components
-from tradelane.llm.repeats import free_name, saved
+from tradelane.llm.repeats import free_name, passing_tables
 from tradelane.llm.text import NON_SPACE, Texts, hash_words, mix, text_slices
 
 BAND_RATIO = 1.5
@@ -347,19 +347,21 @@ def group_rows(docs: DataFrame, rule: Rule) -> DataFrame:
     are linked without being compared.
     """
     docs = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), F.col("doc_id").alias("given_id"), "text")
-    sets = saved(docs.sparkSession, describe_sets(docs, rule), "shingle-sets")
-    key = ["n_shingles", "print_a", "print_b"]
-    equal = sets.where("n_shingles > 0").groupBy(key).agg(F.min("doc_id").alias("first_id")).checkpoint()
-    distinct = equal.select(F.col("first_id").alias("node"), "n_shingles")
-
-    def members(links: DataFrame) -> DataFrame:
-        return distinct.join(connected_components(links), "node").withColumnRenamed("node", "doc_id")
-
-    similar = members(similar_links(sets, members(candidate_links(sets, rule)), rule))
-    linked = connected_components(verified_links(docs, similar, rule)).withColumnRenamed("node", "first_id")
-    named = equal.join(linked, "first_id", "left").withColumn("component", F.coalesce("component", "first_id"))
-    joined = sets.drop("chunks", "sketch").join(named, key, "left")
-    return joined.select("doc_id", "given_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")).checkpoint()
+    with passing_tables(docs.sparkSession) as save:
+        sets = save(describe_sets(docs, rule), "shingle-sets")
+        key = ["n_shingles", "print_a", "print_b"]
+        equal = sets.where("n_shingles > 0").groupBy(key).agg(F.min("doc_id").alias("first_id")).checkpoint()
+        distinct = equal.select(F.col("first_id").alias("node"), "n_shingles")
+
+        def members(links: DataFrame) -> DataFrame:
+            return distinct.join(connected_components(links), "node").withColumnRenamed("node", "doc_id")
+
+        similar = members(similar_links(sets, members(candidate_links(sets, rule)), rule))
+        linked = connected_components(verified_links(docs, similar, rule)).withColumnRenamed("node", "first_id")
+        named = equal.join(linked, "first_id", "left").withColumn("component", F.coalesce("component", "first_id"))
+        joined = sets.drop("chunks", "sketch").join(named, key, "left")
+        component = F.coalesce("component", "doc_id").alias("component")
+        return joined.select("doc_id", "given_id", "n_shingles", component).checkpoint()
 
 
 def duplicate_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:

@@ -12,7 +12,8 @@ documents is handled like any other.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from tradelane.llm.key_filter import in_filter, key_filter
 from tradelane.llm.text import Texts, mix, text_slices
 from tradelane.session import new_work_dir
+from tradelane.sources.storage import remove_folder
 
 LENGTH = 200
 GRAM = 64
@@ -225,12 +227,13 @@ def _hash_contexts(batch: pa.RecordBatch) -> Cut:
     return Cut(gram_hashes(np.frombuffer(b"".join(parts), np.uint8)), at, np.maximum(0, LENGTH - (ends - at)), most)
 
 
-def count_windows(contexts: DataFrame) -> DataFrame:
+def count_windows(contexts: DataFrame, save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """``row_key, low, high`` of all byte ranges whose windows occur in several contexts.
 
     ``TOGETHER`` neighbouring windows are judged as one: they can occur elsewhere only if the
     bytes that all of them share do, and they all do if the bytes that they cover do. Only
-    where the first is true and the second is open are single windows counted.
+    where the first is true and the second is open are single windows counted. ``save`` stores
+    what is found in between.
     """
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,7 +290,7 @@ def count_windows(contexts: DataFrame) -> DataFrame:
                 }
             )
 
-    groups = saved(contexts.sparkSession, sort_out(contexts.mapInArrow(group, PLACE_SCHEMA)).drop("anchor"), "window-groups")
+    groups = save(sort_out(contexts.mapInArrow(group, PLACE_SCHEMA)).drop("anchor"), "window-groups")
     part = F.floor((F.col("place") - F.col("low")) / TOGETHER).cast("int")
     wanted = groups.where("open").groupBy("row_key", "place").agg(F.collect_set(part).alias("parts"))
     windows = sort_out(contexts.join(wanted, ["row_key", "place"]).mapInArrow(single, PLACE_SCHEMA))
@@ -302,9 +305,7 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def saved(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    """Write a table in the shared folder and read it back, so that later steps do not compute it again."""
-    path = new_work_dir(spark, label)
+def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     # What the write has shuffled is of no use once it is done, so its disk space is freed at once.
     spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     try:
@@ -314,6 +315,30 @@ def saved(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def saved(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write a table in the shared folder and read it back, so that later steps do not compute it again."""
+    return _write_and_read(spark, df, new_work_dir(spark, label))
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function that stores tables as ``saved`` does, until the block ends and removes them.
+
+    What is made of them has to be stored or checkpointed within the block.
+    """
+    made: list[str] = []
+
+    def save(df: DataFrame, label: str) -> DataFrame:
+        made.append(new_work_dir(spark, label))
+        return _write_and_read(spark, df, made[-1])
+
+    try:
+        yield save
+    finally:
+        for path in made:
+            remove_folder(spark, path)
+
+
 def mark_repeats(docs: DataFrame, name: str = "repeats") -> DataFrame:
     """The given rows with ``name``: byte ranges (low, high) of text that occurs elsewhere, unmerged.
 
@@ -322,10 +347,12 @@ def mark_repeats(docs: DataFrame, name: str = "repeats") -> DataFrame:
     """
     spark, key = docs.sparkSession, free_name(docs, "row_key")
     texts = docs.where("text IS NOT NULL").select(F.xxhash64("doc_id", "text").alias("row_key"), "text")
-    known = saved(spark, sort_out(find_anchors(texts)), "anchors")
-    contexts = saved(spark, cut_contexts(texts, known.where("open")), "contexts")
-    ranges = known.where("repeated").select("row_key", "low", "high").unionByName(count_windows(contexts))
-    by_row = ranges.groupBy(F.col("row_key").alias(key)).agg(F.collect_list(F.struct("low", "high")).alias(name))
+    with passing_tables(spark) as save:
+        known = save(sort_out(find_anchors(texts)), "anchors")
+        contexts = save(cut_contexts(texts, known.where("open")), "contexts")
+        ranges = known.where("repeated").select("row_key", "low", "high").unionByName(count_windows(contexts, save))
+        by_row = saved(spark, ranges.groupBy("row_key").agg(F.collect_list(F.struct("low", "high")).alias("ranges")), "ranges")
+    by_row = by_row.select(F.col("row_key").alias(key), F.col("ranges").alias(name))
     return docs.withColumn(key, F.xxhash64("doc_id", "text")).join(by_row, key, "left").select(*docs.columns, name)
 
 
